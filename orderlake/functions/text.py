@@ -8,8 +8,6 @@ and holds no state.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,16 +19,21 @@ _SPACE_RUN = r"(?U)\s+"
 _BLANK = r"^[ \t\r\n]*$"
 
 
-def _fold(value: str | None) -> str | None:
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", value)
-    return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
+def _fold_udf():
+    """The folding UDF, built from a closure so it is shipped to the Python workers by
+    value and needs no installed copy of this package there."""
+    import unicodedata as ud
+
+    def fold(values: pd.Series) -> pd.Series:
+        def one(value: str) -> str:
+            decomposed = ud.normalize("NFKD", value)
+            return "".join(ch for ch in decomposed if not ud.category(ch).startswith("M"))
+        return values.map(one, na_action="ignore")
+
+    return pandas_udf(fold, "string")
 
 
-@pandas_udf("string")
-def _fold_batch(values: pd.Series) -> pd.Series:
-    return values.map(_fold, na_action="ignore")
+_fold_batch = _fold_udf()
 
 
 def fold_accents(col: Column | str) -> Column:
