@@ -62,3 +62,14 @@ def keep_one_non_null(df: DataFrame, keys: list[str], order: list[Order]) -> Dat
         has_key = has_key & F.col(k).isNotNull()
     keyed = keep_one(df.where(has_key), keys, order)
     return keyed.unionByName(df.where(~has_key))
+
+
+def keep_last(df: DataFrame, keys: list[str], order: list[Order]) -> DataFrame:
+    """One row per key: the last by the ascending ``order`` (NULL placement honoured),
+    ties broken by the whole row.  ``max(struct(...))`` combines map-side."""
+    cols = [c for c in df.columns if c not in keys]
+    row = F.struct(*[F.col(f"`{c}`") for c in cols])
+    ascending = [Order(o.expr, True, o.nulls_last) for o in order]
+    best = F.max(F.struct(*_sort_fields(ascending), row.alias("_row"))).alias("_best")
+    picked = df.groupBy(*keys).agg(best)
+    return picked.select(*keys, *[F.col(f"_best._row.`{c}`").alias(c) for c in cols]).select(*df.columns)
