@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.history import as_of, current_rows, latest_versions, scd2_intervals
+from orderlake.operators.snapshots import VersionedState
 from orderlake.plans.analytics import person_orders
 from orderlake.plans.layers import table_name, write_table
 from orderlake.session import job_folder
@@ -90,31 +91,6 @@ def order_address_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- batch by batch
 
-class VersionedState:
-    """A table kept as numbered snapshots under a shared folder.
-
-    Each step writes a new snapshot folder and never overwrites the one it reads, so a
-    failed or repeated step leaves every earlier snapshot intact; the highest complete
-    step is the current state.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.step = -1
-
-    def path(self, step: int) -> str:
-        return f"{self.folder}/step={step:05d}"
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path(self.step))
-
-    def write(self, df: DataFrame) -> DataFrame:
-        self.step += 1
-        df.write.mode("overwrite").parquet(self.path(self.step))
-        return self.read()
-
-
 def merge_change_batch(state: DataFrame | None, batch_versions: DataFrame) -> DataFrame:
     """Merge a batch of versions into a latest-version state (tombstones kept).
 

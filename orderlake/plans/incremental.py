@@ -1,7 +1,7 @@
 """Incremental maintenance of the daily sales mart and of silver orders.
 
 Both keep their inputs-so-far and outputs as numbered snapshots (see
-:class:`~orderlake.plans.customers.VersionedState`) in a shared folder and recompute only
+:class:`~orderlake.operators.snapshots.VersionedState`) in a shared folder and recompute only
 what a delivery touches: the purchase dates of new order lines, or the order ids of new
 order rows.  Untouched dates and orders keep their rows, a repeated delivery changes
 nothing, and after the last delivery the outputs equal a full rebuild.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import utc_date
-from orderlake.plans.customers import VersionedState
+from orderlake.operators.snapshots import VersionedState
 from orderlake.plans.facts import order_facts
 from orderlake.plans.gold import sales_daily
 from orderlake.plans.silver import collapse_orders, validate_orders
