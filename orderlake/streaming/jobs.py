@@ -131,7 +131,7 @@ def orders_quality_counts(stream: DataFrame) -> DataFrame:
                  F.sum(F.col("order_id").isNull().cast("int")).alias("null_order_id"),
                  F.sum(F.col("customer_id").isNull().cast("int")).alias("null_customer_id"),
                  F.sum((~F.coalesce(std.isin(KNOWN_STATUSES), F.lit(False))).cast("int")).alias("unknown_status"),
-                 F.sum(F.coalesce(status != std, F.lit(True)).cast("int")).alias("unstandard_status"))))
+                 F.sum(F.coalesce(status != std, F.lit(True)).cast("int")).alias("unstandard_status")))
 
 
 def stream_orders_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
