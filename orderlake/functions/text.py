@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # White space inside names: any run of Unicode white-space characters.
 _SPACE_RUN = r"(?U)\s+"
@@ -30,7 +31,7 @@ def _fold_udf():
             return "".join(ch for ch in decomposed if not ud.category(ch).startswith("M"))
         return values.map(one, na_action="ignore")
 
-    return pandas_udf(fold, "string")
+    return pandas_udf(fold, StringType())
 
 
 _fold_batch = _fold_udf()
