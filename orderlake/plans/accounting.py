@@ -16,11 +16,22 @@ def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
 
-def _row(source: str, bronze: DataFrame, kept: DataFrame, quarantined: DataFrame | None) -> DataFrame:
-    parts = [_count(bronze, "bronze_rows"), _count(kept, "silver_rows")]
-    if quarantined is not None:
-        parts.append(_count(quarantined, "quarantined_rows"))
+def _checked_counts(checked: DataFrame) -> DataFrame:
+    """Kept and quarantined rows of a rule-checked build, in one pass."""
+    bad = F.size("failed_rules") > 0
+    return checked.agg(F.sum((~bad).cast("long")).alias("silver_rows"), F.sum(bad.cast("long")).alias("quarantined_rows"))
+
+
+def _row(source: str, bronze: DataFrame, kept: DataFrame, quarantined: DataFrame | None,
+         checked: DataFrame | None = None) -> DataFrame:
+    parts = [_count(bronze, "bronze_rows")]
+    if checked is not None:
+        parts.append(_checked_counts(checked))
     else:
+        parts.append(_count(kept, "silver_rows"))
+        if quarantined is not None:
+            parts.append(_count(quarantined, "quarantined_rows"))
+    if quarantined is None and checked is None:
         parts.append(bronze.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("quarantined_rows")))
     both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     sums = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
@@ -38,11 +49,11 @@ def row_accounting(raw: RawTables) -> DataFrame:
     lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
     outliers = raw.geolocation.where(~(lat.between(*LAT_RANGE) & lng.between(*LNG_RANGE)))
     rows = [
-        _row("shop_orders", raw.orders, orders.kept, orders.quarantined),
+        _row("shop_orders", raw.orders, orders.kept, orders.quarantined, orders.checked),
         _row("shop_customers", raw.customers, silver.build_customers(raw.customers).kept, None),
-        _row("order_items", raw.items, items.kept, items.quarantined),
-        _row("order_payments", raw.payments, payments.kept, payments.quarantined),
-        _row("order_reviews", raw.reviews, reviews.kept, reviews.quarantined),
+        _row("order_items", raw.items, items.kept, items.quarantined, items.checked),
+        _row("order_payments", raw.payments, payments.kept, payments.quarantined, payments.checked),
+        _row("order_reviews", raw.reviews, reviews.kept, reviews.quarantined, reviews.checked),
         _row("products", raw.products, silver.build_products(raw.products, raw.translation).kept, None),
         _row("sellers", raw.sellers, silver.build_sellers(raw.sellers).kept, None),
         _row("geolocation", raw.geolocation, zip_centroids(raw.geolocation), outliers),

@@ -22,6 +22,7 @@ from orderlake.plans.facts import (
     UNKNOWN,
     customer_attributes,
     distinct_lines,
+    lines_with,
     order_facts,
     seller_states,
     status_rank,
@@ -243,7 +244,7 @@ def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame
 
 def seller_sla(orders, items) -> DataFrame:
     handoff = order_facts(orders).select("order_id", F.col("carrier").alias("handoff"))
-    lines = distinct_lines(items, orders).join(handoff, "order_id", "inner")
+    lines = lines_with(items, handoff)
     agg = lines.groupBy("seller_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count("handoff").cast("bigint").alias("handed_off"),
@@ -260,8 +261,7 @@ def seller_shipping_sla(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def seller_rank(orders, items) -> DataFrame:
     months = order_facts(orders).select("order_id", utc_month("purchase").alias("month"))
-    per = (distinct_lines(items, orders).join(months, "order_id", "inner")
-           .groupBy("month", "seller_id").agg(money_sum("price").alias("revenue")))
+    per = lines_with(items, months).groupBy("month", "seller_id").agg(money_sum("price").alias("revenue"))
     ranked = per.withColumn("rank", F.rank().over(Window.partitionBy("month").orderBy(F.desc("revenue")))
                             .cast("int"))
     prev = ranked.select(F.add_months("month", 1).alias("month"), "seller_id", F.col("rank").alias("prev_rank"))
@@ -332,7 +332,7 @@ def freight_outlier_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def item_date_validation(items, orders) -> DataFrame:
     times = order_facts(orders).select("order_id", F.col("purchase").alias("order_time"))
-    lines = distinct_lines(items, orders).join(times, "order_id", "inner")
+    lines = lines_with(items, times)
     return check(lines, [
         Rule("limit_before_purchase", ~F.coalesce(F.col("shipping_limit_date") >= F.col("order_time"), F.lit(False))),
         Rule("non_positive_price", ~F.coalesce(F.col("price") > 0, F.lit(False))),

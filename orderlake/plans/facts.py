@@ -61,6 +61,17 @@ def distinct_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.join(order_ids(orders), "order_id", "left_semi").distinct()
 
 
+def lines_with(items: DataFrame, facts: DataFrame) -> DataFrame:
+    """Distinct order lines of known orders with the order's facts attached.
+
+    ``facts`` has one row per order, so an inner join both filters to known orders and
+    attaches the facts; the duplicates are then dropped over the line columns on the
+    join's ``order_id`` partitioning.  Orders are scanned and shuffled once, not once for
+    the filter and again for the facts.
+    """
+    return items.join(facts, "order_id", "inner").dropDuplicates(items.columns)
+
+
 def customer_attributes(customers: DataFrame) -> DataFrame:
     """Per customer_id: smallest person id, smallest standardized state, smallest
     non-NULL zip and smallest standardized city."""

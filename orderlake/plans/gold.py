@@ -18,6 +18,7 @@ from orderlake.plans.facts import (
     UNKNOWN,
     customer_attributes,
     distinct_lines,
+    lines_with,
     order_facts,
     seller_states,
     with_category,
@@ -42,8 +43,10 @@ def order_line_totals(lines: DataFrame) -> DataFrame:
 
 def sales_daily(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per purchase date (UTC) with lines: orders, lines, revenue and freight."""
-    per_order = order_line_totals(distinct_lines(items, orders))
-    dated = per_order.join(order_facts(orders).select("order_id", "purchase"), "order_id", "inner")
+    lines = lines_with(items, order_facts(orders).select("order_id", "purchase"))
+    dated = lines.groupBy("order_id", "purchase").agg(
+        F.count(F.lit(1)).alias("items"), F.sum(money("price")).alias("revenue"),
+        F.sum(money("freight_value")).alias("freight"))
     return (dated.groupBy(utc_date("purchase").alias("sales_date"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
                  F.sum("items").cast("bigint").alias("items"),
@@ -64,11 +67,11 @@ def categorized_lines(orders, items, products, translation) -> DataFrame:
 
 
 def sales_monthly_by_category(orders, items, products, translation) -> DataFrame:
-    lines = categorized_lines(orders, items, products, translation)
-    per = lines.groupBy("order_id", "category").agg(
+    lines = with_category(lines_with(items, order_facts(orders).select("order_id", "purchase")),
+                          products, translation)
+    per = lines.groupBy("order_id", "purchase", "category").agg(
         F.count(F.lit(1)).alias("items"), F.sum(money("price")).alias("revenue"))
-    monthly = (per.join(order_facts(orders).select("order_id", "purchase"), "order_id", "inner")
-               .groupBy(utc_month("purchase").alias("month"), "category")
+    monthly = (per.groupBy(utc_month("purchase").alias("month"), "category")
                .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
                     F.sum("items").cast("bigint").alias("items"),
                     F.sum("revenue").cast(TOTAL).alias("revenue")))
@@ -103,12 +106,11 @@ def review_totals(reviews: DataFrame) -> DataFrame:
 
 
 def seller_performance(orders, items, reviews, sellers) -> DataFrame:
-    lines = distinct_lines(items, orders)
-    per = lines.groupBy("seller_id", "order_id").agg(
+    lines = lines_with(items, delivery_facts(orders).select("order_id", "delivered", "late"))
+    per = lines.groupBy("seller_id", "order_id", "delivered", "late").agg(
         F.count(F.lit(1)).alias("items"), F.sum(money("price")).alias("revenue"),
         F.sum(money("freight_value")).alias("freight"))
-    per = (per.join(delivery_facts(orders).select("order_id", "delivered", "late"), "order_id", "inner")
-           .join(review_totals(reviews), "order_id", "left"))
+    per = per.join(review_totals(reviews), "order_id", "left")
     agg = per.groupBy("seller_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.sum("items").cast("bigint").alias("items"),

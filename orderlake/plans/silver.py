@@ -36,10 +36,25 @@ REVIEW_COLUMNS = ["review_id", "order_id", "review_score", "review_comment_title
 
 @dataclass
 class SilverBuild:
-    """Kept rows and quarantined rows (with ``failed_rules``) of one silver build."""
+    """Kept rows and quarantined rows (with ``failed_rules``) of one silver build.
+
+    ``checked`` holds every collapsed row with its failed rules, the common input of
+    both outputs; a job checkpoints it once so the two writes do not recompute it.
+    """
 
     kept: DataFrame
     quarantined: DataFrame | None = None
+    checked: DataFrame | None = None
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a shared intermediate with a reliable checkpoint in the
+    cluster's shared checkpoint folder (it survives executor loss)."""
+    return df.checkpoint(eager=True)
+
+
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
 
 
 def build_counts(kept: DataFrame, quarantined: DataFrame, build: str) -> DataFrame:
@@ -93,24 +108,24 @@ def customer_person_state(customers: DataFrame) -> DataFrame:
                  F.min(upper_trim("customer_state")).alias("customer_state")))
 
 
-def validate_orders(collapsed: DataFrame, customers: DataFrame) -> SilverBuild:
+def validate_orders(collapsed: DataFrame, customers: DataFrame, stage=_as_is) -> SilverBuild:
     """Check collapsed orders, attach person and state to the valid ones."""
-    checked = check(collapsed, order_rules())
+    checked = stage(check(collapsed, order_rules()))
     valid, rejected = split(checked)
     kept = valid.join(customer_person_state(customers), "customer_id", "left").select(
         *ORDER_COLUMNS, "customer_unique_id", "customer_state")
-    return SilverBuild(kept, rejected)
+    return SilverBuild(kept, rejected, checked)
 
 
-def build_orders(orders: DataFrame, customers: DataFrame) -> SilverBuild:
-    return validate_orders(collapse_orders(orders), customers)
+def build_orders(orders: DataFrame, customers: DataFrame, stage=_as_is) -> SilverBuild:
+    return validate_orders(collapse_orders(orders), customers, stage)
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders: one valid row per order id with person and state; failures
     quarantined with their rule names, and kept/quarantined counts recorded."""
     raw = RawTables(spark, source_dir)
-    build = build_orders(raw.orders, raw.customers)
+    build = build_orders(raw.orders, raw.customers, materialized)
     kept = _write(build, "orders")
     quarantined = spark.table(table_name("silver", "orders_quarantine"))
     counts = build_counts(kept, quarantined, "orders")
@@ -152,7 +167,7 @@ def collapse_items(items: DataFrame) -> DataFrame:
 
 
 def build_items(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame,
-                translation: DataFrame) -> SilverBuild:
+                translation: DataFrame, stage=_as_is) -> SilverBuild:
     lines = collapse_items(items)
     lines = membership(lines, "order_id", orders, "order_id", "_known_order")
     lines = membership(lines, "product_id", products, "product_id", "_known_product")
@@ -163,6 +178,7 @@ def build_items(items: DataFrame, orders: DataFrame, products: DataFrame, seller
         Rule("non_positive_price", F.col("price") <= 0),
         Rule("negative_freight", F.col("freight_value") < 0),
     ]).drop("_known_order", "_known_product")
+    checked = stage(checked)
     valid, rejected = split(checked)
     categories = (products.select("product_id", "product_category_name")
                   .join(translation.select("product_category_name", "product_category_name_english"),
@@ -173,19 +189,19 @@ def build_items(items: DataFrame, orders: DataFrame, products: DataFrame, seller
             .select("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
                     money("price").alias("price"), money("freight_value").alias("freight_value"),
                     "product_category_name_english", "seller_state"))
-    return SilverBuild(kept, rejected)
+    return SilverBuild(kept, rejected, checked)
 
 
 def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver order lines: collapsed, validated, with English category and seller state."""
     raw = RawTables(spark, source_dir)
-    return _write(build_items(raw.items, raw.orders, raw.products, raw.sellers, raw.translation),
+    return _write(build_items(raw.items, raw.orders, raw.products, raw.sellers, raw.translation, materialized),
                   "order_items")
 
 
 # ---------------------------------------------------------------- payments
 
-def build_payments(payments: DataFrame, orders: DataFrame) -> SilverBuild:
+def build_payments(payments: DataFrame, orders: DataFrame, stage=_as_is) -> SilverBuild:
     rows = payments.distinct().withColumn("payment_type", lower_trim("payment_type"))
     rows = membership(rows, "order_id", orders, "order_id", "_known_order")
     checked = check(rows, [
@@ -194,16 +210,17 @@ def build_payments(payments: DataFrame, orders: DataFrame) -> SilverBuild:
         Rule("negative_value", F.col("payment_value") < 0),
         Rule("bad_installments", F.col("payment_installments") < 1),
     ]).drop("_known_order")
+    checked = stage(checked)
     valid, rejected = split(checked)
     kept = valid.select("order_id", "payment_sequential", "payment_type", "payment_installments",
                         money("payment_value").alias("payment_value"))
-    return SilverBuild(kept, rejected)
+    return SilverBuild(kept, rejected, checked)
 
 
 def silver_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver payments: distinct, standardized type, exact amounts, failures quarantined."""
     raw = RawTables(spark, source_dir)
-    return _write(build_payments(raw.payments, raw.orders), "order_payments")
+    return _write(build_payments(raw.payments, raw.orders, materialized), "order_payments")
 
 
 # ---------------------------------------------------------------- reviews
@@ -215,7 +232,7 @@ def clean_comment(col: str) -> F.Column:
     return F.when(stripped == F.lit(""), F.lit(None)).otherwise(stripped)
 
 
-def build_reviews(reviews: DataFrame, orders: DataFrame) -> SilverBuild:
+def build_reviews(reviews: DataFrame, orders: DataFrame, stage=_as_is) -> SilverBuild:
     rows = (reviews.select(*REVIEW_COLUMNS).distinct()
             .withColumn("review_comment_title", clean_comment("review_comment_title"))
             .withColumn("review_comment_message", clean_comment("review_comment_message")))
@@ -225,14 +242,15 @@ def build_reviews(reviews: DataFrame, orders: DataFrame) -> SilverBuild:
         Rule("bad_score", ~F.coalesce(F.col("review_score").between(1, 5), F.lit(False))),
         Rule("answer_before_creation", F.col("review_answer_timestamp") < F.col("review_creation_date")),
     ]).drop("_known_order")
+    checked = stage(checked)
     valid, rejected = split(checked)
-    return SilverBuild(valid.select(*REVIEW_COLUMNS), rejected)
+    return SilverBuild(valid.select(*REVIEW_COLUMNS), rejected, checked)
 
 
 def silver_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver reviews: distinct, comments normalized, failures quarantined."""
     raw = RawTables(spark, source_dir)
-    return _write(build_reviews(raw.reviews, raw.orders), "order_reviews")
+    return _write(build_reviews(raw.reviews, raw.orders, materialized), "order_reviews")
 
 
 # ---------------------------------------------------------------- products and sellers

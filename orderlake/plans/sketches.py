@@ -65,31 +65,38 @@ def approx_heavy_hitter_sellers(spark: SparkSession, source_dir: str) -> DataFra
     return heavy_hitters(RawTables(spark, source_dir).items)
 
 
-def column_cardinality(df: DataFrame, table: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per column: exact row count and estimated distinct non-NULL values.
-
-    Each row is unpivoted into (column index, 64-bit value hash) pairs and one sketch is
-    kept per column index, so the plan holds a single sketch aggregate however wide the
-    table is, and each task combines its rows before the shuffle.
-    """
+def _cells(df: DataFrame, table_index: int) -> DataFrame:
+    """Each row unpivoted into (table, column, 64-bit value hash) cells."""
     cells = F.array(*[
-        F.struct(F.lit(i).alias("i"),
+        F.struct(F.lit(table_index).alias("t"), F.lit(i).alias("i"),
                  F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"))
         for i, c in enumerate(df.columns)])
-    per = (df.select(F.inline(cells))
-           .groupBy("i")
-           .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
-                F.approx_count_distinct("h", rsd).cast("bigint").alias("approx_distinct")))
-    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "i int, column_name string")
-    return per.join(names, "i", "inner").select(
-        F.lit(table).alias("table_name"), "column_name", "row_count", "approx_distinct")
+    return df.select(F.inline(cells))
+
+
+def column_cardinality(tables: dict[str, DataFrame], rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Per column of every table: exact row count and estimated distinct non-NULL values.
+
+    All tables are unpivoted into (table, column, value hash) cells and reduced by one
+    aggregate with one sketch per column, so the plan holds a single sketch aggregate
+    and a single shuffle however many tables and columns there are, and each task
+    combines its cells before the shuffle.
+    """
+    names = list(tables)
+    cells = reduce(lambda a, b: a.unionByName(b), [_cells(df, k) for k, df in enumerate(tables.values())])
+    per = cells.groupBy("t", "i").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                                      F.approx_count_distinct("h", rsd).cast("bigint").alias("approx_distinct"))
+    table_names = F.array(*[F.lit(n) for n in names])
+    column_names = F.array(*[F.array(*[F.lit(c) for c in df.columns]) for df in tables.values()])
+    return per.select(F.element_at(table_names, F.col("t") + 1).alias("table_name"),
+                      F.element_at(F.element_at(column_names, F.col("t") + 1), F.col("i") + 1).alias("column_name"),
+                      "row_count", "approx_distinct")
 
 
 def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct values of every column of every raw source, one pass per table."""
+    """Estimated distinct values of every column of every raw source."""
     raw = RawTables(spark, source_dir)
-    return reduce(lambda a, b: a.unionByName(b),
-                  [column_cardinality(raw.table(name), name) for name in SOURCES])
+    return column_cardinality({name: raw.table(name) for name in SOURCES})
 
 
 def stratified_sample(orders: DataFrame, fractions: dict[str, float] | None = None,
