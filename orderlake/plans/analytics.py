@@ -29,7 +29,7 @@ from orderlake.plans.facts import (
     with_category,
 )
 from orderlake.plans.gold import delivery_facts, known_payments, order_line_totals, order_state_person, sales_daily
-from orderlake.plans.layers import table_name, write_table
+from orderlake.plans.layers import stage_table, table_name, write_table
 from orderlake.sources.raw import RawTables
 
 AS_OF = "2018-10-01 00:00:00"
@@ -103,8 +103,8 @@ def rfm_scores(orders, customers, items, as_of: str = AS_OF) -> DataFrame:
                        F.count(F.lit(1)).cast("bigint").alias("frequency"),
                        F.sum("value").cast(TOTAL).alias("monetary")))
     as_of_ts = F.to_timestamp(F.lit(as_of))
-    per_person = per_person.withColumn(
-        "recency_days", F.floor(days_between(as_of_ts, F.col("latest"))).cast("bigint"))
+    per_person = stage_table(per_person.withColumn(
+        "recency_days", F.floor(days_between(as_of_ts, F.col("latest"))).cast("bigint")), "rfm")
 
     def score(measure: str, worse: str, width: float) -> DataFrame:
         ranks = rank_counts(per_person, measure, width)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans.facts import distinct_lines, with_category
+from orderlake.plans.layers import stage_table
 from orderlake.sources.raw import RawTables
 
 
@@ -24,8 +25,8 @@ def _pairs(baskets: DataFrame, item: str) -> DataFrame:
 
 
 def product_pairs(orders: DataFrame, items: DataFrame, min_support: int = 2) -> DataFrame:
-    baskets = (distinct_lines(items, orders).where(F.col("product_id").isNotNull())
-               .select("order_id", "product_id").distinct())
+    baskets = stage_table((distinct_lines(items, orders).where(F.col("product_id").isNotNull())
+                           .select("order_id", "product_id").distinct()), "baskets")
     n_baskets = baskets.agg(F.count_distinct("order_id")).scalar()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = per_product.where(F.col("n") >= min_support)

@@ -19,7 +19,7 @@ from orderlake.functions.text import lower_trim, standardize_name, upper_trim
 from orderlake.operators.dedup import asc, desc, keep_one, keep_one_non_null
 from orderlake.operators.validate import Rule, check, membership, split
 from orderlake.plans.facts import KNOWN_STATUSES, status_rank
-from orderlake.plans.layers import table_name, write_table
+from orderlake.plans.layers import stage_table, table_name, write_table
 from orderlake.sources.raw import RawTables
 
 ORDER_COLUMNS = [
@@ -48,9 +48,8 @@ class SilverBuild:
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a shared intermediate with a reliable checkpoint in the
-    cluster's shared checkpoint folder (it survives executor loss)."""
-    return df.checkpoint(eager=True)
+    """Compute a shared intermediate once and cut its lineage (see :func:`stage_table`)."""
+    return stage_table(df)
 
 
 def _as_is(df: DataFrame) -> DataFrame:
