@@ -9,19 +9,21 @@ ordered per key by ``(time, kind, sequence, attributes)`` with NULL last.
   repeated batch changes nothing.
 * :func:`scd2_intervals` turns ordered versions into half-open validity intervals.  The
   open version after an upsert always carries that upsert's attributes, so whether a
-  version opens, closes or changes nothing depends only on its predecessor: a ``lag``
-  and a ``lead`` over each key's versions, with no per-key state machine.
+  version opens, closes or changes nothing depends only on its predecessor: the previous
+  and next version of each key (found by :func:`~orderlake.operators.sequence.annotate`,
+  which never gathers a key in one task), with no per-key state machine.
 * :func:`as_of` attaches the version valid at each event time by merging both streams
   into one per-key timeline and carrying the last version start forward, which is
-  linear in the rows of a key rather than events x versions.
+  linear in the rows of a key rather than events x versions, and split across tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.dedup import Order, asc, keep_last
+from orderlake.operators.sequence import annotate
 
 
 def version_order(attributes: list[str]) -> list[Order]:
@@ -55,16 +57,16 @@ def scd2_intervals(versions: DataFrame, key: str, attributes: list[str]) -> Data
     and opens a new one; a delete closes it and opens none.
     """
     per_time = keep_last(versions, [key, "version_time"], version_order(attributes)[1:])
-    w = Window.partitionBy(key).orderBy("version_time")
-    prev = per_time.select(
-        key, "version_time", "op", *attributes,
-        F.lag("op").over(w).alias("_prev_op"),
-        *[F.lag(a).over(w).alias(f"_prev_{a}") for a in attributes])
+    prev = annotate(per_time.select(key, "version_time", "op", *attributes), key, ["version_time"],
+                    previous=["op", *attributes])
+    prev = prev.select(key, "version_time", "op", *attributes, F.col("_prev.op").alias("_prev_op"),
+                       *[F.col(f"_prev.{a}").alias(f"_prev_{a}") for a in attributes])
     after_upsert = F.coalesce(F.col("_prev_op"), F.lit("")) == F.lit("U")
     opens = (F.col("op") == F.lit("U")) & (~after_upsert | ~_same(attributes, "_prev_"))
     closes = (F.col("op") == F.lit("D")) & after_upsert
     effective = prev.where(opens | closes).select(key, "version_time", "op", *attributes)
-    nxt = effective.withColumn("valid_to", F.lead("version_time").over(w))
+    nxt = annotate(effective, key, ["version_time"], following=["version_time"]) \
+        .withColumn("valid_to", F.col("_next.version_time"))
     return nxt.where(F.col("op") == "U").select(
         key, *attributes, F.col("version_time").alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"))
@@ -88,9 +90,8 @@ def as_of(events: DataFrame, history: DataFrame, key: str, event_time: str,
         F.col(key), F.col(event_time).alias("_t"), F.lit(1).alias("_side"),
         F.lit(None).cast(starts.schema["_version"].dataType).alias("_version"),
         *[F.col(c) for c in ev_cols if c != key])
-    w = (Window.partitionBy(key).orderBy("_t", "_side")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    timeline = starts.unionByName(points).withColumn("_seen", F.last("_version", ignorenulls=True).over(w))
+    timeline = annotate(starts.unionByName(points), key, ["_t", "_side"], carry="_version") \
+        .withColumnRenamed("_carried", "_seen")
     hits = timeline.where(F.col("_side") == 1)
     valid = F.col("_seen").isNotNull() & (F.col("_seen.valid_to").isNull()
                                           | (F.col(event_time) < F.col("_seen.valid_to")))

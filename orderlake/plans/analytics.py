@@ -3,7 +3,8 @@
 Every job reads the raw sources under ``source_dir`` and returns a lazy DataFrame.
 Windows are used only over small, bounded tables (calendar days, months x categories,
 sellers per month, the products of a category after a partial top-k), never over the
-order-sized data; per-person and per-order work is aggregation.
+order-sized data; per-person and per-order work is aggregation, and per-person ordering
+uses :func:`~orderlake.operators.sequence.annotate`, which splits a hot person's rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from orderlake.functions.text import fold_accents, lower_trim, standardize_name
 from orderlake.operators.dedup import asc, desc, keep_one
 from orderlake.operators.quantiles import exact_median
 from orderlake.operators.ranks import rank_counts
+from orderlake.operators.sequence import annotate
 from orderlake.operators.validate import Rule, check
 from orderlake.plans.facts import (
     UNKNOWN,
@@ -128,13 +130,12 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def purchase_gaps(orders, customers) -> DataFrame:
-    po = person_orders(orders, customers)
-    w = Window.partitionBy("customer_unique_id").orderBy("purchase", "order_id")
-    numbered = (po.withColumn("order_number", F.row_number().over(w).cast("int"))
-                .withColumn("_prev", F.lag("purchase").over(w)))
+    po = person_orders(orders, customers).select("customer_unique_id", "order_id", "purchase")
+    numbered = annotate(po, "customer_unique_id", ["purchase", "order_id"], previous=["purchase"],
+                        index="order_number")
     return (numbered.where(F.col("order_number") >= 2)
             .select("customer_unique_id", "order_number", "order_id", "purchase",
-                    days_between("purchase", "_prev").alias("gap_days")))
+                    days_between("purchase", "_prev.purchase").alias("gap_days")))
 
 
 def repeat_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
