@@ -65,3 +65,29 @@ def layer_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per cleaned source: bronze rows, silver rows, quarantined and collapsed rows."""
     return row_accounting(RawTables(spark, source_dir))
 
+
+
+def rule_counts(raw: RawTables) -> DataFrame:
+    """Per rule-checked silver build and rule: rows checked, rows failing the rule and
+    their share.  A row failing several rules counts once for each."""
+    builds = {
+        "shop_orders": silver.build_orders(raw.orders, raw.customers).checked,
+        "order_items": silver.build_items(raw.items, raw.orders, raw.products, raw.sellers,
+                                          raw.translation).checked,
+        "order_payments": silver.build_payments(raw.payments, raw.orders).checked,
+        "order_reviews": silver.build_reviews(raw.reviews, raw.orders).checked,
+    }
+    frames = []
+    for source, checked in builds.items():
+        total = checked.agg(F.count(F.lit(1))).scalar()
+        failed = (checked.select(F.explode("failed_rules").alias("rule"))
+                  .groupBy("rule").agg(F.count(F.lit(1)).cast("bigint").alias("failed_rows")))
+        frames.append(failed.select(F.lit(source).alias("source"), "rule", total.cast("bigint").alias("checked_rows"),
+                                    "failed_rows", (F.col("failed_rows") / total).alias("share")))
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def quarantine_rule_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each silver validation rule fails, per source, to see which defects drive
+    the quarantine."""
+    return rule_counts(RawTables(spark, source_dir))

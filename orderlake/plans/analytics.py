@@ -563,3 +563,23 @@ def city_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     return city_variants(raw.customers, raw.sellers, raw.geolocation, raw.updates)
 
+
+
+def seller_review_trend(orders, items, reviews) -> DataFrame:
+    """Per seller and purchase month: reviews of the seller's orders, their mean score,
+    and the change of the mean from the seller's previous calendar month."""
+    months = order_facts(orders).select("order_id", utc_month("purchase").alias("month"))
+    seller_orders = lines_with(items, months).select("seller_id", "order_id", "month").distinct()
+    rows = reviews.select("review_id", "order_id", "review_score").distinct()
+    per = (seller_orders.join(rows, "order_id", "inner")
+           .groupBy("seller_id", "month")
+           .agg(F.count(F.lit(1)).cast("bigint").alias("reviews"), F.avg("review_score").alias("avg_score")))
+    prev = per.select("seller_id", F.add_months("month", 1).alias("month"), F.col("avg_score").alias("_prev"))
+    return per.join(prev, ["seller_id", "month"], "left").select(
+        "seller_id", "month", "reviews", "avg_score", (F.col("avg_score") - F.col("_prev")).alias("score_change"))
+
+
+def seller_review_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers' monthly review volume and mean score with the month-over-month change."""
+    raw = RawTables(spark, source_dir)
+    return seller_review_trend(raw.orders, raw.items, raw.reviews)
