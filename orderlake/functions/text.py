@@ -9,7 +9,7 @@ and holds no state.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -72,3 +72,18 @@ def is_blank(col: Column | str) -> Column:
     """True for a non-NULL text made only of spaces, tabs, CR and LF (or empty)."""
     c = F.col(col) if isinstance(col, str) else col
     return c.rlike(_BLANK)
+
+
+def with_standard_name(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
+    """``df`` with ``name`` (default: ``col``) replaced by :func:`standardize_name` of
+    ``col``, folding each distinct spelling once.
+
+    Place names repeat heavily, so the Python fold runs over the distinct spellings and
+    the result is joined back on the raw value; Spark broadcasts the spelling table
+    when its measured size allows and shuffles otherwise.
+    """
+    name = name or col
+    spellings = (df.select(F.col(col).alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
+                 .withColumn("_std", standardize_name(F.col("_raw"))))
+    joined = df.join(spellings, df[col] == spellings["_raw"], "left")
+    return joined.withColumn(name, F.col("_std")).drop("_raw", "_std")

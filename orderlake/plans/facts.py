@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.text import lower_trim, standardize_name, upper_trim
+from orderlake.functions.text import lower_trim, upper_trim, with_standard_name
 
 # Lifecycle rank of each standardized order status; any other value ranks 0.
 STATUS_RANK = {
@@ -75,11 +75,11 @@ def lines_with(items: DataFrame, facts: DataFrame) -> DataFrame:
 def customer_attributes(customers: DataFrame) -> DataFrame:
     """Per customer_id: smallest person id, smallest standardized state, smallest
     non-NULL zip and smallest standardized city."""
-    return (customers.groupBy("customer_id")
+    return (with_standard_name(customers, "customer_city", "_std_city").groupBy("customer_id")
             .agg(F.min("customer_unique_id").alias("customer_unique_id"),
                  F.min(upper_trim("customer_state")).alias("customer_state"),
                  F.min("customer_zip_code_prefix").alias("customer_zip"),
-                 F.min(standardize_name("customer_city")).alias("customer_city")))
+                 F.min("_std_city").alias("customer_city")))
 
 
 def order_people(orders: DataFrame, customers: DataFrame) -> DataFrame:

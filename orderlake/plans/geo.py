@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.text import standardize_name, upper_trim
+from orderlake.functions.text import upper_trim, with_standard_name
 from orderlake.operators.dedup import asc, desc, keep_one
 from orderlake.plans.facts import distinct_lines, order_facts
 from orderlake.plans.layers import table_name, write_table
@@ -46,7 +46,7 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
     means = (points.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"))
              .agg(F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng"),
                   F.count(F.lit(1)).alias("points")))
-    cities = _mode(points, standardize_name("geolocation_city"), "city")
+    cities = _mode(with_standard_name(points, "geolocation_city", "_std_city"), F.col("_std_city"), "city")
     states = _mode(points, upper_trim("geolocation_state"), "state")
     return (means.join(cities, "zip_code_prefix", "left").join(states, "zip_code_prefix", "left")
             .select("zip_code_prefix", "lat", "lng", "points", "city", "state"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import money
-from orderlake.functions.text import lower_trim, standardize_name, upper_trim
+from orderlake.functions.text import lower_trim, upper_trim, with_standard_name
 from orderlake.operators.dedup import asc, desc, keep_one, keep_one_non_null
 from orderlake.operators.validate import Rule, check, membership, split
 from orderlake.plans.facts import KNOWN_STATUSES, status_rank
@@ -140,9 +140,8 @@ def build_customers(customers: DataFrame) -> SilverBuild:
     Rows that still differ after standardization keep the smallest
     (person, city, zip, state), NULL last.
     """
-    std = customers.select(
-        "customer_id", "customer_unique_id", "customer_zip_code_prefix",
-        standardize_name("customer_city").alias("customer_city"),
+    std = with_standard_name(customers, "customer_city").select(
+        "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
         upper_trim("customer_state").alias("customer_state"))
     kept = keep_one(std, ["customer_id"], [
         asc("customer_unique_id"), asc("customer_city"), asc("customer_zip_code_prefix"),
@@ -272,9 +271,8 @@ def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_sellers(sellers: DataFrame) -> SilverBuild:
-    kept = sellers.select("seller_id", "seller_zip_code_prefix",
-                          standardize_name("seller_city").alias("seller_city"),
-                          upper_trim("seller_state").alias("seller_state"))
+    kept = with_standard_name(sellers, "seller_city").select(
+        "seller_id", "seller_zip_code_prefix", "seller_city", upper_trim("seller_state").alias("seller_state"))
     return SilverBuild(kept)
 
 

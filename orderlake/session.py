@@ -33,18 +33,20 @@ def create_session(master: str | None = None, app_name: str = "orderlake",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Lineage is cut by writing there (``DataFrame.checkpoint`` or job state), never to a
-    machine-local folder.  Raises when the session has no such folder configured.
+    Lineage is cut by writing there (staged tables, ``DataFrame.checkpoint``, job state),
+    never to a machine-local folder.  When the session names no such folder, a state
+    folder under the warehouse location (the cluster's shared table storage) is used.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        sc.setCheckpointDir(value)
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir is not set for this session")
+    if not value:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        value = f"{warehouse.rstrip('/')}/_orderlake_state"
+    sc.setCheckpointDir(value)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
