@@ -76,8 +76,8 @@ def monthly_new_and_returning_buyers(spark: SparkSession, source_dir: str) -> Da
 
 
 def cohort_retention(orders, customers) -> DataFrame:
-    po = person_orders(orders, customers)
-    active = po.select("customer_unique_id", "month").distinct()
+    po = stage_table(person_orders(orders, customers).select("customer_unique_id", "month"), "person_months")
+    active = po.distinct()
     cohorts = po.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
     since = (_month_index(F.col("month")) - _month_index(F.col("cohort_month"))).cast("int")
@@ -506,7 +506,7 @@ def sales_moving_average_7d(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rollup_state_city(orders, customers, items) -> DataFrame:
     per = distinct_lines(items, orders).groupBy("order_id").agg(F.sum(money("price")).alias("revenue"))
-    joined = per.join(order_state_person(orders, customers), "order_id", "inner")
+    joined = per.join(order_state_person(orders, customers, city=True), "order_id", "inner")
     agg = joined.rollup("state", "city").agg(
         F.count_distinct("order_id").cast("bigint").alias("orders"),
         F.sum("revenue").cast(TOTAL).alias("revenue"),

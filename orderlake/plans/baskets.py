@@ -54,8 +54,8 @@ def product_pair_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def category_pairs(orders, items, products, translation) -> DataFrame:
-    baskets = (with_category(distinct_lines(items, orders), products, translation)
-               .select("order_id", "category").distinct())
+    baskets = stage_table(with_category(distinct_lines(items, orders), products, translation)
+                          .select("order_id", "category").distinct(), "category_baskets")
     n_baskets = baskets.agg(F.count_distinct("order_id")).scalar()
     per = baskets.groupBy("category").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     counts = _pairs(baskets, "category").groupBy("a", "b").agg(

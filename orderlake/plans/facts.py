@@ -72,19 +72,22 @@ def lines_with(items: DataFrame, facts: DataFrame) -> DataFrame:
     return items.join(facts, "order_id", "inner").dropDuplicates(items.columns)
 
 
-def customer_attributes(customers: DataFrame) -> DataFrame:
-    """Per customer_id: smallest person id, smallest standardized state, smallest
-    non-NULL zip and smallest standardized city."""
-    return (with_standard_name(customers, "customer_city", "_std_city").groupBy("customer_id")
-            .agg(F.min("customer_unique_id").alias("customer_unique_id"),
-                 F.min(upper_trim("customer_state")).alias("customer_state"),
-                 F.min("customer_zip_code_prefix").alias("customer_zip"),
-                 F.min("_std_city").alias("customer_city")))
+def customer_attributes(customers: DataFrame, city: bool = False) -> DataFrame:
+    """Per customer_id: smallest person id, smallest standardized state and smallest
+    non-NULL zip, plus the smallest standardized city when ``city`` is set (that needs
+    the spelling lookup, so it is only added on request)."""
+    aggs = [F.min("customer_unique_id").alias("customer_unique_id"),
+            F.min(upper_trim("customer_state")).alias("customer_state"),
+            F.min("customer_zip_code_prefix").alias("customer_zip")]
+    if city:
+        customers = with_standard_name(customers, "customer_city", "_std_city")
+        aggs.append(F.min("_std_city").alias("customer_city"))
+    return customers.groupBy("customer_id").agg(*aggs)
 
 
 def order_people(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order facts with the buyer's person, state, zip and city attached (NULL if none)."""
-    return order_facts(orders).join(customer_attributes(customers), "customer_id", "left")
+    return order_facts(orders).join(customer_attributes(customers, city=True), "customer_id", "left")
 
 
 def category_names(products: DataFrame, translation: DataFrame) -> DataFrame:

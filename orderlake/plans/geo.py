@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.text import upper_trim, with_standard_name
 from orderlake.operators.dedup import asc, desc, keep_one
 from orderlake.plans.facts import distinct_lines, order_facts
-from orderlake.plans.layers import table_name, write_table
+from orderlake.plans.layers import stage_table, table_name, write_table
 from orderlake.plans.silver import build_customers
 from orderlake.sources.raw import RawTables
 
@@ -30,25 +30,31 @@ def in_country_points(geolocation: DataFrame) -> DataFrame:
     return geolocation.where(inside).distinct()
 
 
-def _mode(points: DataFrame, value: Column, name: str) -> DataFrame:
+def _mode(groups: DataFrame, value: str) -> DataFrame:
     """Most frequent non-NULL ``value`` per prefix, ties to the smallest."""
-    counts = (points.select(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
-                            value.alias(name))
-              .where(F.col(name).isNotNull())
-              .groupBy("zip_code_prefix", name).agg(F.count(F.lit(1)).alias("_n")))
-    return keep_one(counts, ["zip_code_prefix"], [desc("_n"), asc(name)]).drop("_n")
+    counts = (groups.where(F.col(value).isNotNull())
+              .groupBy("zip_code_prefix", value).agg(F.sum("_n").alias("_n")))
+    return keep_one(counts, ["zip_code_prefix"], [desc("_n"), asc(value)]).drop("_n")
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
     """One row per postal prefix with in-country points: mean lat/lng of its distinct
-    points, their number, and the most frequent standardized city and state."""
-    points = in_country_points(geolocation)
-    means = (points.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"))
-             .agg(F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng"),
-                  F.count(F.lit(1)).alias("points")))
-    cities = _mode(with_standard_name(points, "geolocation_city", "_std_city"), F.col("_std_city"), "city")
-    states = _mode(points, upper_trim("geolocation_state"), "state")
-    return (means.join(cities, "zip_code_prefix", "left").join(states, "zip_code_prefix", "left")
+    points, their number, and the most frequent standardized city and state.
+
+    The distinct points are reduced once to (prefix, city, state) groups carrying their
+    point count and coordinate sums; the centroid and both modes come from that small
+    table."""
+    points = with_standard_name(in_country_points(geolocation), "geolocation_city", "city")
+    groups = (points.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"), "city",
+                             upper_trim("geolocation_state").alias("state"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.sum("geolocation_lat").alias("_lat"),
+                   F.sum("geolocation_lng").alias("_lng")))
+    groups = stage_table(groups, "zip_groups")
+    means = groups.groupBy("zip_code_prefix").agg(
+        (F.sum("_lat") / F.sum("_n")).alias("lat"), (F.sum("_lng") / F.sum("_n")).alias("lng"),
+        F.sum("_n").cast("bigint").alias("points"))
+    return (means.join(_mode(groups, "city"), "zip_code_prefix", "left")
+            .join(_mode(groups, "state"), "zip_code_prefix", "left")
             .select("zip_code_prefix", "lat", "lng", "points", "city", "state"))
 
 

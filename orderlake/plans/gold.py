@@ -23,7 +23,7 @@ from orderlake.plans.facts import (
     seller_states,
     with_category,
 )
-from orderlake.plans.layers import table_name, write_table
+from orderlake.plans.layers import stage_table, table_name, write_table
 from orderlake.sources.raw import RawTables
 
 
@@ -133,13 +133,16 @@ def gold_seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- customer state
 
-def order_state_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per order: state ('unknown' without a customer record), person and city."""
-    return (order_facts(orders).select("order_id", "customer_id", "purchase")
-            .join(customer_attributes(customers), "customer_id", "left")
-            .select("order_id", "purchase", "customer_unique_id",
-                    F.coalesce("customer_state", F.lit(UNKNOWN)).alias("state"),
-                    F.coalesce("customer_city", F.lit(UNKNOWN)).alias("city")))
+def order_state_person(orders: DataFrame, customers: DataFrame, city: bool = False) -> DataFrame:
+    """Per order: state ('unknown' without a customer record), person, and the
+    standardized city ('unknown' when none) when ``city`` is set."""
+    joined = (order_facts(orders).select("order_id", "customer_id", "purchase")
+              .join(customer_attributes(customers, city), "customer_id", "left"))
+    cols = [F.col("order_id"), F.col("purchase"), F.col("customer_unique_id"),
+            F.coalesce("customer_state", F.lit(UNKNOWN)).alias("state")]
+    if city:
+        cols.append(F.coalesce("customer_city", F.lit(UNKNOWN)).alias("city"))
+    return joined.select(*cols)
 
 
 def sales_by_customer_state(orders, customers, items) -> DataFrame:
@@ -163,7 +166,8 @@ def gold_sales_by_customer_state(spark: SparkSession, source_dir: str) -> DataFr
 # ---------------------------------------------------------------- delivery
 
 def delivery_performance_monthly(orders: DataFrame) -> DataFrame:
-    delivered = delivery_facts(orders).where("delivered").withColumn("month", utc_month("purchase"))
+    delivered = stage_table(delivery_facts(orders).where("delivered").withColumn("month", utc_month("purchase"))
+                            .select("month", "late", "days"), "delivered")
     agg = delivered.groupBy("month").agg(
         F.count(F.lit(1)).cast("bigint").alias("delivered_orders"),
         F.sum(F.col("late").cast("int")).cast("bigint").alias("late_orders"),

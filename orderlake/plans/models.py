@@ -2,7 +2,7 @@
 
 Features are built with joins and aggregations over the order facts (one row per
 order), assembled into vectors, and fed to gradient-boosted trees with a fixed seed (the
-delivery-days model minimizes absolute error, the measure it is judged by), so
+delivery-days model minimizes absolute error, the error a delivery promise cares about), so
 retraining on the same inputs gives the same predictions.  The fitted pipeline is saved
 under the shared checkpoint folder before the held-out rows are scored.
 """
