@@ -9,6 +9,8 @@ uses :func:`~orderlake.operators.sequence.annotate`, which splits a hot person's
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ from orderlake.plans.gold import delivery_facts, known_payments, order_line_tota
 from orderlake.plans.layers import stage_table, table_name, write_table
 from orderlake.sources.raw import RawTables
 
-AS_OF = "2018-10-01 00:00:00"
+AS_OF = dt.datetime(2018, 10, 1, tzinfo=dt.timezone.utc)
 
 
 def _ratio(num, den):
@@ -95,7 +97,7 @@ def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohort_retention(raw.orders, raw.customers)
 
 
-def rfm_scores(orders, customers, items, as_of: str = AS_OF) -> DataFrame:
+def rfm_scores(orders, customers, items, as_of: dt.datetime = AS_OF) -> DataFrame:
     po = person_orders(orders, customers)
     totals = (distinct_lines(items, orders)
               .groupBy("order_id").agg(F.sum(money("price") + money("freight_value")).alias("value")))
@@ -104,7 +106,7 @@ def rfm_scores(orders, customers, items, as_of: str = AS_OF) -> DataFrame:
                   .agg(F.max("purchase").alias("latest"),
                        F.count(F.lit(1)).cast("bigint").alias("frequency"),
                        F.sum("value").cast(TOTAL).alias("monetary")))
-    as_of_ts = F.to_timestamp(F.lit(as_of))
+    as_of_ts = F.lit(as_of).cast("timestamp")
     per_person = stage_table(per_person.withColumn(
         "recency_days", F.floor(days_between(as_of_ts, F.col("latest"))).cast("bigint")), "rfm")
 
