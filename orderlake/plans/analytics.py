@@ -359,9 +359,9 @@ def item_order_date_validation(spark: SparkSession, source_dir: str) -> DataFram
 
 def payment_reconciliation(orders, items, payments) -> DataFrame:
     ids = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    line_totals = (items.distinct().groupBy("order_id")
+    line_totals = (distinct_lines(items, orders).groupBy("order_id")
                    .agg(F.sum(money("price") + money("freight_value")).cast(TOTAL).alias("items_total")))
-    pay_totals = (payments.distinct().groupBy("order_id")
+    pay_totals = (payments.join(ids, "order_id", "left_semi").distinct().groupBy("order_id")
                   .agg(money_sum("payment_value").alias("payments_total")))
     joined = ids.join(line_totals, "order_id", "left").join(pay_totals, "order_id", "left")
     issue = (F.when(F.col("payments_total").isNull(), F.lit("no_payments"))

@@ -157,17 +157,20 @@ def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- order lines
 
 def collapse_items(items: DataFrame) -> DataFrame:
-    """Exact repeats once; conflicting copies of one (order_id, order_item_id) keep the
-    greatest price, then smallest (product, seller, limit date, freight), NULL last."""
-    return keep_one(items.select(*ITEM_COLUMNS).distinct(), ["order_id", "order_item_id"], [
+    """One row per (order_id, order_item_id): the greatest price, then smallest
+    (product, seller, limit date, freight), NULL last.  Exact repeats fall out of the same
+    aggregate, which needs only a clustering on ``order_id``."""
+    return keep_one(items, ["order_id", "order_item_id"], [
         desc("price"), asc("product_id"), asc("seller_id"), asc("shipping_limit_date"),
         asc("freight_value")])
 
 
 def build_items(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame,
                 translation: DataFrame, stage=_as_is) -> SilverBuild:
-    lines = collapse_items(items)
-    lines = membership(lines, "order_id", orders, "order_id", "_known_order")
+    # The order membership join shuffles lines on order_id once; the survivor aggregate
+    # on (order_id, order_item_id) reuses that partitioning.
+    lines = membership(items.select(*ITEM_COLUMNS), "order_id", orders, "order_id", "_known_order")
+    lines = collapse_items(lines)
     lines = membership(lines, "product_id", products, "product_id", "_known_product")
     checked = check(lines, [
         Rule("null_product", F.col("product_id").isNull()),
@@ -200,8 +203,8 @@ def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- payments
 
 def build_payments(payments: DataFrame, orders: DataFrame, stage=_as_is) -> SilverBuild:
-    rows = payments.distinct().withColumn("payment_type", lower_trim("payment_type"))
-    rows = membership(rows, "order_id", orders, "order_id", "_known_order")
+    rows = membership(payments, "order_id", orders, "order_id", "_known_order").distinct() \
+        .withColumn("payment_type", lower_trim("payment_type"))
     checked = check(rows, [
         Rule("unknown_order", ~F.col("_known_order")),
         Rule("undefined_type", ~F.coalesce(F.col("payment_type").isin(PAYMENT_TYPES), F.lit(False))),
@@ -231,10 +234,10 @@ def clean_comment(col: str) -> F.Column:
 
 
 def build_reviews(reviews: DataFrame, orders: DataFrame, stage=_as_is) -> SilverBuild:
-    rows = (reviews.select(*REVIEW_COLUMNS).distinct()
+    rows = (membership(reviews.select(*REVIEW_COLUMNS), "order_id", orders, "order_id", "_known_order")
+            .distinct()
             .withColumn("review_comment_title", clean_comment("review_comment_title"))
             .withColumn("review_comment_message", clean_comment("review_comment_message")))
-    rows = membership(rows, "order_id", orders, "order_id", "_known_order")
     checked = check(rows, [
         Rule("unknown_order", ~F.col("_known_order")),
         Rule("bad_score", ~F.coalesce(F.col("review_score").between(1, 5), F.lit(False))),
