@@ -69,15 +69,56 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
                         F.monotonically_increasing_id().alias("_pos"))
 
 
-def file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Per file: its header line's fields, a leading byte-order mark removed.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Non-empty files matching ``path`` (a glob): path, file_name and length.
 
-    The header is the first line of the split that starts at offset 0.
-    """
-    recs = _records(spark, path).where(F.col("_start") == 0)
-    first = recs.groupBy("file_name").agg(F.min_by("record", "_pos").alias("_line"))
-    clean = F.regexp_replace(F.col("_line"), f"^{_BOM}", "")
-    return first.select("file_name", split_fields(clean).alias("header"))
+    The ``binaryFile`` source is asked for path and length only, so no content is read;
+    names starting with '_' or '.' are hidden by Spark's listing."""
+    try:
+        listing = spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        raise _not_found(path, error) from error
+    return (listing.select("path", "length").where(F.col("length") > 0)
+            .select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"), "length"))
+
+
+def _head_reader(max_bytes: int):
+    """A pandas mapper reading the first record of each listed file.
+
+    Built from a closure so workers need no installed copy of this package.  Each file is
+    opened through Arrow's filesystem layer (local, HDFS or object stores) and only its
+    first ``max_bytes`` are read; the first CSV record is parsed with the standard CSV
+    dialect (quoted fields may hold commas, doubled quotes and line breaks)."""
+    import csv as pycsv
+    import io
+
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    def first_record(uri: str) -> list[str]:
+        if uri.startswith("file:") and not uri.startswith("file://"):
+            uri = "file://" + uri[len("file:"):]
+        fs, inner = pafs.FileSystem.from_uri(uri)
+        with fs.open_input_stream(inner) as stream:
+            head = stream.read(max_bytes)
+        text = head.decode("utf-8", errors="replace")
+        if text.startswith("\ufeff"):
+            text = text[1:]
+        return next(pycsv.reader(io.StringIO(text)), [])
+
+    def mapper(batches):
+        for pdf in batches:
+            yield pd.DataFrame({"file_name": pdf["file_name"],
+                                "header": [first_record(u) for u in pdf["path"]]})
+
+    return mapper
+
+
+def file_headers(spark: SparkSession, path: str, max_bytes: int = 1 << 16) -> DataFrame:
+    """Per non-empty file: the fields of its first record, a leading byte-order mark
+    removed.  Reads at most ``max_bytes`` of each file, in parallel over the listing."""
+    return list_files(spark, path).select("path", "file_name").mapInPandas(
+        _head_reader(max_bytes), "file_name string, header array<string>")
 
 
 def check_headers(spark: SparkSession, path: str, expected: list[str]) -> DataFrame:

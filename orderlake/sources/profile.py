@@ -4,7 +4,7 @@ Files are listed with the ``binaryFile`` source selecting only path and length (
 contents are never loaded), so zero-byte files can be left out; names starting with '_'
 or '.' are hidden by Spark's file listing.  Records are counted with a multi-line CSV
 scan (a quoted line break does not end a record, blank lines are not records), and the
-header fields come from each file's first line.
+header fields come from the first record of each file, read from its first bytes only.
 """
 
 from __future__ import annotations
@@ -12,17 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.sources.csv import file_headers
+from orderlake.sources.csv import file_headers, list_files
 
 
 def profile_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """One row per non-empty file matching ``pattern`` directly in ``folder``:
     file_name, row_count (records after the header), column_count and columns."""
     glob = f"{folder.rstrip('/')}/{pattern}"
-    listing = (spark.read.format("binaryFile").load(glob)
-               .select(F.col("path"), F.col("length"))
-               .where(F.col("length") > 0)
-               .select(F.element_at(F.split("path", "/"), -1).alias("file_name")))
+    listing = list_files(spark, glob).select("file_name")
     records = (spark.read.options(header="false", multiLine="true", escape='"', quote='"')
                .schema("_c0 string").csv(glob)
                .groupBy(F.col("_metadata.file_name").alias("file_name"))
