@@ -8,7 +8,8 @@ task.  Instead the median is located in two aggregation passes:
 2. the distinct values of just those buckets with their counts (bounded by the bucket
    width and the value resolution), and a running count over them.
 
-Only the small histogram and the chosen buckets' distinct values are windowed.
+Only the small histogram and the chosen buckets' distinct values are windowed.  The
+values are staged once in the shared checkpoint folder, since both passes read them.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.snapshots import stage_table
+
 
 def exact_median(df: DataFrame, keys: list[str], value: str, width: float, name: str = "median") -> DataFrame:
     """Per group of ``keys``: the middle non-NULL ``value``, or the mean of the two
     middle values when their number is even.  ``width`` is the first-pass bucket width
     in the value's unit."""
-    v = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull()) \
-        .withColumn("_b", F.floor(F.col("_v") / F.lit(width)))
+    v = stage_table(df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+                    .withColumn("_b", F.floor(F.col("_v") / F.lit(width))), "median_values")
     hist = v.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("_upto", F.sum("_c").over(running))
@@ -40,6 +43,6 @@ def exact_median(df: DataFrame, keys: list[str], value: str, width: float, name:
     values = values.withColumn("_upto", F.sum("_c").over(within))
     picked = (targets.join(values, [*keys, "_b"], "inner")
               .where((F.col("_kin") > F.col("_upto") - F.col("_c")) & (F.col("_kin") <= F.col("_upto"))))
-    return picked.groupBy(*keys).agg(
-            ((F.max(F.when(F.col("_side") == 0, F.col("_v"))) + F.max(F.when(F.col("_side") == 1, F.col("_v"))))
-             / F.lit(2.0)).alias(name))
+    low = F.max(F.when(F.col("_side") == 0, F.col("_v")))
+    high = F.max(F.when(F.col("_side") == 1, F.col("_v")))
+    return picked.groupBy(*keys).agg(((low + high) / F.lit(2.0)).alias(name))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.plans.layers import stage_table
+from orderlake.operators.snapshots import stage_table
 
 
 def _struct(key: str, cols: list[str]) -> Column:

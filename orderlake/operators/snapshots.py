@@ -1,9 +1,13 @@
-"""Numbered table snapshots in a shared folder, for jobs that update state in steps."""
+"""Intermediates and numbered snapshots kept in the shared checkpoint folder."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.session import job_folder
+
 
 class VersionedState:
     """A table kept as numbered snapshots under a shared folder.
@@ -28,3 +32,13 @@ class VersionedState:
         self.step += 1
         df.write.mode("overwrite").parquet(self.path(self.step))
         return self.read()
+
+
+def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write an intermediate once as Parquet under the shared checkpoint folder and read
+    it back, so several consumers share one computation and a lost executor never forces
+    the lineage before it to be recomputed.  (A reliable ``checkpoint()`` without a
+    persisted input computes its plan twice, once to count and once to write.)"""
+    path = job_folder(df.sparkSession, "orderlake", "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -32,7 +32,7 @@ from orderlake.plans.facts import (
     status_rank,
     with_category,
 )
-from orderlake.plans.gold import delivery_facts, known_payments, order_line_totals, order_state_person, sales_daily
+from orderlake.plans.gold import delivery_facts, known_payments, order_state_person, sales_daily
 from orderlake.plans.layers import stage_table, table_name, write_table
 from orderlake.sources.raw import RawTables
 

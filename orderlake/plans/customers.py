@@ -21,7 +21,6 @@ from orderlake.operators.history import as_of, current_rows, latest_versions, sc
 from orderlake.operators.snapshots import VersionedState
 from orderlake.plans.analytics import person_orders
 from orderlake.plans.layers import table_name, write_table
-from orderlake.session import job_folder
 from orderlake.sources.raw import RawTables
 
 KEY = "customer_unique_id"
@@ -140,8 +139,3 @@ def maintain_history(spark: SparkSession, folder: str, batches: list[DataFrame])
         history = update_history(spark, versions_store, history_store, batch)
     return history
 
-
-def state_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for a batch job's state under the shared checkpoint folder."""
-    import uuid
-    return job_folder(spark, "orderlake", job, uuid.uuid4().hex)

@@ -85,9 +85,6 @@ def customer_attributes(customers: DataFrame, city: bool = False) -> DataFrame:
     return customers.groupBy("customer_id").agg(*aggs)
 
 
-def order_people(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order facts with the buyer's person, state, zip and city attached (NULL if none)."""
-    return order_facts(orders).join(customer_attributes(customers, city=True), "customer_id", "left")
 
 
 def category_names(products: DataFrame, translation: DataFrame) -> DataFrame:

@@ -62,8 +62,6 @@ def gold_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- monthly by category
 
-def categorized_lines(orders, items, products, translation) -> DataFrame:
-    return with_category(distinct_lines(items, orders), products, translation)
 
 
 def sales_monthly_by_category(orders, items, products, translation) -> DataFrame:

@@ -8,11 +8,12 @@ when a new session's catalog has forgotten it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.session import job_folder
+from orderlake.operators.snapshots import stage_table
+
+__all__ = ["create_layers", "layer_namespaces", "namespace", "stage_table", "table_location", "table_name",
+           "write_table"]
 
 # Layer name and the comment its namespace is created with.
 LAYER_COMMENTS = {
@@ -73,12 +74,3 @@ def write_table(df: DataFrame, full_name: str, mode: str = "overwrite",
     spark.catalog.refreshTable(full_name)
     return spark.table(full_name)
 
-
-def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write an intermediate once as Parquet under the shared checkpoint folder and read
-    it back, so several consumers share one computation and a lost executor never forces
-    the lineage before it to be recomputed.  (A reliable ``checkpoint()`` without a
-    persisted input computes its plan twice, once to count and once to write.)"""
-    path = job_folder(df.sparkSession, "orderlake", "stages", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
