@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.dedup import Order, asc, keep_last
-from orderlake.operators.sequence import annotate
+from orderlake.operators.sequence import annotate, largest_group
 
 
 def version_order(attributes: list[str]) -> list[Order]:
@@ -57,15 +57,16 @@ def scd2_intervals(versions: DataFrame, key: str, attributes: list[str]) -> Data
     and opens a new one; a delete closes it and opens none.
     """
     per_time = keep_last(versions, [key, "version_time"], version_order(attributes)[1:])
+    bound = largest_group(versions, key)
     prev = annotate(per_time.select(key, "version_time", "op", *attributes), key, ["version_time"],
-                    previous=["op", *attributes])
+                    previous=["op", *attributes], largest=bound)
     prev = prev.select(key, "version_time", "op", *attributes, F.col("_prev.op").alias("_prev_op"),
                        *[F.col(f"_prev.{a}").alias(f"_prev_{a}") for a in attributes])
     after_upsert = F.coalesce(F.col("_prev_op"), F.lit("")) == F.lit("U")
     opens = (F.col("op") == F.lit("U")) & (~after_upsert | ~_same(attributes, "_prev_"))
     closes = (F.col("op") == F.lit("D")) & after_upsert
     effective = prev.where(opens | closes).select(key, "version_time", "op", *attributes)
-    nxt = annotate(effective, key, ["version_time"], following=["version_time"]) \
+    nxt = annotate(effective, key, ["version_time"], following=["version_time"], largest=bound) \
         .withColumn("valid_to", F.col("_next.version_time"))
     return nxt.where(F.col("op") == "U").select(
         key, *attributes, F.col("version_time").alias("valid_from"), "valid_to",
@@ -73,12 +74,13 @@ def scd2_intervals(versions: DataFrame, key: str, attributes: list[str]) -> Data
 
 
 def as_of(events: DataFrame, history: DataFrame, key: str, event_time: str,
-          attributes: list[str]) -> DataFrame:
+          attributes: list[str], largest: int | None = None) -> DataFrame:
     """Each event with the attributes (and ``valid_from``) of the history row whose
     ``[valid_from, valid_to)`` holds ``event_time``; NULLs when none does.
 
     Events and version starts are merged into one timeline per key (a version starting
     at the event's time comes first) and the last version seen is carried forward.
+    ``largest`` bounds the timeline rows of any key when the caller knows it.
     """
     ev_cols = events.columns
     version = F.struct(*[F.col(a) for a in attributes], F.col("valid_from"), F.col("valid_to"))
@@ -90,7 +92,7 @@ def as_of(events: DataFrame, history: DataFrame, key: str, event_time: str,
         F.col(key), F.col(event_time).alias("_t"), F.lit(1).alias("_side"),
         F.lit(None).cast(starts.schema["_version"].dataType).alias("_version"),
         *[F.col(c) for c in ev_cols if c != key])
-    timeline = annotate(starts.unionByName(points), key, ["_t", "_side"], carry="_version") \
+    timeline = annotate(starts.unionByName(points), key, ["_t", "_side"], carry="_version", largest=largest) \
         .withColumnRenamed("_carried", "_seen")
     hits = timeline.where(F.col("_side") == 1)
     valid = F.col("_seen").isNotNull() & (F.col("_seen.valid_to").isNull()

@@ -13,6 +13,10 @@ seller holding a large share of the data would stall a job.  :func:`annotate` in
    (its first row, last row and last carried value).  That table has at most
    ``partitions`` rows, so broadcasting it is bounded by a parameter.
 
+When the largest key is proven small (one partial-aggregated count per key, at most
+``max_window_rows`` rows), a plain window over the key gives the same result with fewer
+jobs; the range path is taken only when some key is too large for one task.
+
 The caller gives an ``order`` that is total within a key; ties are broken by position
 and are not deterministic otherwise.
 """
@@ -29,19 +33,55 @@ def _struct(key: str, cols: list[str]) -> Column:
     return F.struct(F.col(key).alias("_k"), *[F.col(c) for c in cols])
 
 
+MAX_WINDOW_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, key: str) -> int:
+    """Rows of the most frequent key (0 for an empty frame)."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+
+
+def _windowed(df: DataFrame, key: str, order: list[str], previous: list[str], following: list[str],
+              carry: str | None, index: str | None) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(*order)
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    if previous:
+        cols.append(F.lag(F.struct(*[F.col(c) for c in previous])).over(w).alias("_prev"))
+    if following:
+        cols.append(F.lead(F.struct(*[F.col(c) for c in following])).over(w).alias("_next"))
+    if carry:
+        cols.append(F.last(carry, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+                    .alias("_carried"))
+    if index:
+        cols.append(F.row_number().over(w).cast("int").alias(index))
+    return df.select(*cols)
+
+
 def annotate(df: DataFrame, key: str, order: list[str], previous: list[str] | None = None,
              following: list[str] | None = None, carry: str | None = None, index: str | None = None,
-             partitions: int | None = None) -> DataFrame:
+             partitions: int | None = None, max_window_rows: int = MAX_WINDOW_ROWS,
+             largest: int | None = None) -> DataFrame:
     """``df`` with, per row and within its key in ``order``:
 
     * ``_prev``: struct of the ``previous`` columns of the row before (NULL for the first);
     * ``_next``: struct of the ``following`` columns of the row after (NULL for the last);
     * ``_carried``: the last non-NULL value of column ``carry`` up to and including this row;
     * ``index``: 1-based position of the row within its key.
+
+    ``largest`` is a known upper bound on the rows of any key; without it the bound is
+    measured on ``df``.
     """
+    previous, following = list(previous or []), list(following or [])
+    bound = largest_group(df, key) if largest is None else largest
+    if bound <= max_window_rows:
+        return _windowed(df, key, order, previous, following, carry, index)
+    return _range_split(df, key, order, previous, following, carry, index, partitions)
+
+
+def _range_split(df: DataFrame, key: str, order: list[str], previous: list[str], following: list[str],
+                 carry: str | None, index: str | None, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    previous, following = list(previous or []), list(following or [])
     cols = df.columns
     ranged = (df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
               .sortWithinPartitions(key, *order)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.history import as_of, current_rows, latest_versions, scd2_intervals
+from orderlake.operators.sequence import largest_group
 from orderlake.operators.snapshots import VersionedState
 from orderlake.plans.analytics import person_orders
 from orderlake.plans.layers import table_name, write_table
@@ -77,8 +78,11 @@ def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_addresses(orders: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:
     """Each order with the buyer's address valid at purchase time (NULLs when none)."""
     events = person_orders(orders, customers).select("order_id", KEY, "purchase")
-    history = address_history(all_versions(customers, orders, updates))
-    return as_of(events, history, KEY, "purchase", ADDRESS).select(
+    versions = all_versions(customers, orders, updates)
+    history = address_history(versions)
+    # A person's history rows never outnumber their versions, so this bounds the timeline.
+    bound = largest_group(events, KEY) + largest_group(versions, KEY)
+    return as_of(events, history, KEY, "purchase", ADDRESS, largest=bound).select(
         "order_id", KEY, "purchase", *ADDRESS, "valid_from")
 
 

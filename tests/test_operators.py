@@ -73,9 +73,8 @@ def test_sequence_neighbours_with_a_key_spread_over_ranges(spark):
     rows = [("hot", t, (t * 7) if t % 5 == 0 else None) for t in range(3000)]
     rows += [(f"k{i % 7}", t, t if rnd.random() < 0.3 else None) for i, t in enumerate(range(500))]
     df = spark.createDataFrame(rows, "k string, t int, v int").repartition(4)
-    out = annotate(df, "k", ["t"], previous=["t"], following=["t"], carry="v", index="idx", partitions=8)
-    got = {(r.k, r.t): (r._prev.t if r._prev else None, r._next.t if r._next else None, r._carried, r.idx)
-           for r in out.collect()}
+    outs = [annotate(df, "k", ["t"], previous=["t"], following=["t"], carry="v", index="idx", partitions=8,
+                     max_window_rows=limit) for limit in (0, 10_000)]
     expected = {}
     for key in {k for k, _, _ in rows}:
         seq = sorted((t, v) for k, t, v in rows if k == key)
@@ -84,4 +83,7 @@ def test_sequence_neighbours_with_a_key_spread_over_ranges(spark):
             last = v if v is not None else last
             expected[(key, t)] = (seq[i - 1][0] if i else None, seq[i + 1][0] if i + 1 < len(seq) else None,
                                   last, i + 1)
-    assert got == expected
+    for out in outs:
+        got = {(r.k, r.t): (r._prev.t if r._prev else None, r._next.t if r._next else None, r._carried, r.idx)
+               for r in out.collect()}
+        assert got == expected
