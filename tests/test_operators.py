@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import statistics
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from orderlake.operators.dedup import asc, desc, keep_last, keep_one
@@ -87,3 +90,16 @@ def test_sequence_neighbours_with_a_key_spread_over_ranges(spark):
         got = {(r.k, r.t): (r._prev.t if r._prev else None, r._next.t if r._next else None, r._carried, r.idx)
                for r in out.collect()}
         assert got == expected
+
+
+keys_st = st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))
+
+
+@settings(max_examples=20, deadline=None)
+@given(rows=st.lists(st.tuples(keys_st, st.integers(0, 3)), max_size=15))
+def test_keep_one_removes_exactly_the_surplus_rows(spark, rows):
+    from orderlake.operators.quality import duplicate_count
+
+    df = spark.createDataFrame(rows, "k string, v int")
+    kept = keep_one(df, ["k"], [desc("v")]).count()
+    assert kept == len(rows) - duplicate_count(df, ["k"]).first()[0]

@@ -56,3 +56,30 @@ def test_stream_dedup_keeps_one_row_per_order(spark):
     raw = RawTables(spark, source)
     ids = raw.orders.where("order_id is not null").select("order_id").distinct().count()
     assert out.count() == ids == out.select("order_id").distinct().count()
+
+
+def test_stream_alerts_and_counts_agree_with_the_table(spark):
+    from pyspark.sql import functions as F
+
+    from orderlake.functions.calendar import utc_date
+
+    source = data_dir("odd")
+    orders = RawTables(spark, source).orders
+    alerts = jobs.stream_late_delivery_alerts(spark, source)
+    late = orders.where(F.col("order_id").isNotNull()
+                        & (utc_date("order_delivered_customer_date") > utc_date("order_estimated_delivery_date")))
+    assert alerts.count() == alerts.select("order_id").distinct().count() == late.select("order_id").distinct().count()
+    hourly = jobs.stream_hourly_order_counts(spark, source)
+    assert hourly.agg(F.sum("order_rows")).first()[0] == orders.count()
+
+
+def test_stream_sliding_reviews_match_a_batch_window(spark):
+    from pyspark.sql import functions as F
+
+    source = data_dir("sf0.01")
+    reviews = RawTables(spark, source).reviews.dropDuplicates(["review_id", "order_id"])
+    batch = (reviews.groupBy(F.window("review_creation_date", "7 days", "1 day"))
+             .agg(F.count(F.lit(1)).alias("reviews"))
+             .select(F.col("window.start").alias("window_start"), "reviews"))
+    streamed = jobs.stream_review_score_sliding(spark, source).select("window_start", "reviews")
+    assert same(streamed, batch)
