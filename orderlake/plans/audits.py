@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.quality import (
     column_profile,
+    duplicate_count,
     key_uniqueness,
+    null_counts,
+    orphan_keys,
     orphan_references,
     quality_report,
     reference_check,
@@ -57,3 +60,26 @@ def orders_orphan_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer ids used by orders but missing from customers, with their usage."""
     raw = RawTables(spark, source_dir)
     return orphan_references(raw.orders, raw.customers, "customer_id", "customer_id")
+
+
+def null_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose primary key (order_id) is NULL: one row, ``null_order_id``."""
+    return null_counts(RawTables(spark, source_dir).orders, ["order_id"])
+
+
+def null_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose customer reference (customer_id) is NULL: one row, ``null_customer_id``."""
+    return null_counts(RawTables(spark, source_dir).orders, ["customer_id"])
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus order rows beyond the first per order_id (NULLs form one key): one row,
+    ``duplicate_order_id``."""
+    return duplicate_count(RawTables(spark, source_dir).orders, ["order_id"], "duplicate_order_id")
+
+
+def orphan_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customer ids of orders (NULL as one) with no customer record: one row,
+    ``orphan_customer_id``."""
+    raw = RawTables(spark, source_dir)
+    return orphan_keys(raw.orders, raw.customers, "customer_id", name="orphan_customer_id")
