@@ -15,15 +15,29 @@ from pyspark.sql import functions as F
 from orderlake.sources.csv import file_headers, list_files
 
 
+def record_counts(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Per file: CSV records after the header (a quoted line break does not end a record,
+    blank lines are not records), from one multi-line scan of all files."""
+    glob = f"{folder.rstrip('/')}/{pattern}"
+    return (spark.read.options(header="false", multiLine="true", escape='"', quote='"')
+            .schema("_c0 string").csv(glob)
+            .groupBy(F.col("_metadata.file_name").alias("file_name"))
+            .agg((F.count(F.lit(1)) - F.lit(1)).cast("bigint").alias("row_count")))
+
+
+def header_columns(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Per non-empty file: header column count and names, read from the file's head."""
+    headers = file_headers(spark, f"{folder.rstrip('/')}/{pattern}")
+    return headers.select("file_name", F.size("header").cast("int").alias("column_count"),
+                          F.col("header").alias("columns"))
+
+
 def profile_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """One row per non-empty file matching ``pattern`` directly in ``folder``:
     file_name, row_count (records after the header), column_count and columns."""
     glob = f"{folder.rstrip('/')}/{pattern}"
     listing = list_files(spark, glob).select("file_name")
-    records = (spark.read.options(header="false", multiLine="true", escape='"', quote='"')
-               .schema("_c0 string").csv(glob)
-               .groupBy(F.col("_metadata.file_name").alias("file_name"))
-               .agg((F.count(F.lit(1)) - F.lit(1)).cast("bigint").alias("row_count")))
+    records = record_counts(spark, folder, pattern)
     headers = file_headers(spark, glob)
     return (listing.join(records, "file_name", "left").join(headers, "file_name", "left")
             .select("file_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
