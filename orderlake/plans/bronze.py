@@ -61,3 +61,10 @@ def bronze_batch_load_all(spark: SparkSession, source_dir: str) -> DataFrame:
     ingestion time on each row."""
     sources = {name: read_source(spark, source_dir, name) for name in SOURCES}
     return load_sources(spark, sources)
+
+
+def orders_with_lineage(spark: SparkSession, source_dir: str, batch_id: str = DEFAULT_BATCH,
+                        ingested_at: dt.datetime = DEFAULT_INGESTED_AT) -> DataFrame:
+    """Raw orders with their lineage columns (source file, batch id, ingestion time),
+    as bronze stores them; nothing is written."""
+    return with_lineage(read_source(spark, source_dir, "shop_orders"), batch_id, ingested_at)

@@ -282,3 +282,17 @@ def build_sellers(sellers: DataFrame) -> SilverBuild:
 def silver_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sellers: standardized city and state, postal prefix kept."""
     return _write(build_sellers(RawTables(spark, source_dir).sellers), "sellers")
+
+
+def deduplicate_orders(orders: DataFrame) -> DataFrame:
+    """One survivor per order_id, NULL ids forming one key, by the silver survivor rule;
+    it removes exactly the surplus rows the quality report counts."""
+    std = orders.select(*ORDER_COLUMNS).withColumn("order_status", lower_trim("order_status"))
+    filled = sum((F.col(c).isNotNull().cast("int") for c in ORDER_TIMES), F.lit(0))
+    return keep_one(std, ["order_id"], [
+        desc(filled), desc(status_rank(F.col("order_status"))), asc("order_status"), asc("customer_id")])
+
+
+def deduplicated_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw orders reduced to one deterministic survivor per order id."""
+    return deduplicate_orders(RawTables(spark, source_dir).orders)

@@ -87,3 +87,12 @@ def test_history_intervals_never_overlap_and_collapsed_rows_are_not_negative(spa
     assert overlaps.count() == 0
     assert hist.where(F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.col("valid_from"))).count() == 0
     assert accounting.layer_row_accounting(spark, source).where("collapsed_rows < 0").count() == 0
+
+
+@pytest.mark.parametrize("tables", SETS)
+def test_deduplication_removes_exactly_the_surplus_rows(spark, tables):
+    from orderlake.operators.quality import duplicate_count
+
+    raw = RawTables(spark, data_dir(tables))
+    kept = silver.deduplicate_orders(raw.orders).count()
+    assert kept == raw.orders.count() - duplicate_count(raw.orders, ["order_id"]).first()[0]
