@@ -16,8 +16,8 @@ from pyspark.sql.types import StringType
 
 # White space inside names: any run of Unicode white-space characters.
 _SPACE_RUN = r"(?U)\s+"
-# Characters that make a text blank: spaces, tabs, CR and LF.
-_BLANK = r"^[ \t\r\n]*$"
+# Characters that make a text blank: space, tab, CR and LF.
+_BLANK_CHARS = " \t\r\n"
 
 
 def _fold_udf():
@@ -69,9 +69,12 @@ def upper_trim(col: Column | str) -> Column:
 
 
 def is_blank(col: Column | str) -> Column:
-    """True for a non-NULL text made only of spaces, tabs, CR and LF (or empty)."""
+    """True for a non-NULL text made only of spaces, tabs, CR and LF (or empty).
+
+    Deleting those four characters and testing for an empty rest is a plain string
+    operation, cheaper than a regular expression on every value."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(_BLANK)
+    return F.length(F.translate(c, _BLANK_CHARS, "")) == 0
 
 
 def with_standard_name(df: DataFrame, col: str, name: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import days_between, hours_between, iso_weekday, utc_hour, utc_month
 from orderlake.functions.money import TOTAL, money, money_sum
-from orderlake.functions.text import fold_accents, lower_trim, standardize_name
+from orderlake.functions.text import fold_accents, is_blank, lower_trim, standardize_name
 from orderlake.operators.dedup import asc, desc, keep_one
 from orderlake.operators.quantiles import exact_median
 from orderlake.operators.ranks import rank_counts
@@ -402,7 +402,7 @@ def review_coverage(orders, reviews) -> DataFrame:
     per = (reviews.select("review_id", "order_id", "review_comment_message").distinct()
            .groupBy("order_id")
            .agg(F.count_distinct("review_id").alias("_ids"),
-                F.max(F.coalesce(F.col("review_comment_message").rlike(r"[^ \t\r\n]"), F.lit(False))
+                F.max(F.coalesce(~is_blank("review_comment_message"), F.lit(False))
                       .cast("int")).alias("_commented")))
     joined = months.join(per, "order_id", "left")
     return joined.groupBy("month").agg(
