@@ -4,17 +4,26 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
+from itertools import compress
+from operator import not_
 
 import numpy as np
 
 #: A byte-level tokenizer splits text into these pieces first and encodes each on its own.
 PIECE = re.compile(r" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
 #: White space beyond ASCII, and control characters that only some engines count as such.
-OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -‏ -  ⁠　﻿]")
-MEMORY_PIECES = 400_000
+OTHER_SPACE = r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u2060\u3000\ufeff]"
+MEMORY_PIECES = 1_000_000
 BATCH_TEXTS = 64
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer_file: str, special_as_text: bool = False) -> Encoder:
+    """The encoder of this worker process, which later tasks find with all it remembers."""
+    return Encoder(tokenizer_file, special_as_text)
+
+
 class Encoder:
     """Encodes texts exactly as the tokenizer file says, several times faster on prose.
 
@@ -37,12 +46,15 @@ class Encoder:
         self.by_piece = (settings.get("normalizer") is None and settings.get("truncation") is None
                          and split.get("type") == "ByteLevel" and split.get("use_regex", True)
                          and not split.get("add_prefix_space"))
-        self.special = [token["content"] for token in settings.get("added_tokens", [])]
+        special = [token["content"] for token in settings.get("added_tokens", [])]
+        self.by_piece &= not any(re.search(r"\s", token) for token in special)
+        self.odd = re.compile("|".join([OTHER_SPACE, *map(re.escape, special)]))
         if self.by_piece:
             breaks = self._whole(["\n"])[0]
             self.by_piece = len(breaks) == self.dtype.itemsize
             self.line_break = int(np.frombuffer(breaks, self.dtype)[0]) if self.by_piece else -1
-        self.known: dict[str, bytes] = {}
+        #: Ids by piece; None where the text around it matters.
+        self.known: dict[str, bytes | None] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, self.dtype).tobytes()
@@ -50,7 +62,11 @@ class Encoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces in one call, one to a line, and cut the ids at the line breaks."""
-        lines = [piece for piece in pieces if not piece.isspace()]
+        if not pieces:
+            return
+        odd = {piece for piece in pieces if self.odd.search(piece)}
+        self.known.update(dict.fromkeys(odd))
+        lines = [piece for piece in pieces - odd if not piece.isspace()]
         ids = np.frombuffer(self._whole(["\n".join(lines)])[0], self.dtype)
         cuts = np.flatnonzero(ids == self.line_break)
         if len(cuts) == len(lines) - 1:
@@ -63,18 +79,19 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian bytes of ``dtype``."""
+        if not self.by_piece:
+            return self._whole(texts)
         found: list[bytes] = []
         for k in range(0, len(texts), BATCH_TEXTS):
             batch = texts[k:k + BATCH_TEXTS]
-            plain = [self.by_piece and not OTHER_SPACE.search(text)
-                     and not any(token in text for token in self.special) for text in batch]
-            pieces = [PIECE.findall(text) if ok else [] for text, ok in zip(batch, plain)]
             if len(self.known) > MEMORY_PIECES:
                 self.known.clear()
-            new = set().union(*pieces) - self.known.keys()
-            if new:
-                self._learn(new)
-            whole = iter(self._whole([text for text, ok in zip(batch, plain) if not ok]))
-            found += [b"".join(map(self.known.__getitem__, own)) if ok else next(whole)
-                      for own, ok in zip(pieces, plain)]
+            pieces = [PIECE.findall(text) for text in batch]
+            ids = [list(map(self.known.get, own)) for own in pieces]
+            new = {piece for own, got in zip(pieces, ids) for piece in compress(own, map(not_, got))}
+            self._learn(new.difference(self.known))
+            for text, own, got in zip(batch, pieces, ids):
+                if None in got:
+                    got = list(map(self.known.get, own))
+                found.append(self._whole([text])[0] if None in got else b"".join(got))
         return found

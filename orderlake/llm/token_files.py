@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.encoding import Encoder
+from orderlake.llm.encoding import encoder
 
 #: Ids after which a shard ends; a longer document has a shard of its own.
 SHARD_IDS = 1 << 20
@@ -79,8 +79,8 @@ class Boundaries:
 
 def _shards(tokenizer_file: str, end_id: int):
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(tokenizer_file)
-        dtype = encoder.dtype if end_id < 1 << 16 else np.dtype("<u4")
+        tokenizer = encoder(tokenizer_file)
+        dtype = tokenizer.dtype if end_id < 1 << 16 else np.dtype("<u4")
         end = np.array([end_id], dtype).tobytes()
         part, shard = TaskContext.get().partitionId(), 0
         parts: list[bytes] = []
@@ -97,9 +97,9 @@ def _shards(tokenizer_file: str, end_id: int):
             for start in range(0, len(frame), 256):
                 some = frame.iloc[start:start + 256]
                 texts = ["" if text is None else text for text in some.iloc[:, 1]]
-                for doc_id, ids in zip(some.iloc[:, 0], encoder.encode(texts)):
-                    if dtype != encoder.dtype:
-                        ids = np.frombuffer(ids, encoder.dtype).astype(dtype).tobytes()
+                for doc_id, ids in zip(some.iloc[:, 0], tokenizer.encode(texts)):
+                    if dtype != tokenizer.dtype:
+                        ids = np.frombuffer(ids, tokenizer.dtype).astype(dtype).tobytes()
                     parts.append(ids + end)
                     doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
                     size += len(ids) // dtype.itemsize + 1
