@@ -13,7 +13,7 @@ from orderlake.operators.snapshots import stage_table
 #: Points of the schedule; every source gets its share of them, and one at least.
 SLOTS = 1 << 17
 #: Documents of a source that one task orders at a time.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 GOLDEN_RATIO = 0.6180339887498949
 
 

@@ -38,7 +38,7 @@ def documents_by_separator(blocks: DataFrame, separator: int, id_bytes: int = 2)
         .mapInPandas(_scan(separator, id_bytes), "file STRING, block BIGINT, n_ids BIGINT, ends ARRAY<BIGINT>"),
         "separators")
     counts = found.select("file", "block", "n_ids", F.size("ends").alias("closed"),
-                          F.element_at("ends", -1).alias("last"))
+                          F.try_element_at("ends", F.lit(-1)).alias("last"))
     in_file = Window.partitionBy("file").orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     placed = counts.withColumn("base", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)))
@@ -50,7 +50,7 @@ def documents_by_separator(blocks: DataFrame, separator: int, id_bytes: int = 2)
 
     ends = F.transform("ends", lambda end: F.col("base") + end)
     rest = F.col("base") + F.col("n_ids")
-    last_start = F.when(F.size("ends") > 0, F.col("base") + F.element_at("ends", -1) + 1).otherwise(F.col("open_since"))
+    last_start = F.when(F.size("ends") > 0, F.col("base") + F.try_element_at("ends", F.lit(-1)) + 1).otherwise(F.col("open_since"))
     unclosed = F.when(F.col("is_last") & (rest > last_start), F.array(rest)).otherwise(F.array().cast("array<bigint>"))
     spans = found.join(placed, ["file", "block"]).select(
         "file", "ordinal", "open_since", F.size("ends").alias("closed"), F.concat(ends, unclosed).alias("ends"))
