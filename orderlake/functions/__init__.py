@@ -1,25 +1 @@
 """Column expressions shared by the jobs."""
-
-from orderlake.functions.calendar import (
-    days_between,
-    hours_between,
-    iso_weekday,
-    utc_date,
-    utc_hour,
-    utc_month,
-)
-from orderlake.functions.money import money, money_sum
-from orderlake.functions.text import (
-    blank_to_null,
-    fold_accents,
-    is_blank,
-    lower_trim,
-    standardize_name,
-    upper_trim,
-)
-
-__all__ = [
-    "blank_to_null", "days_between", "fold_accents", "hours_between", "is_blank", "iso_weekday",
-    "lower_trim", "money", "money_sum", "standardize_name", "upper_trim", "utc_date", "utc_hour",
-    "utc_month",
-]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.session import job_folder
 
@@ -13,14 +15,25 @@ class VersionedState:
     """A table kept as numbered snapshots under a shared folder.
 
     Each step writes a new snapshot folder and never overwrites the one it reads, so a
-    failed or repeated step leaves every earlier snapshot intact; the highest complete
-    step is the current state.
+    failed or repeated step leaves every earlier snapshot intact.  A step is complete once
+    its number is in the ``steps`` table, and the highest complete step is the current
+    state, also for a new session that opens the same folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.step = -1
+        self.step = self._last_complete()
+
+    def _last_complete(self) -> int:
+        try:
+            steps = self.spark.read.schema("step INT").parquet(f"{self.folder}/steps")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return -1
+        last = steps.agg(F.max("step")).first()[0]
+        return -1 if last is None else last
 
     def path(self, step: int) -> str:
         return f"{self.folder}/step={step:05d}"
@@ -31,6 +44,8 @@ class VersionedState:
     def write(self, df: DataFrame) -> DataFrame:
         self.step += 1
         df.write.mode("overwrite").parquet(self.path(self.step))
+        (self.spark.range(1).select(F.lit(self.step).alias("step"))
+         .write.mode("append").parquet(f"{self.folder}/steps"))
         return self.read()
 
 

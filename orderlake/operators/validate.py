@@ -28,8 +28,8 @@ def violations(rules: list[Rule]) -> Column:
 
 
 def check(df: DataFrame, rules: list[Rule], column: str = "failed_rules") -> DataFrame:
-    """``df`` with an array column of failed rule names."""
-    return df.withColumn(column, violations(rules))
+    """``df`` with an array column of failed rule names; its metadata lists all rules."""
+    return df.withColumn(column, violations(rules).alias(column, metadata={"rules": [rule.name for rule in rules]}))
 
 
 def split(checked: DataFrame, column: str = "failed_rules") -> tuple[DataFrame, DataFrame]:

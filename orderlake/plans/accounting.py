@@ -69,7 +69,8 @@ def layer_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rule_counts(raw: RawTables) -> DataFrame:
     """Per rule-checked silver build and rule: rows checked, rows failing the rule and
-    their share.  A row failing several rules counts once for each."""
+    their share, also for rules that no row fails.  A row failing several rules counts once
+    for each."""
     builds = {
         "shop_orders": silver.build_orders(raw.orders, raw.customers).checked,
         "order_items": silver.build_items(raw.items, raw.orders, raw.products, raw.sellers,
@@ -79,11 +80,13 @@ def rule_counts(raw: RawTables) -> DataFrame:
     }
     frames = []
     for source, checked in builds.items():
-        total = checked.agg(F.count(F.lit(1))).scalar()
-        failed = (checked.select(F.explode("failed_rules").alias("rule"))
-                  .groupBy("rule").agg(F.count(F.lit(1)).cast("bigint").alias("failed_rows")))
-        frames.append(failed.select(F.lit(source).alias("source"), "rule", total.cast("bigint").alias("checked_rows"),
-                                    "failed_rows", (F.col("failed_rows") / total).alias("share")))
+        rules = checked.schema["failed_rules"].metadata["rules"]
+        counts = checked.agg(F.count("*").alias("checked_rows"), F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.count_if(F.array_contains("failed_rules", rule)).alias("failed_rows"))
+            for rule in rules]).alias("rules"))
+        frames.append(counts.select("checked_rows", F.inline("rules")).select(
+            F.lit(source).alias("source"), "rule", "checked_rows", "failed_rows",
+            F.try_divide("failed_rows", "checked_rows").alias("share")))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

@@ -8,6 +8,7 @@ doubles rows.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,19 @@ def with_lineage(df: DataFrame, batch_id: str, ingested_at: dt.datetime) -> Data
             .withColumn("_ingested_at", F.lit(ingested_at).cast("timestamp")))
 
 
-def load_orders_csv(spark: SparkSession, path: str, prefix: str = "ecommerce") -> DataFrame:
+def load_orders_csv(spark: SparkSession, path: str, prefix: str = "ecommerce",
+                    single_file: bool = False) -> DataFrame:
     """Read orders CSV files (file, folder or glob) with the declared eight-column
     schema and write them unchanged as the bronze orders table (replaced on rerun).
 
-    A path that matches nothing raises ``FileNotFoundError`` and writes nothing.
+    A path that matches nothing raises ``FileNotFoundError`` and writes nothing.  With
+    ``single_file`` the path must name one file, else ``ValueError`` is raised.
     """
     orders = read_csv(spark, path, ORDERS)
+    if single_file:
+        files = orders.inputFiles()
+        if len(files) != 1 or unquote(files[0]).rsplit("/", 1)[-1] != path.rsplit("/", 1)[-1]:
+            raise ValueError(f"{path} is not a file")
     return write_table(orders, table_name("bronze", "orders", prefix))
 
 

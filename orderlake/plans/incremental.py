@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import utc_date
-from orderlake.operators.snapshots import VersionedState
+from orderlake.operators.snapshots import VersionedState, stage_table
 from orderlake.plans.facts import order_facts
 from orderlake.plans.gold import sales_daily
 from orderlake.plans.silver import collapse_orders, validate_orders
@@ -37,6 +37,8 @@ class SalesDailyRefresh:
     """The daily sales mart kept current as order lines are delivered.
 
     ``orders`` is the (static) orders source; lines are deduplicated across deliveries.
+    The lines are committed last, so a run that stops between the two writes finds the same
+    lines new again and rewrites the mart.
     """
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
@@ -48,14 +50,17 @@ class SalesDailyRefresh:
     def apply(self, delivery: DataFrame) -> DataFrame:
         seen = self.lines.read() if self.lines.step >= 0 else None
         fresh = new_rows(delivery, seen)
-        lines = self.lines.write(fresh if seen is None else seen.unionByName(fresh))
+        fresh = stage_table(fresh, "new-lines")
+        lines = fresh if seen is None else seen.unionByName(fresh)
+        self.mart.step = self.lines.step
         touched = fresh.join(self.dates, "order_id", "inner").select("sales_date").distinct()
         affected_orders = self.dates.join(touched, "sales_date", "left_semi").select("order_id")
         recomputed = sales_daily(self.orders, lines.join(affected_orders, "order_id", "left_semi"))
-        if self.mart.step < 0:
-            return self.mart.write(recomputed)
-        kept = self.mart.read().join(touched, "sales_date", "left_anti")
-        return self.mart.write(kept.unionByName(recomputed))
+        if self.mart.step >= 0:
+            recomputed = self.mart.read().join(touched, "sales_date", "left_anti").unionByName(recomputed)
+        mart = self.mart.write(recomputed)
+        self.lines.write(lines)
+        return mart
 
 
 class SilverOrdersUpsert:
@@ -64,6 +69,8 @@ class SilverOrdersUpsert:
     For every non-NULL order id in a delivery the survivor is chosen again among all
     rows ever seen for it, so a new row can replace a survivor or move an order between
     silver and quarantine; rows with a NULL order id are quarantined as they arrive.
+    The rows are committed last: a run that stops before leaves the state of the delivery
+    before, and the repeated delivery writes the other two tables again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
@@ -75,20 +82,25 @@ class SilverOrdersUpsert:
     def apply(self, delivery: DataFrame) -> DataFrame:
         delivery = delivery.select(*[c for c in delivery.columns if not c.startswith("_")])
         first = self.rows.step < 0
-        rows = self.rows.write(delivery if first else self.rows.read().unionByName(delivery))
+        rows = delivery if first else self.rows.read().unionByName(delivery)
+        self.silver.step = self.quarantine.step = self.rows.step
         ids = delivery.select("order_id").where(F.col("order_id").isNotNull()).distinct()
         affected = rows.join(ids, "order_id", "left_semi").unionByName(
             delivery.where(F.col("order_id").isNull()))
         build = validate_orders(collapse_orders(affected), self.customers)
         if first:
             self.quarantine.write(build.quarantined)
-            return self.silver.write(build.kept)
+            silver = self.silver.write(build.kept)
+            self.rows.write(rows)
+            return silver
         old_q = self.quarantine.read()
         kept_q = old_q.where(F.col("order_id").isNull()).unionByName(
             old_q.where(F.col("order_id").isNotNull()).join(ids, "order_id", "left_anti"))
         self.quarantine.write(kept_q.unionByName(build.quarantined))
         kept = self.silver.read().join(ids, "order_id", "left_anti")
-        return self.silver.write(kept.unionByName(build.kept))
+        silver = self.silver.write(kept.unionByName(build.kept))
+        self.rows.write(rows)
+        return silver
 
     def quarantined(self) -> DataFrame:
         return self.quarantine.read()

@@ -17,9 +17,9 @@ __all__ = ["create_layers", "layer_namespaces", "namespace", "stage_table", "tab
 
 # Layer name and the comment its namespace is created with.
 LAYER_COMMENTS = {
-    "bronze": "Bronze layer - raw ingested e-commerce data",
-    "silver": "Silver layer - cleaned, validated and enriched e-commerce data",
-    "gold": "Gold layer - business-ready e-commerce data marts",
+    "bronze": "Source files as delivered, with their lineage",
+    "silver": "Standardized tables, one row per key, with rejects set apart",
+    "gold": "Marts that reports and analysts query",
 }
 DEFAULT_PREFIX = "ecommerce"
 

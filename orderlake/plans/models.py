@@ -78,7 +78,7 @@ def purchase_features(orders, customers, items, products, sellers, geolocation)
     sz = seller_zip.join(centroids.select(F.col("zip_code_prefix").alias("seller_zip"), F.col("lat").alias("s_lat"),
                                           F.col("lng").alias("s_lng")), "seller_zip", "left")
     base = (facts.join(people, "customer_id", "left")
-            .join(line_features(orders, items, products), "order_id", "inner")
+            .join(line_features(orders, items, products), "order_id", "left")
             .join(sell, "main_seller", "left").join(sz.select("main_seller", "s_lat", "s_lng"), "main_seller", "left")
             .join(cz.select("order_id", "c_lat", "c_lng"), "order_id", "left"))
     return base.select(

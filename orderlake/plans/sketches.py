@@ -86,6 +86,10 @@ def column_cardinality(tables: dict[str, DataFrame], rsd: float = DISTINCT_RSD)
     cells = reduce(lambda a, b: a.unionByName(b), [_cells(df, k) for k, df in enumerate(tables.values())])
     per = cells.groupBy("t", "i").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
                                       F.approx_count_distinct("h", rsd).cast("bigint").alias("approx_distinct"))
+    spark = cells.sparkSession
+    columns = spark.createDataFrame([(k, i) for k, df in enumerate(tables.values()) for i in range(len(df.columns))],
+                                    "t INT, i INT")
+    per = columns.join(per, ["t", "i"], "left").fillna(0)  # the columns of empty tables, too
     table_names = F.array(*[F.lit(n) for n in names])
     column_names = F.array(*[F.array(*[F.lit(c) for c in df.columns]) for df in tables.values()])
     return per.select(F.element_at(table_names, F.col("t") + 1).alias("table_name"),

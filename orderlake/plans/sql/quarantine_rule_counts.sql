@@ -63,7 +63,16 @@ n AS (SELECT 'shop_orders' AS source, count(*) AS checked_rows FROM so
       UNION ALL SELECT 'order_reviews', count(*) FROM re),
 f AS (SELECT source, rule, count(*) AS failed_rows
       FROM (SELECT * FROM orule UNION ALL SELECT * FROM irule UNION ALL SELECT * FROM prule UNION ALL SELECT * FROM rrule)
-      WHERE rule IS NOT NULL GROUP BY ALL)
-SELECT f.source, f.rule, CAST(n.checked_rows AS BIGINT) AS checked_rows, CAST(f.failed_rows AS BIGINT) AS failed_rows,
-       f.failed_rows / n.checked_rows::DOUBLE AS share
-FROM f JOIN n USING (source)
+      WHERE rule IS NOT NULL GROUP BY ALL),
+r(source, rule) AS (VALUES
+      ('shop_orders', 'null_order_id'), ('shop_orders', 'null_customer_id'), ('shop_orders', 'unknown_status'),
+      ('shop_orders', 'approved_before_purchase'), ('shop_orders', 'carrier_before_purchase'),
+      ('shop_orders', 'delivered_before_purchase'), ('order_items', 'null_product'), ('order_items', 'unknown_product'),
+      ('order_items', 'unknown_order'), ('order_items', 'non_positive_price'), ('order_items', 'negative_freight'),
+      ('order_payments', 'unknown_order'), ('order_payments', 'undefined_type'), ('order_payments', 'negative_value'),
+      ('order_payments', 'bad_installments'), ('order_reviews', 'unknown_order'), ('order_reviews', 'bad_score'),
+      ('order_reviews', 'answer_before_creation'))
+SELECT r.source, r.rule, CAST(n.checked_rows AS BIGINT) AS checked_rows,
+       CAST(coalesce(f.failed_rows, 0) AS BIGINT) AS failed_rows,
+       coalesce(f.failed_rows, 0) / n.checked_rows::DOUBLE AS share
+FROM r JOIN n USING (source) LEFT JOIN f USING (source, rule)

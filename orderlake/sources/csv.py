@@ -36,7 +36,10 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType = OR
     """
     opts = {"header": "true", "mode": "PERMISSIVE", "timeZone": "UTC", **options}
     try:
-        return spark.read.options(**opts).schema(schema).csv(path)
+        found = spark.read.options(**opts).schema(schema).csv(path)
+        if not found.inputFiles():
+            raise FileNotFoundError(f"no input matches {path}: there are no files")
+        return found
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
             raise _not_found(str(path), error) from error
@@ -78,47 +81,20 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
         listing = spark.read.format("binaryFile").load(path)
     except AnalysisException as error:
         raise _not_found(path, error) from error
-    return (listing.select("path", "length").where(F.col("length") > 0)
-            .select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"), "length"))
-
-
-def _head_reader(max_bytes: int):
-    """A pandas mapper reading the first record of each listed file.
-
-    Built from a closure so workers need no installed copy of this package.  Each file is
-    opened through Arrow's filesystem layer (local, HDFS or object stores) and only its
-    first ``max_bytes`` are read; the first CSV record is parsed with the standard CSV
-    dialect (quoted fields may hold commas, doubled quotes and line breaks)."""
-    import csv as pycsv
-    import io
-
-    import pandas as pd
-    import pyarrow.fs as pafs
-
-    def first_record(uri: str) -> list[str]:
-        if uri.startswith("file:") and not uri.startswith("file://"):
-            uri = "file://" + uri[len("file:"):]
-        fs, inner = pafs.FileSystem.from_uri(uri)
-        with fs.open_input_stream(inner) as stream:
-            head = stream.read(max_bytes)
-        text = head.decode("utf-8", errors="replace")
-        if text.startswith("\ufeff"):
-            text = text[1:]
-        return next(pycsv.reader(io.StringIO(text)), [])
-
-    def mapper(batches):
-        for pdf in batches:
-            yield pd.DataFrame({"file_name": pdf["file_name"],
-                                "header": [first_record(u) for u in pdf["path"]]})
-
-    return mapper
-
-
-def file_headers(spark: SparkSession, path: str, max_bytes: int = 1 << 16) -> DataFrame:
-    """Per non-empty file: the fields of its first record, a leading byte-order mark
-    removed.  Reads at most ``max_bytes`` of each file, in parallel over the listing."""
-    return list_files(spark, path).select("path", "file_name").mapInPandas(
-        _head_reader(max_bytes), "file_name string, header array<string>")
+    return (listing.where(F.col("length") > 0)
+            .select("path", F.col("_metadata.file_name").alias("file_name"), "length"))
+
+
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Per non-empty file: the fields of its first record, whole and as written, a leading
+    byte-order mark removed.
+
+    A quoted name may hold commas and doubled quotes.  The first line of a file is the one
+    at the least position in its first split, found by a pre-aggregated minimum."""
+    lines = _records(spark, path).where("_start = 0")
+    first = lines.groupBy("file_name").agg(F.min_by("record", "_pos").alias("record"))
+    clean = F.regexp_replace("record", f"^{_BOM}|\\r$", "")
+    return first.select("file_name", split_fields(clean).alias("header"))
 
 
 def check_headers(spark: SparkSession, path: str, expected: list[str]) -> DataFrame:

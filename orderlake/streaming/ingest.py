@@ -16,12 +16,16 @@ from pyspark.sql.types import StructType
 
 from orderlake.sources.schemas import ORDERS
 
+#: A landed file counts as new whatever its modification time; by default the file source
+#: passes over files more than a week older than the newest one.
+ANY_AGE = "36500d"
+
 
 def landing_stream(spark: SparkSession, landing: str, schema: StructType = ORDERS,
                    pattern: str = "*.csv", max_files_per_trigger: int | None = None) -> DataFrame:
     reader = (spark.readStream.schema(schema)
               .option("header", "true").option("mode", "PERMISSIVE").option("timeZone", "UTC")
-              .option("pathGlobFilter", pattern))
+              .option("pathGlobFilter", pattern).option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(landing).withColumn("_source_file", F.col("_metadata.file_name"))

@@ -4,7 +4,7 @@ Each job reads a source table as a stream, runs with ``availableNow`` (everythin
 is processed, then the query stops, so it can be scheduled like a batch job) and keeps
 its checkpoint in the shared checkpoint folder, so a restarted run resumes where the
 last committed micro-batch ended.  Event-time operators use watermarks wide enough for
-the sources' late rows (up to 30 days), which bounds their state.  Results that change
+the sources' late rows, which bounds their state.  Results that change
 as data arrives (window counts, current addresses, the daily mart) are upserted into a
 snapshot from ``foreachBatch``; replaying a batch gives the same snapshot.
 """
@@ -23,28 +23,34 @@ from orderlake.operators.snapshots import VersionedState
 from orderlake.plans import customers as cust
 from orderlake.plans.facts import KNOWN_STATUSES
 from orderlake.plans.incremental import SalesDailyRefresh
+from orderlake.plans.layers import table_name, write_table
 from orderlake.session import job_folder
 from orderlake.sources.raw import read_source
+from orderlake.streaming.ingest import ANY_AGE
 
-LATE_ROWS = "31 days"
+#: How far rows may arrive behind the newest one; a watermark this wide drops none.
+LATE_ROWS = "45 days"
+#: Files per micro-batch, so a backlog is worked off in steps of a bounded size.
+FILES_PER_BATCH = 64
 
 
-def source_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def source_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A raw source as a file stream: the folder ``<root>/<name>.parquet`` or, when
     that is a single file, the files of ``root`` with that name."""
     path = f"{root.rstrip('/')}/{name}.parquet"
     batch = spark.read.parquet(path)
     files = batch.inputFiles()
-    reader = spark.readStream.schema(batch.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = (spark.readStream.schema(batch.schema).option("maxFileAge", ANY_AGE)
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    return job_folder(spark, "orderlake", "streams", f"{job}-{uuid.uuid4().hex}")
+def run_folder(spark: SparkSession, job: str, folder: str | None = None) -> str:
+    """Where a job keeps its progress and results: the caller's folder, from which a later
+    run goes on, or else a new one."""
+    return folder or job_folder(spark, "orderlake", "streams", f"{job}-{uuid.uuid4().hex}")
 
 
 def run_append(stream: DataFrame, folder: str) -> DataFrame:
@@ -86,22 +92,23 @@ def orders_dedup(stream: DataFrame) -> DataFrame:
             .dropDuplicatesWithinWatermark(["order_id"]))
 
 
-def stream_orders_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_orders_dedup(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Deduplicate the raw orders stream by order id."""
     return run_append(orders_dedup(source_stream(spark, source_dir, "shop_orders")),
-                      run_folder(spark, "orders-dedup"))
+                      run_folder(spark, "orders-dedup", folder))
 
 
 def hourly_order_counts(stream: DataFrame) -> DataFrame:
     return _flat_window(stream.withWatermark("order_purchase_timestamp", LATE_ROWS)
                         .groupBy(F.window("order_purchase_timestamp", "1 hour"))
-                        .agg(F.count(F.lit(1)).alias("order_rows")))
+                        .agg(F.count(F.lit(1)).alias("order_rows"),
+                             F.count_if(F.col("order_id").isNull()).alias("null_order_id_rows")))
 
 
-def stream_hourly_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_hourly_order_counts(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Raw order rows per one-hour purchase window, late rows included."""
     return run_upsert(hourly_order_counts(source_stream(spark, source_dir, "shop_orders")),
-                      run_folder(spark, "hourly-orders"), ["window_start", "window_end"])
+                      run_folder(spark, "hourly-orders", folder), ["window_start", "window_end"])
 
 
 def late_delivery_alerts(stream: DataFrame) -> DataFrame:
@@ -110,67 +117,63 @@ def late_delivery_alerts(stream: DataFrame) -> DataFrame:
     return (stream.where(F.col("order_id").isNotNull() & late)
             .withWatermark("order_purchase_timestamp", LATE_ROWS)
             .dropDuplicatesWithinWatermark(["order_id"])
-            .select("order_id", "customer_id", "order_purchase_timestamp", "order_estimated_delivery_date",
-                    "order_delivered_customer_date",
+            .select("order_id", utc_date("order_estimated_delivery_date").alias("estimated_date"),
+                    utc_date("order_delivered_customer_date").alias("delivered_date"),
                     F.datediff(utc_date("order_delivered_customer_date"),
                                utc_date("order_estimated_delivery_date")).alias("days_late")))
 
 
-def stream_late_delivery_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_late_delivery_alerts(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Alerts for orders whose delivery passed the estimated date, one per order."""
     return run_append(late_delivery_alerts(source_stream(spark, source_dir, "shop_orders")),
-                      run_folder(spark, "late-alerts"))
+                      run_folder(spark, "late-alerts", folder))
 
 
 def orders_quality_counts(stream: DataFrame) -> DataFrame:
-    status = F.col("order_status")
     std = lower_trim("order_status")
     return _flat_window(stream.withWatermark("order_purchase_timestamp", LATE_ROWS)
             .groupBy(F.window("order_purchase_timestamp", "1 day"))
             .agg(F.count(F.lit(1)).alias("order_rows"),
                  F.sum(F.col("order_id").isNull().cast("int")).alias("null_order_id"),
                  F.sum(F.col("customer_id").isNull().cast("int")).alias("null_customer_id"),
-                 F.sum((~F.coalesce(std.isin(KNOWN_STATUSES), F.lit(False))).cast("int")).alias("unknown_status"),
-                 F.sum(F.coalesce(status != std, F.lit(True)).cast("int")).alias("unstandard_status")))
+                 F.sum((~F.coalesce(std.isin(KNOWN_STATUSES), F.lit(False))).cast("int")).alias("unknown_status")))
 
 
-def stream_orders_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_orders_quality_counts(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Per UTC purchase date: raw order rows and their key and status defects."""
     counts = run_upsert(orders_quality_counts(source_stream(spark, source_dir, "shop_orders")),
-                        run_folder(spark, "orders-quality"), ["window_start", "window_end"])
+                        run_folder(spark, "orders-quality", folder), ["window_start", "window_end"])
     return counts.select(utc_date("window_start").alias("purchase_date"), "order_rows", "null_order_id",
-                         "null_customer_id", "unknown_status", "unstandard_status")
+                         "null_customer_id", "unknown_status")
 
 
 # ---------------------------------------------------------------- customers, sales, reviews
 
-def stream_customer_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_customer_upserts(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the change feed, read as a stream, into the current address per person.
 
-    The snapshot starts from the customer-record versions; every micro-batch is merged
-    by version order with tombstones kept, so late changes never win over later ones."""
-    raw_customers = read_source(spark, source_dir, "shop_customers")
-    raw_orders = read_source(spark, source_dir, "shop_orders")
-    folder = run_folder(spark, "customer-upserts")
+    Per person the last change in (changed_at, change_id) order decides.  Deletes are kept as
+    markers, so a late older change never revives a person, and merging a batch again after
+    a restart changes nothing."""
+    folder = run_folder(spark, "customer-upserts", folder)
     store = VersionedState(spark, f"{folder}/state")
-    store.write(cust.merge_change_batch(None, cust.record_versions(raw_customers, raw_orders)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.write(cust.merge_change_batch(store.read(), cust.feed_versions(batch)))
+        store.write(cust.merge_change_batch(store.read() if store.step >= 0 else None, cust.feed_versions(batch)))
 
     (source_stream(spark, source_dir, "customer_updates").writeStream.foreachBatch(merge)
      .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination())
     return current_rows(store.read(), cust.ADDRESS, cust.KEY)
 
 
-def stream_sales_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep the daily sales mart current from the order-lines stream joined to orders."""
+def stream_sales_daily_refresh(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep the gold table of daily sales current from the order-lines stream and the orders."""
     orders = read_source(spark, source_dir, "shop_orders")
-    folder = run_folder(spark, "sales-daily")
+    folder = run_folder(spark, "sales-daily", folder)
     refresh = SalesDailyRefresh(spark, f"{folder}/state", orders)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh.apply(batch)
+        write_table(refresh.apply(batch), table_name("gold", "sales_daily"))
 
     (source_stream(spark, source_dir, "order_items").writeStream.foreachBatch(apply)
      .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination())
@@ -186,7 +189,7 @@ def review_score_sliding(stream: DataFrame) -> DataFrame:
                         .agg(F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_score")))
 
 
-def stream_review_score_sliding(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_review_score_sliding(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Seven-day sliding review volume and mean score from the reviews stream."""
     return run_upsert(review_score_sliding(source_stream(spark, source_dir, "order_reviews")),
-                      run_folder(spark, "review-sliding"), ["window_start", "window_end"])
+                      run_folder(spark, "review-sliding", folder), ["window_start", "window_end"])

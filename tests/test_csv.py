@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.plans.bronze import load_orders_csv
 from orderlake.sources import csv as csvsrc
 from orderlake.sources.profile import profile_csv
 from orderlake.sources.schemas import ORDERS
@@ -108,3 +109,22 @@ def test_orders_round_trip_through_csv(spark, scratch_dir):
     csvsrc.write_csv(orders, os.path.join(scratch_dir, "export"))
     back = csvsrc.read_csv(spark, os.path.join(scratch_dir, "export"))
     assert back.exceptAll(orders).count() == 0 and orders.exceptAll(back).count() == 0
+
+
+def test_wide_headers_and_names_with_spaces(spark, scratch_dir):
+    names = [f"a_rather_long_column_name_{k}" for k in range(5000)]
+    write(scratch_dir, "a b.csv", ",".join(names) + "\n" + "," * 4999 + "\n")
+    (row,) = profile_csv(spark, scratch_dir).collect()
+    assert (row.row_count, row.columns) == (1, names)
+
+
+def test_an_empty_folder_leaves_the_bronze_table_alone(spark, scratch_dir):
+    header = ",".join(ORDERS.fieldNames())
+    path = write(os.path.join(scratch_dir, "full"), "orders.csv", f"{header}\no1,c1,created,2017-01-05,,,,2017-02-01\n")
+    assert load_orders_csv(spark, path, prefix="emptytest", single_file=True).count() == 1
+    os.makedirs(os.path.join(scratch_dir, "empty"))
+    with pytest.raises(FileNotFoundError):
+        load_orders_csv(spark, os.path.join(scratch_dir, "empty"), prefix="emptytest")
+    with pytest.raises(ValueError):
+        load_orders_csv(spark, os.path.join(scratch_dir, "full"), prefix="emptytest", single_file=True)
+    assert spark.table("emptytest_bronze.orders").count() == 1

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
-from orderlake.plans.customers import address_snapshot, all_versions
+import pytest
+from pyspark.sql import functions as F
+
 from orderlake.plans.gold import sales_daily
+from orderlake.plans.incremental import SalesDailyRefresh
 from orderlake.sources.raw import RawTables
 from orderlake.sources.schemas import ORDERS
 from orderlake.streaming import ingest, jobs
@@ -37,11 +40,88 @@ def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_stream_customer_upserts_equals_batch_snapshot(spark):
-    source = data_dir("sf0.01")
-    raw = RawTables(spark, source)
-    batch = address_snapshot(all_versions(raw.customers, raw.orders, raw.updates))
-    assert same(jobs.stream_customer_upserts(spark, source), batch)
+def test_old_files_are_ingested(spark, scratch_dir):
+    landing, target, progress = (os.path.join(scratch_dir, p) for p in ("landing", "bronze", "progress"))
+    land(landing, "new.csv", [1])
+    ingest.ingest_new_files(spark, landing, target, progress)
+    land(landing, "old.csv", [2])
+    os.utime(os.path.join(landing, "old.csv"), (0, 10**9))
+    ingest.ingest_new_files(spark, landing, target, progress)
+    assert {r.order_id for r in ingest.read_ingested(spark, target).collect()} == {"1", "2"}
+
+
+def deliver(table, folder, name, part, parts=6):
+    """Land one of ``parts`` consecutive shares of a table as a file of the stream's folder."""
+    rows = table.where(F.floor(F.col("_metadata.row_index") * parts / table.count()) == part)
+    rows.coalesce(1).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def run_in_steps(spark, scratch_dir, job, name, other=()):
+    """Six micro-batches over four runs, each of which resumes from the folder of the last."""
+    raw, source, state = RawTables(spark, data_dir("sf0.001")), os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
+    for table in other:
+        raw.table(table).write.parquet(os.path.join(source, f"{table}.parquet"))
+    result = None
+    for parts in ((0, 1), (2,), (3, 4), (5,)):
+        for part in parts:
+            deliver(raw.table(name), source, name, part)
+        result = job(spark, source, folder=state)
+    return raw.table(name), result
+
+
+def test_customer_upserts_resume_and_let_the_last_change_decide(spark, scratch_dir):
+    updates, result = run_in_steps(spark, scratch_dir, jobs.stream_customer_upserts, "customer_updates")
+    last = (updates.where("upper(trim(op)) IN ('U', 'D')").groupBy("customer_unique_id")
+            .agg(F.max_by(F.struct(F.upper(F.trim("op")).alias("op"), "customer_zip_code_prefix", "customer_city",
+                                   "customer_state", F.col("changed_at").alias("updated_at")),
+                          F.struct("changed_at", "change_id")).alias("change"))
+            .select("customer_unique_id", "change.*").where("op = 'U'").drop("op"))
+    assert result.columns == last.columns
+    assert same(result, last)
+
+
+def test_sales_daily_refresh_resumes_and_writes_the_gold_table(spark, scratch_dir):
+    items, result = run_in_steps(spark, scratch_dir, jobs.stream_sales_daily_refresh, "order_items", ["shop_orders"])
+    expected = sales_daily(RawTables(spark, data_dir("sf0.001")).orders, items)
+    assert same(result, expected)
+    assert same(spark.table("ecommerce_gold.sales_daily"), expected)
+
+
+def test_dedup_alerts_and_counts_resume(spark, scratch_dir):
+    orders, unique = run_in_steps(spark, os.path.join(scratch_dir, "a"), jobs.stream_orders_dedup, "shop_orders")
+    ids = orders.where("order_id IS NOT NULL").select("order_id").distinct()
+    assert unique.count() == ids.count() and same(unique.select("order_id"), ids)
+    assert unique.exceptAll(orders.distinct()).count() == 0
+
+    _, alerts = run_in_steps(spark, os.path.join(scratch_dir, "b"), jobs.stream_late_delivery_alerts, "shop_orders")
+    assert alerts.columns == ["order_id", "estimated_date", "delivered_date", "days_late"]
+    assert alerts.count() == alerts.select("order_id").distinct().count() > 0
+    assert alerts.where("days_late < 1").count() == 0
+
+    _, hourly = run_in_steps(spark, os.path.join(scratch_dir, "c"), jobs.stream_hourly_order_counts, "shop_orders")
+    assert same(hourly, orders.groupBy(F.window("order_purchase_timestamp", "1 hour").alias("w")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("order_id").isNull()).alias("m")).select("w.start", "w.end", "n", "m"))
+
+    _, daily = run_in_steps(spark, os.path.join(scratch_dir, "d"), jobs.stream_orders_quality_counts, "shop_orders")
+    assert daily.columns == ["purchase_date", "order_rows", "null_order_id", "null_customer_id", "unknown_status"]
+    assert daily.agg(F.sum("order_rows"), F.sum("null_order_id")).first() == orders.agg(
+        F.count("*"), F.count_if(F.col("order_id").isNull())).first()
+
+
+def test_a_stop_between_the_two_writes_of_the_mart_loses_nothing(spark, scratch_dir):
+    raw = RawTables(spark, data_dir("odd"))
+    half = F.pmod(F.xxhash64("order_id"), F.lit(2)) == 0
+    refresh = SalesDailyRefresh(spark, scratch_dir, raw.orders)
+    refresh.apply(raw.items.where(half))
+
+    def stop(rows):
+        raise InterruptedError
+
+    refresh.lines.write = stop
+    with pytest.raises(InterruptedError):
+        refresh.apply(raw.items.where(~half))
+    again = SalesDailyRefresh(spark, scratch_dir, raw.orders)
+    assert same(again.apply(raw.items.where(~half)), sales_daily(raw.orders, raw.items))
 
 
 def test_stream_sales_daily_refresh_equals_batch_mart(spark):
@@ -59,8 +139,6 @@ def test_stream_dedup_keeps_one_row_per_order(spark):
 
 
 def test_stream_alerts_and_counts_agree_with_the_table(spark):
-    from pyspark.sql import functions as F
-
     from orderlake.functions.calendar import utc_date
 
     source = data_dir("odd")
@@ -74,8 +152,6 @@ def test_stream_alerts_and_counts_agree_with_the_table(spark):
 
 
 def test_stream_sliding_reviews_match_a_batch_window(spark):
-    from pyspark.sql import functions as F
-
     source = data_dir("sf0.01")
     reviews = RawTables(spark, source).reviews.dropDuplicates(["review_id", "order_id"])
     batch = (reviews.groupBy(F.window("review_creation_date", "7 days", "1 day"))
