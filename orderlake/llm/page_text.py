@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -98,20 +98,39 @@ def parse(page: str) -> Node:
     return root
 
 
-def align(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most nodes that two trees share in the same order, as pairs."""
+def align(one: Node, other: Node) -> tuple[int, list]:
+    """Simple tree matching: the most nodes that two trees share in the same order, as nested pairs.
+
+    Waiting comparisons are kept in a list rather than on the call stack, so trees may be
+    nested to any depth.
+    """
+    waiting, result = [_aligned(one, other)], None
+    while waiting:
+        try:
+            below = waiting[-1].send(result)
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+        else:
+            waiting.append(_aligned(*below))
+            result = None
+    return result
+
+
+def _aligned(one: Node, other: Node) -> Generator[tuple[Node, Node], tuple[int, list], tuple[int, list]]:
+    """One comparison; yields the pairs of children whose result it needs."""
     if one.label != other.label:
         return 0, []
     left, right = one.children(), other.children()
-    best: list[list[tuple[int, list]]] = [[(0, [])] * (len(right) + 1)]
+    best: list[tuple[int, list]] = [(0, [])] * (len(right) + 1)
     for a in left:
         row = [(0, [])]
         for k, b in enumerate(right):
-            count, pairs = align(a, b)
-            through = (best[-1][k][0] + count, [best[-1][k][1], pairs]) if count else (0, [])
-            row.append(max(through, best[-1][k + 1], row[-1], key=lambda found: found[0]))
-        best.append(row)
-    count, pairs = best[-1][-1]
+            count, pairs = (yield a, b) if a.label == b.label else (0, [])
+            through = (best[k][0] + count, [best[k][1], pairs]) if count else (0, [])
+            row.append(max(through, best[k + 1], row[-1], key=lambda found: found[0]))
+        best = row
+    count, pairs = best[-1]
     return count + 1, [(one, other), pairs]
 
 
@@ -206,7 +225,10 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     named = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
     named = named.withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1)))
     unmarked = named.where("html IS NOT NULL AND NOT html RLIKE '(?i)<(article|main)[ >]'")
-    references = unmarked.groupBy("host").agg(F.min_by("html", F.struct(F.length("html"), F.xxhash64("html"))).alias("reference"))
+    references = (unmarked.groupBy("host")
+                  .agg(F.min_by("html", F.struct(F.length("html"), F.xxhash64("html"))).alias("reference"),
+                       F.count("*").alias("pages"))
+                  .where(F.col("pages") >= TEMPLATE_PAGES).drop("pages"))
     slots = unmarked.select("host", "html").join(references, "host").mapInPandas(
         _slots, "host STRING, slot INT, content BIGINT")
     contents = slots.groupBy("host", "slot", "content").agg(F.count("*").alias("pages"))

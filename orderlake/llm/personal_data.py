@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -85,17 +86,32 @@ def _nearby(text: str, start: int, end: int) -> list[re.Match]:
     return before[-CONTEXT_WORDS:] + after
 
 
+def _merged(found: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The stretches of text that identifiers cover, in order and apart."""
+    stretches: list[tuple[int, int]] = []
+    for start, end in sorted((start, end) for _, start, end in found):
+        if stretches and start < stretches[-1][1]:
+            start, last = stretches.pop()
+            end = max(end, last)
+        stretches.append((start, end))
+    return stretches
+
+
+def _touches(stretches: list[tuple[int, int]], match: re.Match) -> bool:
+    before = bisect_left(stretches, (match.end(),)) - 1
+    return before >= 0 and match.start() < stretches[before][1]
+
+
 def _find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         spans, contexts = [], []
         for text in frame["text"]:
             text = text or ""
             found = identifiers(text)
-            around = []
+            around, covered = [], _merged(found)
             for kind, start, end in found:
                 entity = f"{KINDS[kind]}:{text[start:end].lower()}"
-                words = [match for match in _nearby(text, start, end)
-                         if not any(match.start() < b and a < match.end() for _, a, b in found)]
+                words = [match for match in _nearby(text, start, end) if not _touches(covered, match)]
                 seen = xxhash.xxh64_intdigest(" ".join(match[0].lower() for match in words).encode()) >> 1
                 around += [{"entity": entity, "term": match[0].lower(), "start": match.start(), "end": match.end(),
                             "context": seen} for match in words if not match[0].isdigit()]

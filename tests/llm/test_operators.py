@@ -179,6 +179,22 @@ def test_page_text(spark):
     assert text[12] == ("Story 12 tells of 12\nEnd 12",)
 
 
+def test_deeply_nested_pages(spark):
+    deep = 2000
+    rows = [(k, f"http://deep.example/{k}", "<div>" * deep + f"<p>Same notice</p><p>Story {k}</p>" + "</div>" * deep)
+            for k in range(6)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING"))
+    assert by_id(found, "page_id", "text") == {k: (f"Story {k}",) for k in range(6)}
+
+
+def test_words_inside_identifiers_are_no_context():
+    stretches = personal_data._merged([(0, 5, 9), (3, 7, 12), (1, 20, 22)])
+    assert stretches == [(5, 12), (20, 22)]
+    text = "abcd efghijk lmnopqr st uv"
+    touching = {match[0] for match in personal_data.TERM.finditer(text) if personal_data._touches(stretches, match)}
+    assert touching == {"efghijk", "st"}
+
+
 def test_empty_tables(spark, docs, scratch_dir):
     none, path = docs.where("false"), os.path.join(scratch_dir, "none")
     token_files.write_token_files(none, path, tokenizer_file(), 2)
