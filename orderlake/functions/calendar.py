@@ -6,8 +6,9 @@ so a cluster in any zone buckets purchases into the same UTC dates and months.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
@@ -46,3 +47,11 @@ def days_between(later: Column | str, earlier: Column | str) -> Column:
 def hours_between(later: Column | str, earlier: Column | str) -> Column:
     """(later - earlier) in hours, as DOUBLE."""
     return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))) / F.lit(float(_MICROS_PER_HOUR))
+
+
+def instant(df: DataFrame, column: str) -> Column:
+    """``column`` of ``df`` as TIMESTAMP; wall-clock values without a zone are read as UTC."""
+    if df.schema[column].dataType != TimestampNTZType():
+        return F.col(column)
+    local = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(column))
+    return local.cast("timestamp").alias(column)

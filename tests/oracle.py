@@ -12,7 +12,8 @@ import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "orderlake" / "plans" / "sql"
 TABLES = ["shop_orders", "shop_customers", "order_items", "order_payments", "order_reviews",
-          "customer_updates", "products", "sellers", "geolocation", "category_translation"]
+          "customer_updates", "products", "sellers", "geolocation", "category_translation",
+          "events", "orders", "lineitem", "part"]
 
 
 def reference_sql(name: str) -> str:
