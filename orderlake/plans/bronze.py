@@ -8,13 +8,12 @@ doubles rows.
 from __future__ import annotations
 
 import datetime as dt
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans.layers import create_layers, table_name, write_table
-from orderlake.sources.csv import read_csv
+from orderlake.plans.layers import create_layers, stage_table, table_name, write_table
+from orderlake.sources.csv import decoded, judged_records, read_csv
 from orderlake.sources.raw import read_source
 from orderlake.sources.schemas import ORDERS, SOURCES
 
@@ -37,12 +36,15 @@ def load_orders_csv(spark: SparkSession, path: str, prefix: str = "ecommerce",
     A path that matches nothing raises ``FileNotFoundError`` and writes nothing.  With
     ``single_file`` the path must name one file, else ``ValueError`` is raised.
     """
-    orders = read_csv(spark, path, ORDERS)
-    if single_file:
-        files = orders.inputFiles()
-        if len(files) != 1 or unquote(files[0]).rsplit("/", 1)[-1] != path.rsplit("/", 1)[-1]:
-            raise ValueError(f"{path} is not a file")
-    return write_table(orders, table_name("bronze", "orders", prefix))
+    return write_table(read_csv(spark, path, ORDERS, single_file), table_name("bronze", "orders", prefix))
+
+
+def load_decodable_orders(spark: SparkSession, path: str, prefix: str = "ecommerce") -> DataFrame:
+    """Load the well-formed records of orders CSV files as the bronze table ``orders_decoded``
+    and return the malformed ones, which are kept with their reason in its quarantine."""
+    records = stage_table(judged_records(spark, path), "order-records")
+    write_table(decoded(records), table_name("bronze", "orders_decoded", prefix))
+    return write_table(records.where(F.col("reason").isNotNull()), table_name("bronze", "orders_decoded_quarantine", prefix))
 
 
 def load_sources(spark: SparkSession, sources: dict[str, DataFrame], batch_id: str = DEFAULT_BATCH,

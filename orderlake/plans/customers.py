@@ -75,6 +75,30 @@ def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(history, table_name("silver", "customer_address_history"))
 
 
+#: Names of the address columns in a full export.
+EXPORTED = ["zip", "city", "state"]
+
+
+def export_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """How one full address export differs from an earlier one: a row per person who was
+    added, removed or changed, with the old and new address.  NULL equals NULL."""
+    def named(export: DataFrame, prefix: str) -> DataFrame:
+        return export.select(KEY, F.lit(True).alias(f"in_{prefix}"),
+                             *[F.col(name).alias(f"{prefix}_{name}") for name in EXPORTED])
+
+    both = named(earlier, "old").join(named(later, "new"), KEY, "full")
+    change = (F.when(F.col("in_old").isNull(), "insert").when(F.col("in_new").isNull(), "delete")
+              .when(~F.struct(*[f"old_{name}" for name in EXPORTED]).eqNullSafe(
+                  F.struct(*[F.col(f"new_{name}").alias(f"old_{name}") for name in EXPORTED])), "update"))
+    return both.select(KEY, change.alias("change"), *[f"{side}_{name}" for side in ("old", "new") for name in EXPORTED]).where(
+        F.col("change").isNotNull())
+
+
+def write_export_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Write the changes between two exports as the silver table ``customer_export_changes``."""
+    return write_table(export_changes(earlier, later), table_name("silver", "customer_export_changes"))
+
+
 def order_addresses(orders: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:
     """Each order with the buyer's address valid at purchase time (NULLs when none)."""
     events = person_orders(orders, customers).select("order_id", KEY, "purchase")

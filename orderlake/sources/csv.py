@@ -9,10 +9,12 @@ a later step selects (Spark's CSV parser only decodes the columns a query needs)
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from orderlake.sources.schemas import ORDERS
 
@@ -29,15 +31,19 @@ def _not_found(path: str, error: Exception) -> FileNotFoundError:
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType = ORDERS,
-             **options: str) -> DataFrame:
+             single_file: bool = False, **options: str) -> DataFrame:
     """Read CSV files (a file, folder or glob) against a declared schema.
 
-    Raises ``FileNotFoundError`` when nothing matches, before any data is read.
+    Raises ``FileNotFoundError`` when nothing matches, before any data is read.  With
+    ``single_file`` the path must name one file, else ``ValueError`` is raised.
     """
     opts = {"header": "true", "mode": "PERMISSIVE", "timeZone": "UTC", **options}
     try:
         found = spark.read.options(**opts).schema(schema).csv(path)
-        if not found.inputFiles():
+        files = found.inputFiles()
+        if single_file and [unquote(file).rsplit("/", 1)[-1] for file in files] != [str(path).rsplit("/", 1)[-1]]:
+            raise ValueError(f"{path} is not a file")
+        if not files:
             raise FileNotFoundError(f"no input matches {path}: there are no files")
         return found
     except AnalysisException as error:
@@ -127,30 +133,39 @@ def load_checked(spark: SparkSession, folder: str, expected: list[str] | None =
     return with_source_file(read_csv(spark, paths, schema)), report
 
 
-def decode_errors(spark: SparkSession, path: str, schema: StructType = ORDERS) -> DataFrame:
-    """Records that do not decode under the declared schema, with the reason.
+def judged_records(spark: SparkSession, path: str, schema: StructType = ORDERS) -> DataFrame:
+    """Every record behind the files' headers: file_name, record and why it is malformed.
 
-    'field_count' when a record has another number of fields than declared, else
+    ``reason`` is 'field_count' when a record has another number of fields than declared, else
     'bad_timestamp' when a non-empty timestamp field is neither 'yyyy-MM-dd' nor
-    'yyyy-MM-dd HH:mm:ss' text naming a real instant.  Header lines are skipped.
+    'yyyy-MM-dd HH:mm:ss' text naming a real instant, else NULL.  Only the first line of a
+    file is its header; the same text further down is a malformed record.
     """
-    header_text = ",".join(schema.fieldNames())
-    recs = _records(spark, path).select(
-        "file_name", F.regexp_replace(F.col("record"), r"\r$", "").alias("record"))
-    recs = recs.where((F.regexp_replace("record", f"^{_BOM}", "") != F.lit(header_text))
-                      & (F.col("record") != F.lit("")))
+    # With a separator that no text holds and no quotes, a record is one whole field.
+    whole = read_csv(spark, path, StructType([StructField("record", StringType())]), sep="\x01\x02\x03", quote="")
+    recs = whole.select(F.col("_metadata.file_name").alias("file_name"), "record").where("record IS NOT NULL")
     fields = split_fields(F.col("record"))
-    n = len(schema.fields)
-    ts_positions = [i for i, f in enumerate(schema.fields) if isinstance(f.dataType, TimestampType)]
     bad = F.lit(False)
-    for i in ts_positions:
-        v = fields[i]
-        parsed = F.when(v.rlike(_DATE_TIME), F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss"))) \
-            .when(v.rlike(_DATE), F.try_to_timestamp(v, F.lit("yyyy-MM-dd")))
-        bad = bad | ((v != F.lit("")) & parsed.isNull())
-    reason = F.when(F.size(fields) != F.lit(n), F.lit("field_count")) \
-        .when(bad, F.lit("bad_timestamp"))
-    return recs.select("file_name", "record", reason.alias("reason")).where(F.col("reason").isNotNull())
+    for i, field in enumerate(schema):
+        if isinstance(field.dataType, TimestampType):
+            v = F.get(fields, i)
+            parsed = F.when(v.rlike(_DATE_TIME), F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss"))) \
+                .when(v.rlike(_DATE), F.try_to_timestamp(v, F.lit("yyyy-MM-dd")))
+            bad = bad | ((v != F.lit("")) & parsed.isNull())
+    reason = F.when(F.size(fields) != F.lit(len(schema)), F.lit("field_count")).when(bad, F.lit("bad_timestamp"))
+    return recs.withColumn("reason", reason)
+
+
+def decode_errors(spark: SparkSession, path: str, schema: StructType = ORDERS) -> DataFrame:
+    """The malformed records of :func:`judged_records`."""
+    return judged_records(spark, path, schema).where(F.col("reason").isNotNull())
+
+
+def decoded(records: DataFrame, schema: StructType = ORDERS) -> DataFrame:
+    """The typed rows of well-formed records."""
+    good = records.where(F.col("reason").isNull())
+    ddl = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    return good.select(F.from_csv("record", F.lit(ddl), {"timeZone": "UTC"}).alias("row")).select("row.*")
 
 
 def write_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
@@ -161,3 +176,24 @@ def write_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", '""').csv(folder))
+
+
+def cast_fields(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Text columns trimmed and cast to the types of ``schema``, every row kept.
+
+    Text columns that the schema also declares as text stay as written.  Elsewhere empty text
+    is NULL, and so is text that is no value of the column's type; ``failed_casts`` names
+    those columns in their order.  Timestamps are read as UTC.
+    """
+    def value(field: StructField) -> Column:
+        text = F.trim(field.name)
+        if isinstance(field.dataType, TimestampType):
+            # a date alone is its midnight
+            return F.coalesce(*[F.concat(text, F.lit(zone)).try_cast(field.dataType) for zone in (" UTC", " 00:00:00 UTC")])
+        return text.try_cast(field.dataType)
+
+    typed = [field for field in schema if not isinstance(field.dataType, StringType)]
+    failed = F.array_compact(F.array(*[
+        F.when((F.trim(field.name) != "") & value(field).isNull(), F.lit(field.name)) for field in typed]))
+    return rows.select(*[value(field).alias(field.name) if field in typed else F.col(field.name) for field in schema],
+                       failed.alias("failed_casts"))

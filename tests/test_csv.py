@@ -7,8 +7,9 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
-from orderlake.plans.bronze import load_orders_csv
+from orderlake.plans.bronze import load_decodable_orders, load_orders_csv
 from orderlake.sources import csv as csvsrc
 from orderlake.sources.profile import profile_csv
 from orderlake.sources.schemas import ORDERS
@@ -128,3 +129,25 @@ def test_an_empty_folder_leaves_the_bronze_table_alone(spark, scratch_dir):
     with pytest.raises(ValueError):
         load_orders_csv(spark, os.path.join(scratch_dir, "full"), prefix="emptytest", single_file=True)
     assert spark.table("emptytest_bronze.orders").count() == 1
+
+
+def test_only_the_first_line_is_a_header_and_good_records_load(spark, scratch_dir):
+    header = ",".join(csvsrc.ORDERS.fieldNames())
+    good = 'o1,"c,1",delivered,2017-01-05 10:00:00,,,,2017-02-01'
+    with open(os.path.join(scratch_dir, "orders.csv"), "w") as file:
+        file.write("\n".join([header, good, header, "o2,c2,shipped,2017-02-31,,,,", "o3,c3", ""]))
+    quarantine = load_decodable_orders(spark, scratch_dir, prefix="decodetest")
+    assert sorted((row.record, row.reason) for row in quarantine.collect()) == [
+        ("o2,c2,shipped,2017-02-31,,,,", "bad_timestamp"), ("o3,c3", "field_count"), (header, "bad_timestamp")]
+    (row,) = spark.table("decodetest_bronze.orders_decoded").collect()
+    assert (row.order_id, row.customer_id, row.order_approved_at, str(row.order_purchase_timestamp)) == (
+        "o1", "c,1", None, "2017-01-05 10:00:00")
+
+
+def test_failed_casts_are_null_and_named(spark):
+    schema = StructType([StructField("id", StringType()), StructField("n", IntegerType()), StructField("at", TimestampType())])
+    rows = [(" a ", " 7 ", " 2017-01-05 10:00:00 "), ("b", "n/a", "2017-02-31 00:00:00"), (None, " ", None), ("c", "1", "2017-01-05")]
+    found = csvsrc.cast_fields(spark.createDataFrame(rows, "id STRING, n STRING, at STRING"), schema)
+    assert [(row.id, row.n, row["at"] and str(row["at"]), row.failed_casts) for row in found.collect()] == [
+        (" a ", 7, "2017-01-05 10:00:00", []), ("b", None, None, ["n", "at"]), (None, None, None, []),
+        ("c", 1, "2017-01-05 00:00:00", [])]

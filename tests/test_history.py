@@ -94,3 +94,13 @@ def test_as_of_picks_the_version_valid_at_the_event(spark):
                                    "order_id string, customer_unique_id string, purchase timestamp")
     got = {r.order_id: r.customer_city for r in as_of(events, hist, "customer_unique_id", "purchase", ADDRESS).collect()}
     assert got == {"o0": "a", "o1": "a", "o2": "b", "o3": None, "o4": "c", "o5": None}
+
+
+def test_changes_between_exports(spark):
+    columns = "customer_unique_id STRING, zip INT, city STRING, state STRING"
+    earlier = spark.createDataFrame([("a", 1, None, "SP"), ("b", 2, "x", "SP"), ("c", 3, "y", "RJ")], columns)
+    later = spark.createDataFrame([("a", 1, None, "SP"), ("b", 2, None, "SP"), ("d", None, None, None)], columns)
+    assert sorted(map(tuple, cust.export_changes(earlier, later).collect())) == [
+        ("b", "update", 2, "x", "SP", 2, None, "SP"), ("c", "delete", 3, "y", "RJ", None, None, None),
+        ("d", "insert", None, None, None, None, None, None)]
+    assert cust.export_changes(later, later).count() == 0
