@@ -67,8 +67,10 @@ def find_licenses(docs: DataFrame, templates: DataFrame, min_containment: float
     known = sorted({one for row in rows for one in row["own"]})
     lengths = sorted({row["length"] for row in rows})
     wanted = F.array(*[F.lit(one) for one in known]).cast("array<bigint>")
-    signed = (spark.createDataFrame([tuple(row) for row in rows], "license STRING, own ARRAY<BIGINT>, length INT")
-              .withColumn("bands", _bands(F.col("own"))))
+    signed = spark.createDataFrame([(number, *row) for number, row in enumerate(rows)],
+                                   "template INT, license STRING, own ARRAY<BIGINT>, length INT")
+    # at most MOST_TEMPLATES times BANDS short rows, so windows meet them without a shuffle
+    known_bands = F.broadcast(signed.select("template", "length", F.explode(_bands(F.col("own"))).alias("band")))
 
     text = F.col(text_column)
     holding = stage_table(
@@ -88,9 +90,9 @@ def find_licenses(docs: DataFrame, templates: DataFrame, min_containment: float
         return holding.select(F.col("id").alias(id_column), "text_hash", F.lit("").alias("license"),
                               F.lit(0).alias("word"), F.lit(0.0).alias("containment")).where("false")
     banded = cut.select("id", "text_hash", "window.*", F.explode(_bands(F.col("window.inside"))).alias("band"))
-    retrieved = (banded.join(signed.select("license", "own", "length", F.explode("bands").alias("band")),
-                             ["length", "band"])
-                 .select("id", "text_hash", "license", "word", "inside", "own").distinct())
+    retrieved = (banded.join(known_bands, ["length", "band"])
+                 .select("id", "text_hash", "template", "word", "inside").distinct()
+                 .join(signed.select("template", "license", "own"), "template"))
     share = let(F.array_distinct("own"), lambda own: F.size(F.array_intersect(own, F.col("inside"))) / F.size(own))
     return (retrieved.withColumn("containment", share).where(F.col("containment") >= min_containment)
             .groupBy(F.col("id").alias(id_column), "text_hash", "license")
