@@ -29,6 +29,11 @@ def utc_month(ts: Column | str) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
+def month_number(date: Column | str) -> Column:
+    """Months of a date since year 0, and -1 for NULL."""
+    return F.coalesce(F.year(_c(date)) * 12 + F.month(_c(date)) - 1, F.lit(-1))
+
+
 def utc_hour(ts: Column | str) -> Column:
     """Hour of the UTC day, 0 to 23."""
     return F.floor(F.pmod(F.unix_micros(_c(ts)), F.lit(_MICROS_PER_DAY)) / F.lit(_MICROS_PER_HOUR)).cast("int")

@@ -1,52 +1,90 @@
-"""Intermediates and numbered snapshots kept in the shared checkpoint folder."""
+"""Intermediates and stored tables kept in the shared checkpoint folder."""
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.session import job_folder
 
 
-class VersionedState:
-    """A table kept as numbered snapshots under a shared folder.
+#: A line of the log: in ``step``, ``run`` wrote rows of ``part``, besides or instead of those there.
+LOG = "step INT, name STRING, run STRING, part INT, replaces BOOLEAN, columns STRING"
 
-    Each step writes a new snapshot folder and never overwrites the one it reads, so a
-    failed or repeated step leaves every earlier snapshot intact.  A step is complete once
-    its number is in the ``steps`` table, and the highest complete step is the current
-    state, also for a new session that opens the same folder.
+
+@dataclass(frozen=True)
+class Change:
+    """Rows for some parts of a stored table, added to what is there or replacing it."""
+
+    rows: DataFrame
+    parts: Collection[int]
+    replaces: bool = False
+
+
+class StoredTables:
+    """Tables that a job keeps in a shared folder and changes together, step by step.
+
+    The rows of a table are kept in parts, numbered by their column ``part``: a day, a month
+    or a bucket of keys.  A step only writes the parts it changes, in a new folder for each
+    run, and reads none but those it asks for.  It takes effect for all tables at once, when
+    its lines are added to the log.  A run that stops before leaves files that nothing reads,
+    so it can be repeated, also by a new session that opens the same folder.
+
+    The log has one line per step and part; it is all that the driver holds.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.step = self._last_complete()
-
-    def _last_complete(self) -> int:
         try:
-            steps = self.spark.read.schema("step INT").parquet(f"{self.folder}/steps")
+            self.log = spark.read.schema(LOG).parquet(f"{self.folder}/log").collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return -1
-        last = steps.agg(F.max("step")).first()[0]
-        return -1 if last is None else last
-
-    def path(self, step: int) -> str:
-        return f"{self.folder}/step={step:05d}"
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path(self.step))
-
-    def write(self, df: DataFrame) -> DataFrame:
-        self.step += 1
-        df.write.mode("overwrite").parquet(self.path(self.step))
-        (self.spark.range(1).select(F.lit(self.step).alias("step"))
-         .write.mode("append").parquet(f"{self.folder}/steps"))
-        return self.read()
+            self.log = []
+
+    def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame | None:
+        """The current rows of a table or of some of its parts; None before its first step."""
+        lines = [line for line in self.log if line.name == name]
+        if not lines:
+            return None
+        since = {line.part: line.step for line in sorted(lines, key=lambda line: line.step) if line.replaces}
+        live = [f"{line.run}/{line.part}" for line in lines
+                if line.step >= since.get(line.part, 0) and (parts is None or line.part in parts)]
+        columns = StructType.fromJson(json.loads(lines[0].columns)).add("run", "string").add("part", "integer")
+        # both are folder names, so Spark only lists and reads the folders that pass
+        return (self.spark.read.schema(columns).parquet(f"{self.folder}/{name}")
+                .where(F.concat_ws("/", "run", "part").isin(live)).drop("run"))
+
+    def commit(self, **changes: Change) -> None:
+        """Write the changes, by table name, as one step."""
+        step, run, lines = max((line.step for line in self.log), default=0) + 1, f"run-{uuid.uuid4().hex}", []
+        for name, change in changes.items():
+            (change.rows.hint("rebalance", F.col("part")).write.partitionBy("part")
+             .parquet(f"{self.folder}/{name}/run={run}"))
+            columns = change.rows.drop("part").schema.json()
+            lines += [(step, name, run, part, change.replaces, columns) for part in sorted(change.parts)]
+        if lines:
+            added = self.spark.createDataFrame(lines, LOG).coalesce(1)
+            added.write.mode("append").parquet(f"{self.folder}/log")
+            self.log += added.collect()
+
+
+def parts_of(rows: DataFrame) -> set[int]:
+    """The parts that ``rows`` belong to."""
+    return {row[0] for row in rows.select("part").distinct().collect()}
+
+
+def key_bucket(key: str, buckets: int) -> Column:
+    """A part for tables that are changed key by key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("part")
 
 
 def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:

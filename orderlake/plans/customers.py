@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.history import as_of, current_rows, latest_versions, scd2_intervals
 from orderlake.operators.sequence import largest_group
-from orderlake.operators.snapshots import VersionedState
+from orderlake.operators.snapshots import Change, StoredTables, key_bucket, parts_of, stage_table
 from orderlake.plans.analytics import person_orders
 from orderlake.plans.layers import table_name, write_table
 from orderlake.sources.raw import RawTables
 
 KEY = "customer_unique_id"
 ADDRESS = ["customer_zip_code_prefix", "customer_city", "customer_state"]
+#: Parts of the stored snapshot and history.
+BUCKETS = 32
 VERSION_COLUMNS = [KEY, "version_time", "kind", "sequence", "op", *ADDRESS]
 
 
@@ -129,41 +131,63 @@ def merge_change_batch(state: DataFrame | None, batch_versions: DataFrame) -> Da
     return latest_versions(merged.select(*VERSION_COLUMNS), KEY, ADDRESS)
 
 
+class AddressSnapshot:
+    """The latest version of every person's address, stored in buckets of persons.
+
+    Deletes stay as markers.  Merging a batch writes only the buckets of its persons.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self.stored = StoredTables(spark, folder)
+        self.bucket = key_bucket(KEY, buckets)
+
+    def merge(self, batch: DataFrame) -> None:
+        batch = stage_table(batch.select(*VERSION_COLUMNS, self.bucket), "address-changes")
+        buckets = parts_of(batch)
+        latest = merge_change_batch(self.stored.read("latest", buckets), batch)
+        self.stored.commit(latest=Change(latest.select("*", self.bucket), buckets, replaces=True))
+
+    def current(self) -> DataFrame:
+        return current_rows(self.stored.read("latest"), ADDRESS, KEY)
+
+
 def apply_change_batches(spark: SparkSession, folder: str, batches: list[DataFrame]) -> DataFrame:
-    """Apply version batches one after another, persisting the state after each; returns
+    """Apply version batches one after another, persisting the snapshot after each; returns
     the final live snapshot."""
-    store = VersionedState(spark, folder)
-    state = None
+    snapshot = AddressSnapshot(spark, folder)
     for batch in batches:
-        state = store.write(merge_change_batch(state, batch))
-    return current_rows(state, ADDRESS, KEY)
+        snapshot.merge(batch)
+    return snapshot.current()
 
 
-def update_history(spark: SparkSession, versions_store: VersionedState, history_store: VersionedState,
-                   batch_versions: DataFrame) -> DataFrame:
-    """Fold one batch of versions into a stored type 2 history.
+class StoredHistory:
+    """The type 2 address history and the versions it comes from, stored in buckets of persons.
 
-    Only persons touched by the batch are rebuilt, from all of their stored versions, so
-    a late change is placed by its time (intervals split or closed) and the history of
-    the others is carried over unchanged.
+    Only persons touched by a batch are rebuilt, from all of their versions, so a late change
+    is placed by its time (intervals split or closed).  The others' history is carried over.
     """
-    batch = batch_versions.select(*VERSION_COLUMNS)
-    if versions_store.step < 0:
-        versions = versions_store.write(batch.distinct())
-        return history_store.write(address_history(versions))
-    versions = versions_store.write(versions_store.read().unionByName(batch).distinct())
-    touched = batch.select(KEY).distinct()
-    rebuilt = address_history(versions.join(touched, KEY, "left_semi"))
-    kept = history_store.read().join(touched, KEY, "left_anti")
-    return history_store.write(kept.unionByName(rebuilt))
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self.stored = StoredTables(spark, folder)
+        self.bucket = key_bucket(KEY, buckets)
+
+    def update(self, batch: DataFrame) -> None:
+        batch = stage_table(batch.select(*VERSION_COLUMNS, self.bucket).distinct(), "address-versions")
+        buckets, persons = parts_of(batch), batch.select(KEY).distinct()
+        seen = self.stored.read("versions", buckets)
+        versions = batch if seen is None else seen.join(persons, KEY, "left_semi").unionByName(batch)
+        history = address_history(versions).select("*", self.bucket)
+        if seen is not None:
+            history = self.stored.read("history", buckets).join(persons, KEY, "left_anti").unionByName(history)
+        self.stored.commit(versions=Change(batch, buckets), history=Change(history, buckets, replaces=True))
+
+    def read(self) -> DataFrame:
+        return self.stored.read("history").drop("part")
 
 
 def maintain_history(spark: SparkSession, folder: str, batches: list[DataFrame]) -> DataFrame:
-    """Apply version batches in order to a persisted history; returns the final history."""
-    versions_store = VersionedState(spark, f"{folder}/versions")
-    history_store = VersionedState(spark, f"{folder}/history")
-    history = None
+    """Apply version batches in order to a stored history; returns the final history."""
+    history = StoredHistory(spark, folder)
     for batch in batches:
-        history = update_history(spark, versions_store, history_store, batch)
-    return history
-
+        history.update(batch)
+    return history.read()

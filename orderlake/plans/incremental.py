@@ -1,7 +1,7 @@
 """Incremental maintenance of the daily sales mart and of silver orders.
 
-Both keep their inputs-so-far and outputs as numbered snapshots (see
-:class:`~orderlake.operators.snapshots.VersionedState`) in a shared folder and recompute only
+Both keep their inputs so far and their outputs in a shared folder (see
+:class:`~orderlake.operators.snapshots.StoredTables`) and recompute only
 what a delivery touches: the purchase dates of new order lines, or the order ids of new
 order rows.  Untouched dates and orders keep their rows, a repeated delivery changes
 nothing, and after the last delivery the outputs equal a full rebuild.
@@ -11,14 +11,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.calendar import utc_date
-from orderlake.operators.snapshots import VersionedState, stage_table
+from orderlake.functions.calendar import month_number, utc_date
+from orderlake.operators.snapshots import Change, StoredTables, parts_of, stage_table
 from orderlake.plans.facts import order_facts
 from orderlake.plans.gold import sales_daily
-from orderlake.plans.silver import collapse_orders, validate_orders
+from orderlake.plans.layers import table_name, write_table
+from orderlake.plans.silver import ORDER_COLUMNS, collapse_orders, materialized, validate_orders
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, columns: list[str]):
@@ -34,33 +35,38 @@ def new_rows(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
 
 
 class SalesDailyRefresh:
-    """The daily sales mart kept current as order lines are delivered.
+    """The gold table of daily sales kept current as order lines are delivered.
 
-    ``orders`` is the (static) orders source; lines are deduplicated across deliveries.
-    The lines are committed last, so a run that stops between the two writes finds the same
-    lines new again and rewrites the mart.
+    ``orders`` is the (static) orders source.  Lines are stored by the month of their order, so
+    a delivery reads and adds to its own months only, and computes only its own days anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
         self.orders = orders
-        self.lines = VersionedState(spark, f"{folder}/lines")
-        self.mart = VersionedState(spark, f"{folder}/mart")
-        self.dates = order_facts(orders).select("order_id", utc_date("purchase").alias("sales_date"))
+        self.stored = StoredTables(spark, folder)
+        date = utc_date("purchase")
+        self.days = order_facts(orders).select("order_id", _day(date).alias("day"), month_number(date).alias("part"))
 
     def apply(self, delivery: DataFrame) -> DataFrame:
-        seen = self.lines.read() if self.lines.step >= 0 else None
-        fresh = new_rows(delivery, seen)
-        fresh = stage_table(fresh, "new-lines")
-        lines = fresh if seen is None else seen.unionByName(fresh)
-        self.mart.step = self.lines.step
-        touched = fresh.join(self.dates, "order_id", "inner").select("sales_date").distinct()
-        affected_orders = self.dates.join(touched, "sales_date", "left_semi").select("order_id")
-        recomputed = sales_daily(self.orders, lines.join(affected_orders, "order_id", "left_semi"))
-        if self.mart.step >= 0:
-            recomputed = self.mart.read().join(touched, "sales_date", "left_anti").unionByName(recomputed)
-        mart = self.mart.write(recomputed)
-        self.lines.write(lines)
-        return mart
+        """Add a delivery of lines and return the gold table."""
+        lines = stage_table(delivery.join(self.days, "order_id").select(*delivery.columns, "day", "part"),
+                            "delivered-lines")
+        fresh = stage_table(new_rows(lines, self.stored.read("lines", parts_of(lines))), "new-lines")
+        days = [row.day for row in fresh.select("day").distinct().collect()]
+        mart = self.stored.read("mart")
+        if days or mart is None:
+            months = parts_of(fresh)
+            before = self.stored.read("lines", months)
+            affected = fresh if before is None else before.where(F.col("day").isin(days)).unionByName(fresh)
+            rows = sales_daily(self.orders, affected).withColumn("part", F.lit(0))  # one row a day
+            if mart is not None:
+                rows = mart.where(~_day("sales_date").isin(days)).unionByName(rows)
+            self.stored.commit(lines=Change(fresh, months), mart=Change(rows, [0], replaces=True))
+        return write_table(self.stored.read("mart").drop("part"), table_name("gold", "sales_daily"))
+
+
+def _day(date: Column | str) -> Column:
+    return F.coalesce(F.unix_date(date), F.lit(-1))
 
 
 class SilverOrdersUpsert:
@@ -69,38 +75,34 @@ class SilverOrdersUpsert:
     For every non-NULL order id in a delivery the survivor is chosen again among all
     rows ever seen for it, so a new row can replace a survivor or move an order between
     silver and quarantine; rows with a NULL order id are quarantined as they arrive.
-    The rows are committed last: a run that stops before leaves the state of the delivery
-    before, and the repeated delivery writes the other two tables again.
+    Both tables are stored by month of purchase, and only the months in which these orders
+    have rows are written again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         self.customers = customers
-        self.rows = VersionedState(spark, f"{folder}/rows")
-        self.silver = VersionedState(spark, f"{folder}/silver")
-        self.quarantine = VersionedState(spark, f"{folder}/quarantine")
+        self.stored = StoredTables(spark, folder)
 
     def apply(self, delivery: DataFrame) -> DataFrame:
-        delivery = delivery.select(*[c for c in delivery.columns if not c.startswith("_")])
-        first = self.rows.step < 0
-        rows = delivery if first else self.rows.read().unionByName(delivery)
-        self.silver.step = self.quarantine.step = self.rows.step
-        ids = delivery.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-        affected = rows.join(ids, "order_id", "left_semi").unionByName(
-            delivery.where(F.col("order_id").isNull()))
-        build = validate_orders(collapse_orders(affected), self.customers)
-        if first:
-            self.quarantine.write(build.quarantined)
-            silver = self.silver.write(build.kept)
-            self.rows.write(rows)
-            return silver
-        old_q = self.quarantine.read()
-        kept_q = old_q.where(F.col("order_id").isNull()).unionByName(
-            old_q.where(F.col("order_id").isNotNull()).join(ids, "order_id", "left_anti"))
-        self.quarantine.write(kept_q.unionByName(build.quarantined))
-        kept = self.silver.read().join(ids, "order_id", "left_anti")
-        silver = self.silver.write(kept.unionByName(build.kept))
-        self.rows.write(rows)
-        return silver
+        """Add a delivery of raw orders and return the silver orders."""
+        month = month_number(utc_date("order_purchase_timestamp")).alias("part")
+        new = stage_table(delivery.select(*ORDER_COLUMNS, month), "delivered-orders")
+        ids = new.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+        seen = self.stored.read("rows")
+        affected = stage_table(new if seen is None else seen.join(ids, "order_id", "left_semi").unionByName(new),
+                               "affected-orders")
+        months = parts_of(affected)
+        build = validate_orders(collapse_orders(affected), self.customers, materialized)
+
+        def updated(name: str, rows: DataFrame) -> Change:
+            rows, old = rows.select("*", month), self.stored.read(name, months)
+            if old is not None:
+                rows = old.join(ids, "order_id", "left_anti").unionByName(rows)
+            return Change(rows, months, replaces=True)
+
+        self.stored.commit(rows=Change(new, parts_of(new)), silver=updated("silver", build.kept),
+                           quarantine=updated("quarantine", build.quarantined))
+        return self.stored.read("silver").drop("part")
 
     def quarantined(self) -> DataFrame:
-        return self.quarantine.read()
+        return self.stored.read("quarantine").drop("part")

@@ -6,7 +6,7 @@ its checkpoint in the shared checkpoint folder, so a restarted run resumes where
 last committed micro-batch ended.  Event-time operators use watermarks wide enough for
 the sources' late rows, which bounds their state.  Results that change
 as data arrives (window counts, current addresses, the daily mart) are upserted into a
-snapshot from ``foreachBatch``; replaying a batch gives the same snapshot.
+stored table from ``foreachBatch``; replaying a batch gives the same table.
 """
 
 from __future__ import annotations
@@ -16,14 +16,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.calendar import utc_date
+from orderlake.functions.calendar import month_number, utc_date
 from orderlake.functions.text import lower_trim
-from orderlake.operators.history import current_rows
-from orderlake.operators.snapshots import VersionedState
+from orderlake.operators.snapshots import Change, StoredTables, parts_of, stage_table
 from orderlake.plans import customers as cust
 from orderlake.plans.facts import KNOWN_STATUSES
 from orderlake.plans.incremental import SalesDailyRefresh
-from orderlake.plans.layers import table_name, write_table
+from orderlake.plans.layers import table_name
 from orderlake.session import job_folder
 from orderlake.sources.raw import read_source
 from orderlake.streaming.ingest import ANY_AGE
@@ -61,21 +60,23 @@ def run_append(stream: DataFrame, folder: str) -> DataFrame:
     return stream.sparkSession.read.parquet(f"{folder}/out")
 
 
-def run_upsert(stream: DataFrame, folder: str, keys: list[str]) -> DataFrame:
-    """Run an update-mode stream, replacing each batch's keys in a stored snapshot."""
-    spark = stream.sparkSession
-    store = VersionedState(spark, f"{folder}/snapshot")
+def run_upsert(windows: DataFrame, folder: str) -> DataFrame:
+    """Run an update-mode stream of windows, replacing each batch's windows in a stored table.
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if store.step < 0:
-            store.write(batch)
-        else:
-            kept = store.read().join(batch.select(*keys), keys, "left_anti")
-            store.write(kept.unionByName(batch))
+    The table is stored by month, so a batch writes the months that it still changes."""
+    stored, keys = StoredTables(windows.sparkSession, f"{folder}/windows"), ["window_start", "window_end"]
 
-    (stream.writeStream.outputMode("update").foreachBatch(upsert)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = stage_table(batch.withColumn("part", month_number(utc_date("window_start"))), "windows")
+        months = parts_of(rows)
+        old = stored.read("windows", months)
+        if old is not None:
+            rows = old.join(rows, keys, "left_anti").unionByName(rows)
+        stored.commit(windows=Change(rows, months or [0], replaces=True))
+
+    (windows.writeStream.outputMode("update").foreachBatch(upsert)
      .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return store.read()
+    return stored.read("windows").drop("part")
 
 
 def _flat_window(df: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def hourly_order_counts(stream: DataFrame) -> DataFrame:
 def stream_hourly_order_counts(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Raw order rows per one-hour purchase window, late rows included."""
     return run_upsert(hourly_order_counts(source_stream(spark, source_dir, "shop_orders")),
-                      run_folder(spark, "hourly-orders", folder), ["window_start", "window_end"])
+                      run_folder(spark, "hourly-orders", folder))
 
 
 def late_delivery_alerts(stream: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def orders_quality_counts(stream: DataFrame) -> DataFrame:
 def stream_orders_quality_counts(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Per UTC purchase date: raw order rows and their key and status defects."""
     counts = run_upsert(orders_quality_counts(source_stream(spark, source_dir, "shop_orders")),
-                        run_folder(spark, "orders-quality", folder), ["window_start", "window_end"])
+                        run_folder(spark, "orders-quality", folder))
     return counts.select(utc_date("window_start").alias("purchase_date"), "order_rows", "null_order_id",
                          "null_customer_id", "unknown_status")
 
@@ -156,14 +157,14 @@ def stream_customer_upserts(spark: SparkSession, source_dir: str, folder: str |
     markers, so a late older change never revives a person, and merging a batch again after
     a restart changes nothing."""
     folder = run_folder(spark, "customer-upserts", folder)
-    store = VersionedState(spark, f"{folder}/state")
+    snapshot = cust.AddressSnapshot(spark, f"{folder}/state")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.write(cust.merge_change_batch(store.read() if store.step >= 0 else None, cust.feed_versions(batch)))
+        snapshot.merge(cust.feed_versions(batch))
 
     (source_stream(spark, source_dir, "customer_updates").writeStream.foreachBatch(merge)
      .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return current_rows(store.read(), cust.ADDRESS, cust.KEY)
+    return snapshot.current()
 
 
 def stream_sales_daily_refresh(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
@@ -173,11 +174,11 @@ def stream_sales_daily_refresh(spark: SparkSession, source_dir: str, folder: str
     refresh = SalesDailyRefresh(spark, f"{folder}/state", orders)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_table(refresh.apply(batch), table_name("gold", "sales_daily"))
+        refresh.apply(batch)
 
     (source_stream(spark, source_dir, "order_items").writeStream.foreachBatch(apply)
      .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return refresh.mart.read()
+    return spark.table(table_name("gold", "sales_daily"))
 
 
 def review_score_sliding(stream: DataFrame) -> DataFrame:
@@ -192,4 +193,4 @@ def review_score_sliding(stream: DataFrame) -> DataFrame:
 def stream_review_score_sliding(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Seven-day sliding review volume and mean score from the reviews stream."""
     return run_upsert(review_score_sliding(source_stream(spark, source_dir, "order_reviews")),
-                      run_folder(spark, "review-sliding", folder), ["window_start", "window_end"])
+                      run_folder(spark, "review-sliding", folder))

@@ -39,3 +39,24 @@ def test_silver_upsert_equals_full_build(spark, scratch_dir):
     full = build_orders(raw.orders, raw.customers)
     assert same(silver, full.kept)
     assert upsert.quarantined().count() == full.quarantined.count()
+
+
+def test_a_delivery_writes_only_the_parts_it_touches(spark, scratch_dir):
+    from orderlake.operators.snapshots import Change, StoredTables
+
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "part INT, v INT")
+
+    stored = StoredTables(spark, scratch_dir)
+    assert stored.read("t") is None
+    stored.commit(t=Change(rows((1, 10), (2, 20), (3, 30)), [1, 2, 3]))
+    stored.commit(t=Change(rows((2, 21)), [2]), other=Change(rows(), [0]))
+    stored.commit(t=Change(rows((1, 11)), [1, 3], replaces=True))
+    for table in (stored, StoredTables(spark, scratch_dir)):
+        assert sorted((r.part, r.v) for r in table.read("t").collect()) == [(1, 11), (2, 20), (2, 21)]
+        assert [r.v for r in table.read("t", [1]).collect()] == [11]
+        assert table.read("other").columns == ["v", "part"] and table.read("other").isEmpty()
+    runs = sorted(os.listdir(os.path.join(scratch_dir, "t")))
+    written = sorted(sorted(part for part in os.listdir(os.path.join(scratch_dir, "t", run)) if part.startswith("part="))
+                     for run in runs if run.startswith("run="))
+    assert written == [["part=1"], ["part=1", "part=2", "part=3"], ["part=2"]]

@@ -108,18 +108,25 @@ def test_dedup_alerts_and_counts_resume(spark, scratch_dir):
         F.count("*"), F.count_if(F.col("order_id").isNull())).first()
 
 
-def test_a_stop_between_the_two_writes_of_the_mart_loses_nothing(spark, scratch_dir):
+def test_a_stop_before_the_commit_of_the_mart_loses_nothing(spark, scratch_dir):
     raw = RawTables(spark, data_dir("odd"))
     half = F.pmod(F.xxhash64("order_id"), F.lit(2)) == 0
     refresh = SalesDailyRefresh(spark, scratch_dir, raw.orders)
     refresh.apply(raw.items.where(half))
 
-    def stop(rows):
-        raise InterruptedError
+    class Stops:
+        """Takes the place of the session that writes the log, after all rows are written."""
 
-    refresh.lines.write = stop
+        def __getattr__(self, name):
+            if name == "createDataFrame":
+                raise InterruptedError
+            return getattr(spark, name)
+
+    refresh.stored.spark = Stops()
     with pytest.raises(InterruptedError):
         refresh.apply(raw.items.where(~half))
+    assert same(SalesDailyRefresh(spark, scratch_dir, raw.orders).apply(raw.items.where(half)),
+                sales_daily(raw.orders, raw.items.where(half)))
     again = SalesDailyRefresh(spark, scratch_dir, raw.orders)
     assert same(again.apply(raw.items.where(~half)), sales_daily(raw.orders, raw.items))
 
