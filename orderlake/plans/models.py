@@ -1,4 +1,4 @@
-"""Predictive models on order facts, trained and scored with Spark ML.
+"""Predictive models on order facts and weekly demand, trained and scored with Spark ML.
 
 Features are built with joins and aggregations over the order facts (one row per
 order), assembled into vectors, and fed to gradient-boosted trees with a fixed seed (the
@@ -15,19 +15,22 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.calendar import days_between, iso_weekday, utc_hour
+from orderlake.functions.calendar import days_between, iso_weekday, utc_date, utc_hour
 from orderlake.functions.money import money
+from orderlake.operators.snapshots import stage_table
 from orderlake.plans.facts import (
     customer_attributes,
     distinct_lines,
+    lines_with,
     order_facts,
     seller_states,
     standard_status,
     status_rank,
+    with_category,
 )
 from orderlake.plans.geo import haversine_km, order_customer_zip, zip_centroids
 from orderlake.session import job_folder
@@ -124,7 +127,8 @@ def train_delivery_model(train: DataFrame, seed: int = 7) -> PipelineModel:
 def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on orders bought before 2018-04-01, save the model, score the rest."""
     raw = RawTables(spark, source_dir)
-    ex = delivery_examples(raw.orders, raw.customers, raw.items, raw.products, raw.sellers, raw.geolocation)
+    ex = stage_table(delivery_examples(raw.orders, raw.customers, raw.items, raw.products, raw.sellers,
+                                       raw.geolocation), "delivery-examples")
     split = F.lit(DELIVERY_SPLIT).cast("timestamp")
     model = train_delivery_model(ex.where(F.col("purchase") < split))
     path = model_folder(spark, "delivery_days")
@@ -168,8 +172,8 @@ def train_review_model(train: DataFrame, seed: int = 11) -> PipelineModel:
 def low_review_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on reviews created before 2018-05-01, save the model, score the rest."""
     raw = RawTables(spark, source_dir)
-    ex = review_examples(raw.reviews, raw.orders, raw.items, raw.payments, raw.products, raw.sellers,
-                         raw.customers, raw.geolocation)
+    ex = stage_table(review_examples(raw.reviews, raw.orders, raw.items, raw.payments, raw.products, raw.sellers,
+                                     raw.customers, raw.geolocation), "review-examples")
     split = F.lit(REVIEW_SPLIT).cast("timestamp")
     model = train_review_model(ex.where(F.col("review_creation_date") < split))
     path = model_folder(spark, "low_review_risk")
@@ -177,3 +181,59 @@ def low_review_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = PipelineModel.load(path).transform(ex.where(F.col("review_creation_date") >= split))
     return scored.select("review_id", "order_id", vector_to_array("probability")[1].alias("p_low"))
 
+
+
+# ---------------------------------------------------------------- weekly demand
+
+FIRST_WEEK, FORECAST_WEEK, LAST_WEEK = dt.date(2016, 10, 3), dt.date(2018, 7, 2), dt.date(2018, 9, 24)
+#: Weeks before the forecast from which the trend is taken.
+TREND_WEEKS = 52
+
+
+def weekly_units(orders, items, products, translation, first: dt.date, last: dt.date) -> DataFrame:
+    """Lines sold per category and week from ``first`` to ``last`` (Mondays), 0 in weeks without
+    any, for the categories sold in that time."""
+    week = F.trunc(utc_date("purchase"), "week")
+    facts = order_facts(orders).select("order_id", "purchase").where(week.between(F.lit(first), F.lit(last)))
+    sold = with_category(lines_with(items, facts), products, translation).groupBy(
+        "category", week.alias("week_start")).agg(F.count("*").alias("units"))
+    return with_weeks(sold.select("category").distinct(), first, last).join(
+        sold, ["category", "week_start"], "left").fillna(0, ["units"])
+
+
+def with_weeks(categories: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    weeks = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))
+    return categories.select("*", F.explode(weeks).alias("week_start"))
+
+
+def demand_features(rows: DataFrame) -> DataFrame:
+    """A category's share of all units, and how it grows with the weeks to the first forecast."""
+    weeks = F.datediff("week_start", F.lit(FORECAST_WEEK)) / 7
+    return rows.withColumn("growth", F.col("share") * weeks)
+
+
+def train_demand_model(units: DataFrame) -> PipelineModel:
+    """A linear trend of all demand, which every category follows in proportion to its share.
+
+    Single categories sell too little per week to show a trend of their own.  Errors are
+    weighted by 1 / share, as the variance of counts grows with their size.
+    """
+    recent = demand_features(units).where(F.col("week_start") >= FORECAST_WEEK - dt.timedelta(weeks=TREND_WEEKS))
+    trend = LinearRegression(labelCol="units", predictionCol="trend", weightCol="weight", fitIntercept=False)
+    return Pipeline(stages=[VectorAssembler(inputCols=["share", "growth"], outputCol="features"), trend]).fit(
+        # a row per category and week: few enough for one task, whose fixed order makes sums repeatable
+        recent.withColumn("weight", 1 / F.col("share")).coalesce(1).sortWithinPartitions("category", "week_start"))
+
+
+def category_weekly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast the units sold per category in each of the 13 weeks from 2018-07-02, from the
+    weeks before; the model is saved first."""
+    raw = RawTables(spark, source_dir)
+    units = stage_table(weekly_units(raw.orders, raw.items, raw.products, raw.translation, FIRST_WEEK,
+                                     FORECAST_WEEK - dt.timedelta(weeks=1)), "weekly-units")
+    total = units.agg(F.sum("units")).first()[0]
+    shares = units.groupBy("category").agg((F.sum("units") / F.lit(total)).alias("share"))
+    path = model_folder(spark, "category_weekly_demand")
+    train_demand_model(units.join(shares, "category")).write().overwrite().save(path)
+    forecast = PipelineModel.load(path).transform(demand_features(with_weeks(shares, FORECAST_WEEK, LAST_WEEK)))
+    return forecast.select("category", "week_start", F.greatest("trend", F.lit(0.0)).alias("predicted_units"))

@@ -1,7 +1,10 @@
-"""The two models reach their quality bars on held-out rows and retrain identically."""
+"""The models reach their quality bars on held-out rows and retrain identically."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -35,3 +38,25 @@ def test_low_review_risk_model_ranks_low_scores(spark):
     assert BinaryClassificationEvaluator(rawPredictionCol="p_low", labelCol="label").evaluate(j) >= 0.58
     again = models.low_review_risk_model(spark, source)
     assert scored.exceptAll(again).count() == 0
+
+
+def test_demand_forecast_beats_the_mean_and_knows_nothing_of_its_weeks(spark, scratch_dir):
+    raw = RawTables(spark, data_dir("sf0.1"))
+    for name in ("order_items", "products", "category_translation"):
+        os.symlink(data_dir(f"sf0.1/{name}.parquet"), os.path.join(scratch_dir, f"{name}.parquet"))
+    raw.orders.where(F.col("order_purchase_timestamp") < F.lit("2018-07-02 00:00:00 UTC").cast("timestamp")).write.parquet(
+        os.path.join(scratch_dir, "shop_orders.parquet"))
+    forecast = {(r.category, r.week_start): r.predicted_units
+                for r in models.category_weekly_demand_forecast(spark, data_dir("sf0.1")).collect()}
+    assert forecast == {(r.category, r.week_start): r.predicted_units
+                        for r in models.category_weekly_demand_forecast(spark, scratch_dir).collect()}
+
+    def units(first, last):
+        rows = models.weekly_units(raw.orders, raw.items, raw.products, raw.translation, first, last).collect()
+        return {(r.category, r.week_start): r.units for r in rows}
+
+    past, actual = (units(models.FIRST_WEEK, dt.date(2018, 6, 25)), units(models.FORECAST_WEEK, models.LAST_WEEK))
+    mean = {category: sum(n for (of, _), n in past.items() if of == category) / 91 for category, _ in past}
+    assert len(past) == 91 * len(mean) and len(forecast) == 13 * len(mean) and min(forecast.values()) >= 0
+    error = sum(abs(value - actual.get(key, 0)) for key, value in forecast.items())
+    assert error <= 0.6 * sum(abs(mean[key[0]] - actual.get(key, 0)) for key in forecast)
