@@ -347,7 +347,7 @@ def item_date_validation(items, orders) -> DataFrame:
 def item_order_date_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines checked against their orders; valid and rejected lines are written apart."""
     raw = RawTables(spark, source_dir)
-    checked = item_date_validation(raw.items, raw.orders)
+    checked = stage_table(item_date_validation(raw.items, raw.orders), "dated-lines")
     valid = write_table(checked.where(F.size("failed_rules") == 0),
                         table_name("silver", "order_items_dated_valid"))
     rejected = write_table(checked.where(F.size("failed_rules") > 0),
@@ -510,7 +510,7 @@ def rollup_state_city(orders, customers, items) -> DataFrame:
     per = distinct_lines(items, orders).groupBy("order_id").agg(F.sum(money("price")).alias("revenue"))
     joined = per.join(order_state_person(orders, customers, city=True), "order_id", "inner")
     agg = joined.rollup("state", "city").agg(
-        F.count_distinct("order_id").cast("bigint").alias("orders"),
+        F.count("*").alias("orders"),
         F.sum("revenue").cast(TOTAL).alias("revenue"),
         F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, "city").when(F.col("_g") == 1, "state").otherwise("total")

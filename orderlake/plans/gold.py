@@ -194,12 +194,12 @@ def known_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def payment_type_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     rows = known_payments(payments, orders)
-    total = rows.agg(money_sum("payment_value")).scalar()
     agg = rows.groupBy("payment_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
         F.count_distinct("order_id").cast("bigint").alias("orders"),
         money_sum("payment_value").alias("total_value"),
         F.avg("payment_installments").alias("avg_installments"))
+    total = F.sum("total_value").over(Window.partitionBy(F.lit(0)))  # over one row per payment type
     return agg.withColumn("share_of_value", _ratio(F.col("total_value"), total))
 
 
