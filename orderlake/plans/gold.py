@@ -134,7 +134,9 @@ def gold_seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_state_person(orders: DataFrame, customers: DataFrame, city: bool = False) -> DataFrame:
     """Per order: state ('unknown' without a customer record), person, and the
     standardized city ('unknown' when none) when ``city`` is set."""
-    joined = (order_facts(orders).select("order_id", "customer_id", "purchase")
+    # orders without a customer get keys of their own, or they would all meet in one task
+    key = F.coalesce("customer_id", F.concat(F.lit("none: "), "order_id")).alias("customer_id")
+    joined = (order_facts(orders).select("order_id", key, "purchase")
               .join(customer_attributes(customers, city), "customer_id", "left"))
     cols = [F.col("order_id"), F.col("purchase"), F.col("customer_unique_id"),
             F.coalesce("customer_state", F.lit(UNKNOWN)).alias("state")]
