@@ -59,7 +59,7 @@ class StoredTables:
         live = [f"{line.run}/{line.part}" for line in lines
                 if line.step >= since.get(line.part, 0) and (parts is None or line.part in parts)]
         columns = StructType.fromJson(json.loads(lines[0].columns)).add("run", "string").add("part", "integer")
-        # both are folder names, so Spark only lists and reads the folders that pass
+        # both are folder names, so Spark reads no other folders
         return (self.spark.read.schema(columns).parquet(f"{self.folder}/{name}")
                 .where(F.concat_ws("/", "run", "part").isin(live)).drop("run"))
 
