@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.snapshots import stage_table
 
-#: Bits of each of a task's two filters (16 MB); beyond about one key per ten bits more lines are
-#: suspected in vain, which costs time but changes no result.
+#: Bits of a task's filter (16 MB); beyond about one key per ten bits more lines are suspected in
+#: vain, which costs time but changes no result.
 FILTER_BITS = 1 << 27
 PROBES = 4
 UNNAMED = (1 << 63) - 1
@@ -67,22 +67,16 @@ def _merged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _seen_again(bits: int):
-    """Hashes seen more than once, each reported about once.
-
-    The first filter holds what was seen once, the second what was already reported.
-    """
+    """Every hash seen more than once, reported each time it is seen again, and a few others."""
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        once, twice = BloomFilter(bits), BloomFilter(bits)
+        seen = BloomFilter(bits)
         for frame in frames:
             hashes, first, counts = np.unique(frame["low"].to_numpy(np.int64).view(np.uint64),
                                               return_inverse=True, return_counts=True)
-            again = (counts > 1) | once.holds(hashes)
+            again = (counts > 1) | seen.holds(hashes)
             again[first[frame["again"].to_numpy(bool)]] = True
-            once.add(hashes)
-            new = hashes[again]
-            new = new[~twice.holds(new)]
-            twice.add(new)
-            yield pd.DataFrame({"low": new.view(np.int64)})
+            seen.add(hashes)
+            yield pd.DataFrame({"low": hashes[again].view(np.int64)})
 
     return of
 
@@ -97,9 +91,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     Rows with the same id count as one document; rows without an id count as one document
     behind all others.
 
-    Only hashes travel.  Each task first passes its share of them through two Bloom filters,
-    for hashes seen once and seen again, of a fixed size.  Lines whose hash was never seen
-    again are settled.  The suspected ones are shuffled and compared by 128-bit hash, and the
+    Only hashes travel.  Each task first passes its share of them through a Bloom filter of a
+    fixed size.  Lines whose hash was never seen again are settled.  The suspected ones are shuffled and compared by 128-bit hash, and the
     smallest document id is chosen by a pre-aggregated minimum, so a line that a third of all
     documents share is never gathered in one place.
     """

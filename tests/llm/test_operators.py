@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,12 @@ def test_repeated_lines(spark, docs):
         brute.without_repeated_lines(dict(enumerate(TEXTS))))
 
 
+def test_a_full_filter_loses_no_repeated_line():
+    hashes = np.random.default_rng(5).integers(-1 << 63, (1 << 63) - 1, 4000)
+    frames = [pd.DataFrame({"low": part, "again": False}) for part in np.split(np.tile(hashes, 2), 40)]
+    assert set(pd.concat(line_dedup._seen_again(1 << 10)(iter(frames)))["low"]) == set(hashes)
+
+
 def test_token_files_round_trip(spark, docs, scratch_dir, monkeypatch):
     monkeypatch.setattr(token_files, "SHARD_IDS", 500)
     path = os.path.join(scratch_dir, "tokens")
