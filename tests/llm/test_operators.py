@@ -162,6 +162,34 @@ def test_license_notices(spark):
     assert {(row.doc_id, row.license) for row in found} == {(3, "Apache-2.0"), (4, "MIT")}
 
 
+def test_license_texts_and_headers(spark):
+    conditions = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:\n1. Redistributions of source code must retain the above copyright notice.\n2. "
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution.\n{}THIS SOFTWARE IS PROVIDED BY "
+        "THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"")
+    third = ("3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.\n")
+    header = ("# This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} Public "
+              "License as published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.")
+    texts = {
+        'Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation '
+        'files (the "Software"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, '
+        'modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons': {"MIT"},
+        "Licensed under the MIT License": {"MIT"}, "// SPDX-License-Identifier: MIT\nint main": {"MIT"},
+        "made available under the terms of the Apache License 2.0.": {"Apache-2.0"}, "free under GNU rules": set(),
+        conditions.format(""): {"BSD", "BSD-2-Clause"}, conditions.format(third): {"BSD", "BSD-3-Clause"},
+        header.format(";", "General", ";", 2): {"GPL-2.0"}, header.format(":", "General", ",", 3): {"GPL-3.0"},
+        header.format(":", "Lesser General", ",", 3): {"LGPL-3.0"}, header.format(":", "Affero General", ",", 3): {"AGPL-3.0"},
+        "This work is licensed under the GNU General Public License, version 2": {"GPL-2.0"},
+        "Licensed under the GNU Lesser General Public License, version 2.1": {"LGPL-2.1"},
+        "Shared under the Creative Commons Attribution-ShareAlike 3.0 Unported License": {"CC-BY-SA-3.0"}}
+    rows = [(k, f"{prose(k, 70)} {text} {prose(k + 50, 70)}") for k, text in enumerate(texts)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), licenses.notices(spark)).collect()
+    assert {k: {row.license for row in found if row.doc_id == k} for k in range(len(rows))} == dict(enumerate(texts.values()))
+
+
 def test_benchmark_passages(spark, docs):
     item, other = prose(21, 40), prose(22, 25)
     words = item.split()
