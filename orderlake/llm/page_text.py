@@ -35,6 +35,8 @@ FURNITURE_NAMES = {
 #: A page of a host shows a template text if this share of the host's pages has it in the same place.
 TEMPLATE_SHARE = 0.8
 TEMPLATE_PAGES = 5
+#: Where a host's reference pages lie among its pages by length, so stubs and giants are none.
+REFERENCE_RANKS = (0.3, 0.5, 0.7)
 
 
 @dataclass
@@ -121,7 +123,7 @@ def _aligned(one: Node, other: Node) -> Generator[tuple[Node, Node], tuple[int,
     """One comparison; yields the pairs of children whose result it needs."""
     if one.label != other.label:
         return 0, []
-    left, right = one.children(), other.children()
+    left, right = ([child for child in node.children() if not child.furniture] for node in (one, other))
     best: list[tuple[int, list]] = [(0, [])] * (len(right) + 1)
     for a in left:
         row = [(0, [])]
@@ -161,17 +163,16 @@ def _numbered(page: str) -> tuple[Node, dict[int, int]]:
 
 
 def _slots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """What each page shows in the places of its host's reference page."""
+    """What each page shows in the places of its host's reference pages."""
     for frame in frames:
         rows = []
-        for host, page, reference in zip(frame["host"], frame["html"], frame["reference"]):
-            root, numbers = _numbered(reference)
+        for host, page, references in zip(frame["host"], frame["html"], frame["references"]):
             tree = parse(page)
-            if any(node.main for node in _walk(tree)):
-                continue  # its main text is marked
-            rows += [(host, numbers[id(slot)], _text_hash(own)) for slot, own in _pairs(align(root, tree)[1])
-                     if any(isinstance(part, str) for part in own.parts)]
-        yield pd.DataFrame(rows, columns=["host", "slot", "content"])
+            for number, reference in enumerate(references):
+                root, numbers = _numbered(reference)
+                rows += [(host, number, numbers[id(slot)], _text_hash(own)) for slot, own in _pairs(align(root, tree)[1])
+                         if any(isinstance(part, str) for part in own.parts)]
+        yield pd.DataFrame(rows, columns=["host", "reference", "slot", "content"])
 
 
 def _walk(root: Node) -> Iterator[Node]:
@@ -186,8 +187,9 @@ def _walk(root: Node) -> Iterator[Node]:
 def main_text(page: str | None, template: set[int]) -> str:
     """The blocks of the main text, one to a line.
 
-    The main text is the page's article or main element.  On a page without one it is all
-    that is neither furniture nor part of the host's template.
+    The main text is all of the page's article or main element, or of a page without one, that
+    is neither furniture nor part of the host's template.  An article that is template as a
+    whole, as on a host that shows one article at many addresses, is kept.
     """
     root = parse(page or "")
     blocks: list[str] = []
@@ -203,9 +205,9 @@ def main_text(page: str | None, template: set[int]) -> str:
                 blocks.append(part)
         elif not part.furniture:
             within = inside or id(part) in chosen
-            own = chosen or _text_hash(part) not in template
+            own = _text_hash(part) not in template
             waiting.extend((child, within) for child in reversed(part.parts) if own or isinstance(child, Node))
-    return "\n".join(blocks)
+    return main_text(page, set()) if chosen and template and not blocks else "\n".join(blocks)
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -213,26 +215,29 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     """(id, url, text): the main text of every page, one row per input row.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left
-    out.  Where a page marks its article, that is the text.  For the others a template is
-    learned per host: each page's element tree is aligned with the host's shortest page by
-    simple tree matching, and a text that ``TEMPLATE_SHARE`` of the host's pages (at least
-    ``TEMPLATE_PAGES``) show in the same place is template; the varying rest is the text.
+    out.  Where a page marks its article, only that is searched for text.  A template is learned
+    per host: each page's element tree is aligned with a few pages of the host of about median
+    length by simple tree matching, and a text that ``TEMPLATE_SHARE`` of the host's pages (at
+    least ``TEMPLATE_PAGES``) show in the same place of one of them is template; the varying
+    rest is the text.  Pages without any text take no part in this.
 
     White space within a block becomes one space and blocks are joined by line feeds.  NULL
-    and empty pages have an empty text.  Counts per host are combined before they are
-    shuffled, so a host with most of the pages is no burden.
+    and empty pages have an empty text.  The pages of a host meet in one task to be aligned, so a
+    host with most of the pages takes longest.
     """
     named = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
     named = named.withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1)))
-    unmarked = named.where("html IS NOT NULL AND NOT html RLIKE '(?i)<(article|main)[ >]'")
-    references = (unmarked.groupBy("host")
-                  .agg(F.min_by("html", F.struct(F.length("html"), F.xxhash64("html"))).alias("reference"),
-                       F.count("*").alias("pages"))
-                  .where(F.col("pages") >= TEMPLATE_PAGES).drop("pages"))
-    slots = unmarked.select("host", "html").join(references, "host").mapInPandas(
-        _slots, "host STRING, slot INT, content BIGINT")
-    contents = slots.groupBy("host", "slot", "content").agg(F.count("*").alias("pages"))
-    templates = (contents.groupBy("host", "slot")
+    filled = named.where(F.regexp_replace("html", "<[^>]*>", "").rlike(r"\S")).select("host", "html")
+    ranks = filled.groupBy("host").agg(
+        F.percentile_approx(F.length("html"), list(REFERENCE_RANKS)).alias("lengths"), F.count("*").alias("pages")).where(
+        F.col("pages") >= TEMPLATE_PAGES).drop("pages")
+    references = filled.join(ranks, "host").groupBy("host").agg(F.array_distinct(F.array(*[
+        F.min_by("html", F.struct(F.abs(F.length("html") - F.get("lengths", F.lit(k))), F.xxhash64("html")))
+        for k in range(len(REFERENCE_RANKS))])).alias("references"))
+    slots = filled.join(references, "host").mapInPandas(
+        _slots, "host STRING, reference INT, slot INT, content BIGINT")
+    contents = slots.groupBy("host", "reference", "slot", "content").agg(F.count("*").alias("pages"))
+    templates = (contents.groupBy("host", "reference", "slot")
                  .agg(F.sum("pages").alias("all"), F.max(F.struct("pages", "content")).alias("top"))
                  .where((F.col("top.pages") >= TEMPLATE_PAGES) & (F.col("top.pages") >= TEMPLATE_SHARE * F.col("all")))
                  .groupBy("host").agg(F.collect_set("top.content").alias("template")))

@@ -214,6 +214,17 @@ def test_page_text(spark):
     assert text[12] == ("Story 12 tells of 12\nEnd 12",)
 
 
+def test_templates_inside_articles_and_beside_stubs(spark):
+    page = "<body><div>All rights reserved here</div><{0}><p>Story {1}</p><div>Read our new book</div><p>End {1}</p></{0}></body>"
+    rows = [(k, f"http://{tag}.example/{k}", page.format(tag, k)) for tag, first in (("article", 0), ("section", 10))
+            for k in range(first, first + 8)]
+    rows += [(k, "http://section.example/x", stub) for k, stub in ((20, ""), (21, "<p></p>"), (22, "<h1>Not found</h1>"))]
+    rows += [(k, f"http://same.example/{k}", "<article><p>One story</p></article>") for k in range(30, 36)]
+    text = by_id(page_text.extract_text(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")), "page_id", "text")
+    assert text == {k: (f"Story {k}\nEnd {k}",) for k in (*range(8), *range(10, 18))} | {
+        20: ("",), 21: ("",), 22: ("Not found",)} | {k: ("One story",) for k in range(30, 36)}
+
+
 def test_deeply_nested_pages(spark):
     deep = 2000
     rows = [(k, f"http://deep.example/{k}", "<div>" * deep + f"<p>Same notice</p><p>Story {k}</p>" + "</div>" * deep)
