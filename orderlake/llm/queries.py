@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import decontamination, licenses, line_dedup, mixing, near_copies, page_text, personal_data, quality
+from orderlake.llm import decontamination, licenses, line_dedup, mixing, near_copies, page_text, personal_data, quality, similar_texts
 from orderlake.llm.token_files import read_token_files, write_token_files
 from orderlake.session import job_folder
 from orderlake.sources.raw import read_source
@@ -74,6 +74,13 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("group_id").alias("component_id"))
 
 
+def similar_text_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles and group of similar texts, of which one is kept."""
+    groups = similar_texts.similar_text_groups(read_source(spark, folder, "documents"), shingle=4, percent=80)
+    return groups.select("doc_id", "n_shingles", F.col("group_id").alias("component_id"),
+                         (F.col("doc_id") == F.col("group_id")).alias("kept"))
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as token files and lists what the files hold."""
     path = f"{job_folder(spark, 'orderlake', 'token-files')}-{os.urandom(8).hex()}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 from collections import Counter, defaultdict
 
@@ -95,3 +96,54 @@ def without_repeated_lines(texts: dict[int, str | None]) -> dict[int, tuple[int,
                 if len(key(line)) < 10 or len(holders[key(line)]) < 2 or first[key(line)] == doc]
         result[doc] = len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()
     return result
+
+
+def similar_groups(texts: dict[int, str | None], length: int = 4, percent: int = 80) -> dict[int, tuple[int, int]]:
+    """The size of each text's shingle set and the smallest id reachable over links."""
+    sets = {}
+    for key, text in texts.items():
+        words = WORD.findall("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
+        sets[key] = {tuple(words[k:k + length]) for k in range(max(1, len(words) - length + 1))} if words else set()
+    group = {key: key for key in texts}
+    for one, own in sets.items():
+        for other in sets:
+            if own and other < one and 100 * len(own & sets[other]) >= percent * len(own | sets[other]):
+                low, high = sorted((group[one], group[other]))
+                group = {key: low if value == high else value for key, value in group.items()}
+    return {key: (len(sets[key]), group[key]) for key in texts}
+
+
+def near_words(words: list[str]) -> set[tuple[str, str]]:
+    """All ordered pairs one insertion, deletion or replacement apart."""
+    def near(one: str, other: str) -> bool:
+        if len(one) > len(other):
+            one, other = other, one
+        if len(one) == len(other):
+            return sum(a != b for a, b in zip(one, other)) == 1
+        return any(one == other[:k] + other[k + 1:] for k in range(len(other))) if len(other) == len(one) + 1 else False
+
+    return {(one, other) for one in words for other in words if near(one, other)}
+
+
+def cheapest_repair(roles: str, faults: str) -> tuple[int, str]:
+    """Cost and letters of the cheapest edits, by trying all in order of (cost, letters)."""
+    after = {"": "su", "s": "u", "u": "a", "a": "u"}
+    queue, done = [(0, "", 0, "")], set()
+    while True:
+        cost, letters, row, last = heapq.heappop(queue)
+        if row == len(roles) and last in ("", "a"):
+            return cost, letters
+        if (row, last) in done:
+            continue
+        done.add((row, last))
+        spoken = [role for role in after[last] if role != "s"]
+        for role in spoken:
+            heapq.heappush(queue, (cost + 3, letters + "I", row, role))
+        if row < len(roles):
+            heapq.heappush(queue, (cost + 4, letters + "D", row + 1, last))
+            if faults[row] not in "bd":
+                cut = 3 * (faults[row] == "t")
+                if roles[row] in after[last]:
+                    heapq.heappush(queue, (cost + cut, letters + "K", row + 1, roles[row]))
+                for role in spoken:
+                    heapq.heappush(queue, (cost + cut + 3, letters + "R", row + 1, role))
