@@ -148,11 +148,16 @@ def repeat_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- orders
 
-def status_funnel(orders: DataFrame) -> DataFrame:
+def final_statuses(orders: DataFrame) -> DataFrame:
+    """Per order its status furthest along the lifecycle."""
     rows = (orders.where(F.col("order_id").isNotNull())
             .select("order_id", lower_trim("order_status").alias("status")))
-    final = keep_one(rows.withColumn("_rank", status_rank(F.col("status"))), ["order_id"],
-                     [desc("_rank"), asc("status")]).drop("_rank")
+    return keep_one(rows.withColumn("_rank", status_rank(F.col("status"))), ["order_id"],
+                    [desc("_rank"), asc("status")]).drop("_rank")
+
+
+def status_funnel(orders: DataFrame) -> DataFrame:
+    final = final_statuses(orders)
     months = order_facts(orders).select("order_id", utc_month("purchase").alias("month"))
     counts = (final.join(months, "order_id", "inner").groupBy("month", "status")
               .agg(F.count(F.lit(1)).cast("bigint").alias("orders")))

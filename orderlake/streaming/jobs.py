@@ -194,3 +194,41 @@ def stream_review_score_sliding(spark: SparkSession, source_dir: str, folder: st
     """Seven-day sliding review volume and mean score from the reviews stream."""
     return run_upsert(review_score_sliding(source_stream(spark, source_dir, "order_reviews")),
                       run_folder(spark, "review-sliding", folder))
+
+
+# ---------------------------------------------------------------- orders and their reviews
+
+#: Buyers have so long for a review before they are reminded, in hours so that no time zone matters.
+REVIEW_TIME = "INTERVAL 1440 HOURS"
+
+
+def timely_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """(order_id, purchase) of every order row whose buyer wrote a review in time.
+
+    Both streams have a watermark and the join bounds the time between them, so the state
+    holds the purchases and reviews of about ``REVIEW_TIME`` and ``LATE_ROWS`` only.
+    """
+    bought = orders.where("order_id IS NOT NULL").select("order_id", F.col("order_purchase_timestamp").alias("purchase"))
+    written = reviews.select(F.col("order_id").alias("reviewed"), F.col("review_creation_date").alias("created"))
+    in_time = ((F.col("order_id") == F.col("reviewed")) & (utc_date("created") >= utc_date("purchase"))
+               & F.expr(f"created >= purchase - INTERVAL 24 HOURS AND created <= purchase + {REVIEW_TIME}"))
+    return (bought.withWatermark("purchase", LATE_ROWS).join(written.withWatermark("created", LATE_ROWS), in_time)
+            .select("order_id", "purchase"))
+
+
+def stream_orders_without_review(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Orders that got no review within 60 days of purchase, from the orders and reviews streams.
+
+    One query appends the timely reviews that the two streams' join finds, another what was
+    bought and how far both streams have come.  An order is due once either stream is past its
+    time.  A late review takes it out again.
+    """
+    folder = run_folder(spark, "orders-without-review", folder)
+    orders, reviews = (source_stream(spark, source_dir, name) for name in ("shop_orders", "order_reviews"))
+    seen = run_append(orders.select("order_id", F.col("order_purchase_timestamp").alias("at")).union(
+        reviews.select(F.lit(None).cast("string"), "review_creation_date")), f"{folder}/seen")
+    reviewed = run_append(timely_reviews(orders, reviews), f"{folder}/reviewed")
+    latest = seen.agg(F.max("at").alias("latest"))
+    waiting = (seen.where("order_id IS NOT NULL").groupBy("order_id").agg(F.min("at").alias("purchase"))
+               .join(reviewed, ["order_id", "purchase"], "left_anti").withColumn("due", F.expr(f"purchase + {REVIEW_TIME}")))
+    return waiting.where(F.col("due") < latest.scalar())
