@@ -1,7 +1,7 @@
 """Approximate answers with stated error bounds, and sampling for manual review.
 
-The sketches are Spark's mergeable aggregates: HyperLogLog++ for distinct counts and
-Greenwald-Khanna summaries for quantiles.  Both combine map-side and keep a bounded
+The sketches are Spark's mergeable aggregates: HyperLogLog++ for distinct counts, theta sketches
+where sets are also intersected, and Greenwald-Khanna summaries for quantiles.  Both combine map-side and keep a bounded
 state per group, whatever the group's size.
 """
 
@@ -16,11 +16,17 @@ from orderlake.functions.calendar import utc_date, utc_month
 from orderlake.functions.text import lower_trim
 from orderlake.plans.analytics import person_orders
 from orderlake.plans.gold import delivery_facts
-from orderlake.sources.raw import RawTables
+from orderlake.plans.layers import table_name, write_table
+from orderlake.plans.web import checked_events
+from orderlake.operators.validate import split
+from orderlake.sources.raw import RawTables, read_source
 from orderlake.sources.schemas import SOURCES
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.02
+# A theta sketch keeps up to 2 to this power hashes (256 KB).  Up to that many buyers it is exact,
+# beyond it the standard error is 0.6 % of both periods' buyers together.
+THETA_LG = 15
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -120,3 +126,28 @@ def stratified_sample(orders: DataFrame, fractions: dict[str, float] | None = No
 def stratified_order_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status-stratified sample of raw order rows: 1% of delivered, all of the rest."""
     return stratified_sample(RawTables(spark, source_dir).orders)
+
+
+def daily_buyer_summaries(events: DataFrame) -> DataFrame:
+    """Per UTC date a theta sketch of the users who purchased."""
+    bought = events.where("event_type = 'purchase'")
+    return bought.groupBy(utc_date("ts").alias("date")).agg(F.theta_sketch_agg("user_id", THETA_LG).alias("buyers"))
+
+
+def weekly_overlaps(summaries: DataFrame) -> DataFrame:
+    """Buyers common to every two weeks, and of both together, from daily summaries alone.
+
+    There is one small row per week, so the pairs grow with the calendar and not with the events.
+    """
+    weeks = summaries.groupBy(F.date_trunc("week", "date").cast("date").alias("week")).agg(F.theta_union_agg("buyers", THETA_LG).alias("buyers"))
+    one, other = weeks.toDF("week_a", "buyers_a"), weeks.toDF("week_b", "buyers_b")
+
+    return one.join(other, F.col("week_a") < F.col("week_b")).select(
+        "week_a", "week_b", F.theta_sketch_estimate(F.theta_intersection("buyers_a", "buyers_b")).alias("approx_common"),
+        F.theta_sketch_estimate(F.theta_union("buyers_a", "buyers_b", THETA_LG)).alias("approx_total"))
+
+
+def buyer_overlap_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated common web buyers of any two weeks; the daily summaries stay in a gold table."""
+    valid, _ = split(checked_events(read_source(spark, source_dir, "events")))
+    return weekly_overlaps(write_table(daily_buyer_summaries(valid), table_name("gold", "web_buyers_daily")))

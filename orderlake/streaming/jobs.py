@@ -232,3 +232,42 @@ def stream_orders_without_review(spark: SparkSession, source_dir: str, folder: s
     waiting = (seen.where("order_id IS NOT NULL").groupBy("order_id").agg(F.min("at").alias("purchase"))
                .join(reviewed, ["order_id", "purchase"], "left_anti").withColumn("due", F.expr(f"purchase + {REVIEW_TIME}")))
     return waiting.where(F.col("due") < latest.scalar())
+
+
+#: An order without progress for so long is stalled.
+STALL = "INTERVAL 504 HOURS"
+MILESTONES = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
+
+
+def stalls(progress: DataFrame) -> DataFrame:
+    """(order_id, stalled_since, alert_at, resumed_at) from rows of order_id, milestone times ``at`` and ``closed``.
+
+    Time runs up to the latest milestone of all orders.  An open order can be stalled at its last milestone.
+    """
+    progress = progress.where("order_id IS NOT NULL")
+    now = progress.agg(F.max(F.array_max("at"))).scalar()
+    orders = progress.groupBy("order_id").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("at")))).alias("at"), F.max("closed").alias("closed"))
+    steps = orders.select("order_id", "closed", F.posexplode("at").alias("k", "stalled_since"), F.get("at", F.col("k") + 1).alias("resumed_at"))
+    until = F.coalesce("resumed_at", F.when(~F.col("closed"), now))
+    return (steps.withColumn("alert_at", F.expr(f"stalled_since + {STALL}")).where(until > F.col("alert_at"))
+            .select("order_id", "stalled_since", "alert_at", "resumed_at"))
+
+
+def stream_stalled_orders(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Orders without progress for 21 days, from the orders stream.
+
+    The stalls are worked out anew from all progress seen, so late rows correct them.  Each
+    run appends the stalls that no earlier run reported to ``<folder>/alerts``, from which
+    people are alerted, so nobody is alerted twice, also after a restart.
+    """
+    folder = run_folder(spark, "stalled-orders", folder)
+    status = lower_trim("order_status")
+    closed = F.col("order_delivered_customer_date").isNotNull() | F.coalesce(status.isin("delivered", "canceled", "unavailable"), F.lit(False))
+    progress = run_append(source_stream(spark, source_dir, "shop_orders").select(
+        "order_id", F.array_compact(F.array(*MILESTONES)).alias("at"), closed.alias("closed")), f"{folder}/progress")
+    found = stage_table(stalls(progress), "stalls")
+    alerts, once = f"{folder}/alerts", ["order_id", "stalled_since"]
+    found.limit(0).write.mode("append").parquet(alerts)
+    found.join(spark.read.schema(found.schema).parquet(alerts), once, "left_anti").write.mode("append").parquet(alerts)
+    return found

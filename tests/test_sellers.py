@@ -82,3 +82,25 @@ def test_a_late_review_takes_its_order_out(spark, scratch_dir):
     land("order_reviews", [("b", dt.datetime(2018, 2, 20, tzinfo=dt.timezone.utc))], "order_id STRING, review_creation_date TIMESTAMP")
     found = jobs.stream_orders_without_review(spark, source, folder=f"{scratch_dir}/state")
     assert {row.order_id for row in found.collect()} == {"a"}
+
+
+def test_stalled_orders_in_steps(spark, scratch_dir):
+    raw, source, state = RawTables(spark, data_dir("sf0.001")), f"{scratch_dir}/in", f"{scratch_dir}/state"
+    for parts in ((2, 0), (), (1, 3)):  # out of order, and a run without news
+        for part in parts:
+            deliver(raw.orders, source, "shop_orders", part, 4)
+        found = jobs.stream_stalled_orders(spark, source, folder=state)
+    times, closed = {}, set()
+    for row in raw.orders.where("order_id IS NOT NULL").collect():
+        times.setdefault(row.order_id, set()).update(row[name] for name in jobs.MILESTONES if row[name])
+        if row.order_delivered_customer_date or row.order_status.strip().lower() in ("delivered", "canceled", "unavailable"):
+            closed.add(row.order_id)
+    now, limit, expected = max(max(own) for own in times.values()), dt.timedelta(21), set()
+    for order, own in times.items():
+        steps = sorted(own)
+        expected |= {(order, a, a + limit, b) for a, b in zip(steps, steps[1:]) if b - a > limit}
+        if order not in closed and now - steps[-1] > limit:
+            expected.add((order, steps[-1], steps[-1] + limit, None))
+    assert {tuple(row) for row in found.collect()} == expected and len(expected) > 5
+    alerts = spark.read.parquet(f"{state}/alerts")
+    assert alerts.count() == alerts.select("order_id", "stalled_since").distinct().count() >= len(expected)
