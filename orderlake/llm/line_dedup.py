@@ -20,20 +20,21 @@ UNNAMED = (1 << 63) - 1
 
 
 def _keys(min_length: int):
-    """Per line whose key is long enough: its document, number and 128-bit key hash."""
+    """Per line whose key is long enough: its document, row, number and 128-bit key hash."""
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            ids, numbers, hashes = [], [], []
-            for doc, text in zip(frame["doc"], frame["text"]):
+            ids, rows, numbers, hashes = [], [], [], []
+            for doc, row, text in zip(frame["doc"], frame["row"], frame["text"]):
                 for number, line in enumerate((text or "").encode("utf-8", "surrogatepass").split(b"\n")):
                     # bytes.strip and bytes.lower treat exactly ASCII white space and A-Z
                     key = line.strip().lower()
                     if len(key) >= min_length and len(key.decode("utf-8", "surrogatepass")) >= min_length:
                         ids.append(doc)
+                        rows.append(row)
                         numbers.append(number)
                         hashes.append(xxhash.xxh3_128_digest(key))
             pairs = np.frombuffer(b"".join(hashes), ">i8").reshape(-1, 2).astype(np.int64)
-            yield pd.DataFrame({"doc": np.array(ids, np.int64), "line": np.array(numbers, np.int32),
+            yield pd.DataFrame({"doc": np.array(ids, np.int64), "row": np.array(rows, np.int64), "line": np.array(numbers, np.int32),
                                 "high": pairs[:, 0], "low": pairs[:, 1]})
 
     return of
@@ -88,8 +89,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     Lines are compared without surrounding ASCII white space and with A-Z in lower case.  A
     line of ``min_length`` code points or more that is found in two documents stays only in
     the one with the smallest id, there with all its repeats.  NULL text is one empty line.
-    Rows with the same id count as one document; rows without an id count as one document
-    behind all others.
+    Rows with the same id count as one document, whose texts each lose their own lines; rows
+    without an id count as one document behind all others.
 
     Only hashes travel.  Each task first passes its share of them through a Bloom filter of a
     fixed size.  Lines whose hash was never seen again are settled.  The suspected ones are shuffled and compared by 128-bit hash, and the
@@ -97,16 +98,16 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     documents share is never gathered in one place.
     """
     named = docs.select(F.col(id_column).alias("id"), F.coalesce(id_column, F.lit(UNNAMED)).cast("bigint").alias("doc"),
-                        F.col(text_column).alias("text"))
-    lines = stage_table(named.select("doc", "text").mapInPandas(
-        _keys(min_length), "doc BIGINT, line INT, high BIGINT, low BIGINT"), "line-keys")
+                        F.xxhash64(text_column).alias("row"), F.col(text_column).alias("text"))
+    lines = stage_table(named.select("doc", "row", "text").mapInPandas(
+        _keys(min_length), "doc BIGINT, row BIGINT, line INT, high BIGINT, low BIGINT"), "line-keys")
     suspected = (lines.select("low").mapInPandas(_merged, "low BIGINT, again BOOLEAN").repartition("low")
                  .mapInPandas(_seen_again(filter_bits), "low BIGINT").distinct())
     found = lines.join(suspected, "low", "left_semi")
     firsts = (found.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
               .where("first < last").select("high", "low", "first"))
     dropped = (found.join(firsts, ["high", "low"]).where("doc != first")
-               .groupBy("doc").agg(F.collect_set("line").alias("lines")))
+               .groupBy("doc", "row").agg(F.collect_set("line").alias("lines")))
 
     @F.pandas_udf("text STRING, n_lines BIGINT, n_dropped BIGINT")
     def without(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
@@ -117,5 +118,5 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
             rows.append(("\n".join(line for k, line in enumerate(all_lines) if k not in gone), len(all_lines), len(gone)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    return named.join(dropped, "doc", "left").select("id", without("text", "lines").alias("kept")).select(
+    return named.join(dropped, ["doc", "row"], "left").select("id", without("text", "lines").alias("kept")).select(
         F.col("id").alias(id_column), F.col("kept.text").alias(text_column), "kept.n_lines", "kept.n_dropped")

@@ -119,9 +119,15 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     has no other id.  Equal fingerprints are merged before the search, so exact copies cost
     nothing there.
     """
+    printed, named = _grouped(docs, id_column, text_column, shingle, max_distance)
+    return printed.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "group_id")
+
+
+def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """(id, row, fingerprint) per row, where ``row`` stands for id and text, and (fingerprint, group_id, root)."""
     if not 0 <= max_distance <= 3:
         raise ValueError(f"max_distance must be 0 to 3, not {max_distance}")
-    printed = stage_table(docs.select(F.col(id_column).alias("id"),
+    printed = stage_table(docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("row"),
                                       fingerprint(F.col(text_column), shingle).alias("fingerprint")),
                           "fingerprints")
     firsts = printed.groupBy("fingerprint").agg(F.min("id").alias("first"))
@@ -130,18 +136,19 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     rooted = firsts.join(roots, "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("group_id"))
-    named = rooted.join(groups, "root").select("fingerprint", "group_id")
-    return printed.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "group_id")
+    return printed, rooted.join(groups, "root").select("fingerprint", "group_id", "root")
 
 
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays.
 
-    Rows that repeat an id count as one document, of which one row stays.  Rows without an
-    id cannot be told apart and all stay.
+    Of different texts with that id, one stays.  Rows that repeat id and text count as one
+    document.  Rows without an id cannot be told apart and all stay.
     """
-    groups = near_copy_groups(docs, id_column, text_column, shingle, max_distance)
-    leaders = groups.where(F.col(id_column) == F.col("group_id")).select(id_column)
-    named = docs.where(F.col(id_column).isNotNull()).join(leaders, id_column, "left_semi")
-    return named.dropDuplicates([id_column]).select(docs.columns).union(docs.where(F.col(id_column).isNull()))
+    printed, groups = _grouped(docs, id_column, text_column, shingle, max_distance)
+    leaders = (printed.where("id IS NOT NULL").join(groups, "fingerprint").groupBy("root")
+               .agg(F.min(F.struct("id", "row")).alias("first")).select("first.row"))
+    rows = docs.where(F.col(id_column).isNotNull()).select(F.struct("*").alias("doc"), F.xxhash64(id_column, text_column).alias("row"))
+    named = rows.join(leaders, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
+    return named.union(docs.where(F.col(id_column).isNull()))

@@ -26,6 +26,8 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 #: Elements that are never part of the main text.
 FURNITURE = {"nav", "header", "footer", "aside", "form", "head", "button", "select", "svg", "dialog", "object", "menu",
              *RAW}
+#: Words that begin class names about what surrounds an element or is missing.
+DESCRIBING = {"has", "is", "no", "with", "without"}
 #: Words in class, id and role values that mark menus, notices, adverts, comments and the like.
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -52,6 +54,16 @@ class Node:
         return [part for part in self.parts if isinstance(part, Node)]
 
 
+def names_furniture(name: str) -> bool:
+    """Whether a class, id or role such as main-menu or sidebar_left names furniture.
+
+    The first and the last word can tell, but has-sidebar and no-comments describe what is
+    around an element or missing.
+    """
+    words = [word for word in re.split(r"[^a-z]+", name) if word]
+    return bool(words) and words[0] not in DESCRIBING and not FURNITURE_NAMES.isdisjoint((words[0], words[-1]))
+
+
 def parse(page: str) -> Node:
     """The page as a tree of block-level elements; unclosed and stray tags are tolerated."""
     root = Node("page")
@@ -85,13 +97,12 @@ def parse(page: str) -> Node:
             continue
         if tag in VOID:
             continue
-        names = {word for found in NAMES.findall(match[3]) for word in re.split(r"[^a-z]+", "".join(found).lower())}
+        names = {name for found in NAMES.findall(match[3]) for name in "".join(found).lower().strip("\"'").split()}
         if stack[-1].label in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or stack[-1].label == tag and tag in (
                 "li", "dd", "dt", "tr", "td", "th", "option"):
             stack.pop()  # their end tags may be left out
-        main = tag in ("article", "main") or "main" in names and tag != "body"
-        node = Node(tag, tag in FURNITURE or not main and tag not in ("html", "body") and bool(names & FURNITURE_NAMES),
-                    main)
+        main = tag in ("article", "main") or tag != "body" and not names.isdisjoint(("main", "main-content"))
+        node = Node(tag, tag in FURNITURE or not main and tag not in ("html", "body") and any(map(names_furniture, names)), main)
         stack[-1].parts.append(node)
         if not match[3].endswith("/"):
             stack.append(node)
