@@ -18,6 +18,11 @@ AT_ONCE = 1 << 13
 #: Shingles of the texts that are compared in one task; larger clusters are compared block by block.
 BLOCK_SHINGLES = 1 << 21
 
+#: Bits of the map that tells which texts are in clusters.  It is sent to all tasks and never larger than 16 MB.
+MAP_BITS = 1 << 27
+#: Bits in one row of Spark's bitmaps.
+ROW_BITS = 1 << 15
+
 _DICE = np.random.default_rng(20)
 _SCATTER = _DICE.integers(0, 1 << 63, CHUNKS * SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
 _COMBINE = _DICE.integers(0, 1 << 63, CHUNKS * SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -107,6 +112,19 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _mostly_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``rows`` whose ``text_hash`` is among those of ``members``, and a few others.
+
+    It spares the shuffle of the texts that are like no other.
+    """
+    place = F.pmod("text_hash", F.lit(MAP_BITS))
+    bit = (place % ROW_BITS).cast("int")
+    bitmap = members.groupBy(F.floor(place / ROW_BITS).alias("map_row")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("map_row", F.floor(place / ROW_BITS)).join(F.broadcast(bitmap), "map_row")
+            .where(F.getbit(byte, bit % 8) == 1).drop("map_row", "bits"))
+
+
 def _linked(rows: DataFrame, length: int, percent: int) -> DataFrame:
     def of(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop_duplicates("node")
@@ -153,8 +171,9 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
     dealt = placed.join(blocks, "cluster").select(
         "cluster", "node", F.col("one.id").alias("key"), "one.text_hash",
         F.transform(others, lambda other: F.struct(F.least(block, other), F.greatest(block, other))).alias("all_blocks"))
-    texts = docs.select(F.col(id_column).alias("id"), text.alias("text")).join(
-        dealt, F.col("id").eqNullSafe(F.col("key")) & (F.xxhash64("text") == F.col("text_hash")))
+    hashed = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    texts = _mostly_members(hashed, dealt).withColumnRenamed("text_hash", "hash").join(
+        dealt, F.col("id").eqNullSafe(F.col("key")) & (F.col("hash") == F.col("text_hash")))
     links = _linked(texts.select("cluster", "node", "text", F.explode("all_blocks").alias("blocks")), shingle, percent)
     roots = connected_components(links).toDF("node", "root")
 
