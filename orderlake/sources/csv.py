@@ -9,6 +9,9 @@ a later step selects (Spark's CSV parser only decodes the columns a query needs)
 
 from __future__ import annotations
 
+import csv
+import re
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -67,17 +70,6 @@ def split_fields(record: Column) -> Column:
     return F.transform(F.split(record, _FIELD_SPLIT, -1), _unquote)
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Physical records with file name, split start and a within-split position."""
-    try:
-        lines = spark.read.text(path)
-    except AnalysisException as error:
-        raise _not_found(path, error) from error
-    return lines.select(F.col("value").alias("record"), F.col("_metadata.file_name").alias("file_name"),
-                        F.col("_metadata.file_block_start").alias("_start"),
-                        F.monotonically_increasing_id().alias("_pos"))
-
-
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """Non-empty files matching ``path`` (a glob): path, file_name and length.
 
@@ -91,16 +83,37 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
             .select("path", F.col("_metadata.file_name").alias("file_name"), "length"))
 
 
+def first_record(spark: SparkSession, path: str) -> list[str]:
+    """The fields of a file's first record as written; none if all its lines are blank.
+
+    Blank lines before it are passed over.  Quoted names may hold commas, doubled quotes and
+    line breaks.  Lines are read from the file's start until the record is complete.
+    """
+    count = 16
+    while True:
+        lines = [row.value.removeprefix(_BOM) for row in spark.read.text(path).take(count)]
+        reader = csv.reader(f"{line}\n" for line in lines)
+        record = next(filter(None, reader), [])
+        if reader.line_num < count:
+            return record
+        count *= 8
+
+
 def file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Per non-empty file: the fields of its first record, whole and as written, a leading
-    byte-order mark removed.
-
-    A quoted name may hold commas and doubled quotes.  The first line of a file is the one
-    at the least position in its first split, found by a pre-aggregated minimum."""
-    lines = _records(spark, path).where("_start = 0")
-    first = lines.groupBy("file_name").agg(F.min_by("record", "_pos").alias("record"))
-    clean = F.regexp_replace("record", f"^{_BOM}|\\r$", "")
-    return first.select("file_name", split_fields(clean).alias("header"))
+    """Per non-empty file: the fields of its first record, a leading byte-order mark removed.
+
+    Each file takes a small job that reads its start only; eight files are read at a time.
+    """
+    files = list_files(spark, path).select("path", "file_name").collect()
+    with ThreadPoolExecutor(8) as pool:
+        headers = pool.map(lambda file: first_record(spark, _literal(file.path)), files)
+        rows = [(file.file_name, header) for file, header in zip(files, headers)]
+    return spark.createDataFrame(rows, "file_name STRING, header ARRAY<STRING>")
+
+
+def _literal(path: str) -> str:
+    """A path in which no character stands for others."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
 def check_headers(spark: SparkSession, path: str, expected: list[str]) -> DataFrame:

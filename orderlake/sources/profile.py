@@ -4,7 +4,7 @@ Files are listed with the ``binaryFile`` source selecting only path and length (
 contents are never loaded), so zero-byte files can be left out; names starting with '_'
 or '.' are hidden by Spark's file listing.  Records are counted with a multi-line CSV
 scan (a quoted line break does not end a record, blank lines are not records), and the
-header fields come from the first record of each file, read from its first bytes only.
+header fields come from the first record of each file, after which reading stops.
 """
 
 from __future__ import annotations

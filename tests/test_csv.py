@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +152,14 @@ def test_failed_casts_are_null_and_named(spark):
     assert [(row.id, row.n, row["at"] and str(row["at"]), row.failed_casts) for row in found.collect()] == [
         (" a ", 7, "2017-01-05 10:00:00", []), ("b", None, None, ["n", "at"]), (None, None, None, []),
         ("c", 1, "2017-01-05 00:00:00", [])]
+
+
+def test_headers_are_what_the_multi_line_reader_sees(spark, scratch_dir):
+    write(scratch_dir, "blank first.csv", "\n\na,b\n1,2\n")
+    write(scratch_dir, "line[1].csv", '"first\nname","say ""hi"", all",,x\r\n1,2,3,4\r\n')
+    write(scratch_dir, "mark.csv", "\ufeffp,q\n")
+    write(scratch_dir, "only_blank.csv", "\n\n")
+    write(scratch_dir, "long.csv", "\n" * 40 + '"' + "a\n" * 500 + '",b\n1,2\n')
+    found = {unquote(row.file_name): row.header for row in csvsrc.file_headers(spark, os.path.join(scratch_dir, "*.csv")).collect()}
+    assert found == {"blank first.csv": ["a", "b"], "line[1].csv": ["first\nname", 'say "hi", all', "", "x"],
+                     "mark.csv": ["p", "q"], "only_blank.csv": [], "long.csv": ["a\n" * 500, "b"]}
