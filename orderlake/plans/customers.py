@@ -145,7 +145,7 @@ class AddressSnapshot:
         batch = stage_table(batch.select(*VERSION_COLUMNS, self.bucket), "address-changes")
         buckets = parts_of(batch)
         latest = merge_change_batch(self.stored.read("latest", buckets), batch)
-        self.stored.commit(latest=Change(latest.select("*", self.bucket), buckets, replaces=True))
+        self.stored.commit(latest=Change(latest.select("*", self.bucket), buckets or [0], replaces=True))
 
     def current(self) -> DataFrame:
         return current_rows(self.stored.read("latest"), ADDRESS, KEY)
@@ -179,7 +179,7 @@ class StoredHistory:
         history = address_history(versions).select("*", self.bucket)
         if seen is not None:
             history = self.stored.read("history", buckets).join(persons, KEY, "left_anti").unionByName(history)
-        self.stored.commit(versions=Change(batch, buckets), history=Change(history, buckets, replaces=True))
+        self.stored.commit(versions=Change(batch, buckets or [0]), history=Change(history, buckets or [0], replaces=True))
 
     def read(self) -> DataFrame:
         return self.stored.read("history").drop("part")

@@ -98,9 +98,9 @@ class SilverOrdersUpsert:
             rows, old = rows.select("*", month), self.stored.read(name, months)
             if old is not None:
                 rows = old.join(ids, "order_id", "left_anti").unionByName(rows)
-            return Change(rows, months, replaces=True)
+            return Change(rows, months or [0], replaces=True)
 
-        self.stored.commit(rows=Change(new, parts_of(new)), silver=updated("silver", build.kept),
+        self.stored.commit(rows=Change(new, parts_of(new) or [0]), silver=updated("silver", build.kept),
                            quarantine=updated("quarantine", build.quarantined))
         return self.stored.read("silver").drop("part")
 

@@ -90,7 +90,7 @@ def purchase_features(orders, customers, items, products, sellers, geolocation)
         F.coalesce("seller_state", F.lit("unknown")).alias("seller_state"),
         days_between("estimate", "purchase").alias("estimated_days"),
         haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng")).alias("distance_km"),
-        F.month(F.col("purchase")).cast("double").alias("purchase_month"),
+        F.month(utc_date("purchase")).cast("double").alias("purchase_month"),
         iso_weekday("purchase").cast("double").alias("weekday"), utc_hour("purchase").cast("double").alias("hour"),
         "lines", "sellers", "products", "price", "freight", "weight", "volume", "photos")
 
@@ -155,7 +155,7 @@ def review_examples(reviews, orders, items, payments, products, sellers, custome
              .withColumn("delivered", F.col("delivered_at").isNotNull().cast("double"))
              .withColumn("delivery_days", days_between("delivered_at", "purchase"))
              .withColumn("delay_days", days_between("delivered_at", "estimate"))
-             .withColumn("late", (F.to_date("delivered_at") > F.to_date("estimate")).cast("double"))
+             .withColumn("late", (utc_date("delivered_at") > utc_date("estimate")).cast("double"))
              .withColumn("carrier_days", days_between("carrier", "purchase"))
              .withColumn("approval_hours", days_between("approved", "purchase") * 24))
     rows = reviews.select("review_id", "order_id", "review_score", "review_creation_date").distinct()

@@ -60,3 +60,17 @@ def test_a_delivery_writes_only_the_parts_it_touches(spark, scratch_dir):
     written = sorted(sorted(part for part in os.listdir(os.path.join(scratch_dir, "t", run)) if part.startswith("part="))
                      for run in runs if run.startswith("run="))
     assert written == [["part=1"], ["part=1", "part=2", "part=3"], ["part=2"]]
+
+
+def test_empty_deliveries_give_empty_tables(spark, scratch_dir):
+    from orderlake.plans.customers import AddressSnapshot, StoredHistory, all_versions
+    from orderlake.plans.incremental import SilverOrdersUpsert
+    raw = RawTables(spark, data_dir("sf0.001"))
+    none = all_versions(raw.customers, raw.orders, raw.updates).where("false")
+    snapshot, history = AddressSnapshot(spark, f"{scratch_dir}/a"), StoredHistory(spark, f"{scratch_dir}/b")
+    snapshot.merge(none)
+    history.update(none)
+    silver = SilverOrdersUpsert(spark, f"{scratch_dir}/c", raw.customers)
+    assert silver.apply(raw.orders.where("false")).count() == silver.quarantined().count() == 0
+    assert snapshot.current().count() == history.read().count() == 0
+    assert silver.apply(raw.orders.limit(50)).count() > 0
