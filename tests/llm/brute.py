@@ -113,6 +113,20 @@ def similar_groups(texts: dict[int, str | None], length: int = 4, percent: int =
     return {key: (len(sets[key]), group[key]) for key in texts}
 
 
+def best_passage(text: str | None, item: str | None, length: int = 5) -> float:
+    """The highest similarity of any item-sized window of the text, shingles counted with repeats."""
+    def runs(value: str | None) -> list[tuple[str, ...]]:
+        words = re.findall("[^\\x00-/:-@\\[-`{-\\x7f]+", (value or "").lower())
+        return [tuple(words[k:k + length]) for k in range(max(1, len(words) - length + 1))] if words else []
+
+    theirs, own = Counter(runs(item)), runs(text)
+    size, best = theirs.total(), 0.0
+    for start in range(len(own) if size else 0):
+        window = Counter(own[start:start + size])
+        best = max(best, (window & theirs).total() / (window | theirs).total())
+    return best
+
+
 def near_words(words: list[str]) -> set[tuple[str, str]]:
     """All ordered pairs one insertion, deletion or replacement apart."""
     def near(one: str, other: str) -> bool:

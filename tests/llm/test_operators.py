@@ -203,6 +203,26 @@ def test_benchmark_passages(spark, docs):
     assert left.columns == rows.columns and {row.doc_id for row in left.collect()} == {0, 1, 5, 6}
 
 
+def test_benchmark_passages_in_any_order_equal_a_search_of_all_windows(spark):
+    dice = random.Random(11)
+    items = {k: prose(100 + k, words) for k, words in enumerate((6, 9, 16, 40, 60, 90))}
+    items[6] = " ".join(["row", "row", "row", "your", "boat"] * 8)
+    items[7] = items[5] + " " + prose(200, 4)
+    texts = []
+    for words in [item.split() for item in items.values()] * 6:
+        half, cut = len(words) // 2, dice.randrange(len(words))
+        texts += [" ".join(part) for part in (
+            words[half:] + words[:half], words[cut:] + ["then"] + words[:cut], words[:cut] + ["so"] * dice.randint(1, 9) + words[cut:],
+            words[dice.randrange(1 + len(words) // 5):], words * 3)]
+    texts = [f"{prose(k, dice.choice((0, 3, 50)))} {text} {prose(k + 900, dice.choice((0, 3, 50)))}" for k, text in enumerate(texts)]
+    rows = spark.createDataFrame([*enumerate(texts), (None, texts[0]), (0, texts[0])], "doc_id BIGINT, text STRING")
+    benchmark = spark.createDataFrame([*items.items(), (3, items[3])], "item_id INT, text STRING")
+    found = {(row.doc_id, row.item_id): round(row.similarity, 9) for row in decontamination.find_benchmark(rows, benchmark).collect()}
+    expected = {(k, item): round(best, 9) for k, text in [*enumerate(texts), (None, texts[0])]
+                for item, own in items.items() if (best := brute.best_passage(text, own)) >= 0.8}
+    assert found == expected and len(expected) > 100
+
+
 def test_page_text(spark):
     article = ("<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1>"
                "<p>one <b>two<br>three<p>four</p><div class=comments>me too</div><script>x='</p>'</script></article><footer>f</footer>")
