@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.llm import decontamination, mixing, near_copies, quality, queries
@@ -32,17 +33,23 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeats and drops documents until the sources have their target shares.
-
-    The rows need no order here, as the next stage writes them by document id.
-    """
-    return mixing.mix(docs, queries.MIX_WEIGHTS, in_order=False)
+    """Repeats and drops documents until the sources have their target shares, in mixed order."""
+    return mixing.mix(docs, queries.MIX_WEIGHTS)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Writes the token files and returns their index."""
+    """Writes the token files and returns their index.
+
+    Documents read from files keep the order in which they are stored there, which is that of
+    the mix.  Others are written by id.
+    """
     path = job_folder(spark, "orderlake", f"corpus-{uuid.uuid4().hex}")
-    write_token_files(docs, path, queries.tokenizer_file(), queries.END_ID)
+    order = ("_metadata.file_name", "_metadata.row_index")
+    try:
+        docs.select(*order)
+    except AnalysisException:
+        order = ()
+    write_token_files(docs, path, queries.tokenizer_file(), queries.END_ID, order=order)
     return read_token_files(spark, path)
 
 

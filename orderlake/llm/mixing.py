@@ -135,23 +135,21 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, limi
 
 
 def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, limit: float = 2.0, seed: int = 17,
-        id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-        in_order: bool = True) -> DataFrame:
+        id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """The mixed documents with their columns unchanged, one row per copy taken.
 
     The last copy of a source can be cut; it then holds the words taken, joined by spaces.
-    ``in_order`` deals the rows out by slot, so files are written in the order of the mix.
+    The rows are dealt out by slot, so files written from them are in the order of the mix.
     """
     plan = plan_mix(docs, weights, share, limit, seed, id_column, text_column, source_column)
-    taken = plan.where("taken > 0").select(
-        F.col("id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"),
-        F.col("size").alias("_size"), F.col("copies").alias("_copies"))
-    text = F.col(text_column)
-    rows = docs.join(taken, F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
-                     & F.col(source_column).eqNullSafe(F.col("_source"))).select(
-        *docs.columns, "_size", F.explode("_copies").alias("_copy"))
-    if in_order:
-        rows = rows.repartitionByRange("_copy.slot").sortWithinPartitions("_copy.slot")
-    cut = F.array_join(F.slice(words(text), 1, F.col("_copy.words").cast("int")), " ")
-    return rows.withColumn(text_column, F.when(F.col("_copy.words") < F.col("_size"), cut).otherwise(text)).select(
-        docs.columns)
+    key = ("id", "source", "text_hash")
+    taken = plan.where("taken > 0").select(F.struct(*key).alias("row"), "size", "copies")
+    # a struct equals another one also where both hold NULLs
+    rows = docs.select(F.struct("*").alias("doc"), F.col(text_column).alias("text"), F.struct(
+        F.col(id_column).alias("id"), F.col(source_column).alias("source"), F.xxhash64(text_column).alias("text_hash")).alias("row"))
+    copies = rows.join(taken, "row").select("doc", "text", "row", "size", F.explode("copies").alias("copy"))
+    placed = copies.repartitionByRange("copy.slot").sortWithinPartitions("copy.slot", "copy.copy", "row.text_hash", "row.id")
+    cut = F.array_join(F.slice(words(F.col("text")), 1, F.col("copy.words").cast("int")), " ")
+    text = F.when(F.col("copy.words") < F.col("size"), cut).otherwise(F.col("text"))
+    return placed.select(*[text.alias(name) if name == text_column else F.col("doc").getField(name).alias(name)
+                           for name in docs.columns])

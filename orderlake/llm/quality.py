@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +71,17 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_dup_lines": lambda text, own: repeated_lines(text),
 }
 
+#: What each measure goes through, in characters and words, as an estimate of its cost.
+STEPS: dict[str, Callable[[Column, Column], Column]] = {
+    "n_words": lambda text, own: F.lit(1),
+    "word_chars": lambda text, own: F.length(text),
+    "distinct_words": lambda text, own: F.size(own),
+    "n_repeat_words": lambda text, own: WINDOW * F.size(own),
+    "n_symbols": lambda text, own: len(SYMBOLS) * F.length(text),
+    "n_lines": lambda text, own: F.length(text),
+    "n_dup_lines": lambda text, own: 2 * F.length(text),
+}
+
 #: The limits every document must meet: 20 words, and at most 30 % of them in repeated runs.
 BASE_RULES = (
     Rule("few_words", ("n_words",), lambda words: words < 20),
@@ -100,23 +111,24 @@ def first_failure(text: Column, rules: Sequence[Rule]) -> Column:
 
 def by_rejection_per_cost(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text",
                           sample_rows: int = 500) -> list[Rule]:
-    """The rules in the order in which a cascade rejects most documents per second spent.
+    """The rules in the order in which a cascade rejects most documents per step taken.
 
-    Cost and rejections are measured on a sample of ``sample_rows`` documents.  The order
-    changes how long a cascade takes, never which documents pass, so a small sample does.
+    Steps and rejections are counted on a sample: the ``sample_rows`` texts of smallest hash and
+    their copies.  So the order is the same in every run and for every layout of the files.  It
+    changes how long a cascade takes and which of several failed rules is named, never which
+    documents pass.  The sample stays in its tasks; one row of counts is collected.
     """
-    sample = docs.select(F.coalesce(text_column, F.lit("")).alias("text")).take(sample_rows)
-    if not sample:
+    hashed = docs.select(F.coalesce(text_column, F.lit("")).alias("text")).withColumn("place", F.xxhash64("text"))
+    last = hashed.select("place").orderBy("place").limit(sample_rows).agg(F.max("place")).first()[0]
+    if last is None:
         return list(rules)
-    rows = docs.sparkSession.createDataFrame(sample, "text STRING").coalesce(1)
-
-    def rate(rule: Rule) -> float:
-        rejected = rows.agg(F.count(first_failure(F.col("text"), [rule])))
-        rejected.first()  # the first run also compiles the rule
-        began = time.perf_counter()
-        return rejected.first()[0] / (time.perf_counter() - began)
-
-    return sorted(rules, key=rate, reverse=True)
+    sample = hashed.where(F.col("place") <= last).select("text", words(F.col("text")).alias("words"))
+    text, own = F.col("text"), F.col("words")
+    counts = sample.agg(*[value for rule in rules for value in (
+        F.count_if(rule.fails(*[MEASURES[name](text, own).cast("bigint") for name in rule.measures])),
+        F.sum(reduce(add, [STEPS[name](text, own) for name in rule.measures]).cast("bigint")))]).first()
+    rates = {rule.name: counts[2 * k] / max(counts[2 * k + 1], 1) for k, rule in enumerate(rules)}
+    return sorted(rules, key=lambda rule: rates[rule.name], reverse=True)
 
 
 def keep_good(docs: DataFrame, text_column: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -128,17 +140,21 @@ def keep_good(docs: DataFrame, text_column: str = "text", rules: Sequence[Rule]
     return docs.where(first_failure(F.coalesce(text_column, F.lit("")), order).isNull())
 
 
-def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-            rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Every document's measures and the rule that rejects it, one row per input row.
+def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rules: Sequence[Rule] = RULES,
+            wanted: Sequence[str] = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) -> DataFrame:
+    """Every document's ``wanted`` measures and the rule that rejects it, one row per input row.
 
-    Returns the id, all of ``MEASURES`` and ``failed_rule`` (NULL if the document is good).
-    Each measure is wanted here, so it is computed once and the cascade reads the results.
-    A NULL text has no words.
+    ``failed_rule`` is NULL if the document is good.  The wanted measures are computed for all
+    documents, once.  What only rules need is computed when the cascade gets there, so not for
+    documents that an earlier rule rejects.  A NULL text has no words.
     """
     order = by_rejection_per_cost(docs, rules, text_column)
-    measured = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).select(
-        "id", let(F.struct("text", words(F.col("text")).alias("words")), lambda row: F.struct(*[
-            of(row["text"], row["words"]).cast("bigint").alias(name) for name, of in MEASURES.items()])).alias("own"))
-    return measured.select(F.col("id").alias(id_column), "own.*",
-                           cascade(order, lambda name: F.col(f"own.{name}")).alias("failed_rule"))
+    split = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).withColumn(
+        "words", words(F.col("text")))
+
+    def of(name: str) -> Column:
+        return MEASURES[name](F.col("text"), F.col("words")).cast("bigint")
+
+    measured = split.select("*", F.struct(*[of(name).alias(name) for name in wanted]).alias("own"))
+    return measured.select(F.col("id").alias(id_column), "own.*", cascade(
+        order, lambda name: F.col(f"own.{name}") if name in wanted else of(name)).alias("failed_rule"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,17 +113,21 @@ def _shards(tokenizer_file: str, end_id: int):
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
-                      id_column: str = "doc_id", text_column: str = "text") -> None:
+                      id_column: str = "doc_id", text_column: str = "text", order: Sequence[str] = ()) -> None:
     """Encode every text, append ``end_id`` and write the ids to ``path`` in ascending id order.
 
+    ``order`` names other columns to sort by.  Rows that are equal in them stand in any order.
+
     The folder holds Parquet rows of about ``SHARD_IDS`` ids each: the ids as one binary
     array, the document ids, and the documents' ends as ``Boundaries``.  Parquet is only the
     container: it brings commits that survive lost tasks and works on every store that Spark
-    writes.  Documents are dealt out by ranges of their id, so no task holds more than its
+    writes.  Documents are dealt out by ranges of the order, so no task holds more than its
     range.  NULL texts count as empty and give the end id alone; NULL ids come first.
     """
-    (docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-     .repartitionByRange("id").sortWithinPartitions("id")
+    places = [F.col(f"place_{k}") for k in range(len(order))] or [F.col("id")]
+    (docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"),
+                 *[F.col(name).alias(f"place_{k}") for k, name in enumerate(order)])
+     .repartitionByRange(*places).sortWithinPartitions(*places).select("id", "text")
      .mapInPandas(_shards(tokenizer_file, end_id), SHARD_SCHEMA)
      .write.option("parquet.block.size", 16 << 20).parquet(path))
 

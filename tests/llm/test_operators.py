@@ -72,6 +72,15 @@ def test_quality_measures_and_cascade(spark, docs):
     assert {row.doc_id for row in good.collect()} == {key for key, (rule,) in verdicts.items() if rule is None} >= {5, 9}
 
 
+def test_the_cascade_stops_at_the_first_failure_and_keeps_its_order(spark, docs):
+    broken = quality.Rule("broken", ("n_lines",), lambda lines: F.raise_error(F.lit("evaluated")).cast("boolean"))
+    short = docs.where("doc_id IN (1, 3, 4)")
+    failed = short.select(quality.first_failure(F.col("text"), [quality.BASE_RULES[0], broken]).alias("rule"))
+    assert {row.rule for row in failed.collect()} == {"few_words"}
+    orders = [[rule.name for rule in quality.by_rejection_per_cost(rows, sample_rows=15)] for rows in (docs, docs.repartition(7))]
+    assert orders[0] == orders[1] and orders[0][0] == "few_words" and len(orders[0]) == len(quality.RULES)
+
+
 def test_near_copy_groups(spark, docs):
     groups = by_id(near_copies.near_copy_groups(docs), "doc_id", "fingerprint", "group_id")
     prints = {key: brute.simhash(text) for key, text in enumerate(TEXTS)}
