@@ -76,11 +76,12 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, min_similarity: float
 
     # a struct equals another one also where both ids are NULL
     text = F.col(text_column)
-    read = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash")).alias("row"),
-                       shingles(folded_words(text), SHINGLE).alias("all"))
-    met = stage_table(read.select("row", F.explode("all").alias("one")).join(rare, "one").select("row", "target").distinct()
+    read = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash")).alias("row"), text.alias("text"))
+    all_ones = shingles(folded_words(F.col("text")), SHINGLE)
+    met = stage_table(read.select("row", F.explode(all_ones).alias("one")).join(rare, "one").select("row", "target").distinct()
                       .groupBy("row").agg(F.collect_list("target").alias("targets")), "benchmark-texts")
-    texts = stage_table(read.join(met, "row").dropDuplicates(["row"]), "benchmark-text-shingles")
+    texts = stage_table(read.join(met, "row").dropDuplicates(["row"]).select("row", "targets", all_ones.alias("all")),
+                        "benchmark-text-shingles")
     shared = (texts.select("row", "targets", F.size("all").alias("size"), F.posexplode("all").alias("at", "one"))
               .join(ones.distinct(), "one").where(F.array_contains("targets", F.col("target")))
               .groupBy("row", "target", "length", "size").agg(F.sort_array(F.collect_list("at")).alias("places")))
