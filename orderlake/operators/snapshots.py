@@ -2,79 +2,59 @@
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderlake.session import job_folder
 
+#: The part in which a table without any rows is stored.
+NO_PART = -2
 
-#: A line of the log: in ``step``, ``run`` wrote rows of ``part``, besides or instead of those there.
-LOG = "step INT, name STRING, run STRING, part INT, replaces BOOLEAN, columns STRING"
 
+class DeliveredTables:
+    """Rows as they are delivered, and the tables made from them.
 
-@dataclass(frozen=True)
-class Change:
-    """Rows for some parts of a stored table, added to what is there or replacing it."""
-
-    rows: DataFrame
-    parts: Collection[int]
-    replaces: bool = False
-
-
-class StoredTables:
-    """Tables that a job keeps in a shared folder and changes together, step by step.
-
-    The rows of a table are kept in parts, numbered by their column ``part``: a day, a month
-    or a bucket of keys.  A step only writes the parts it changes, in a new folder for each
-    run, and reads none but those it asks for.  It takes effect for all tables at once, when
-    its lines are added to the log.  A run that stops before leaves files that nothing reads,
-    so it can be repeated, also by a new session that opens the same folder.
-
-    The log has one line per step and part; it is all that the driver holds.
+    All are plain Parquet, partitioned by their column ``part``: a month or a bucket of keys.
+    ``build`` makes the tables, by name, from all rows of some parts.  A delivery adds its
+    rows and replaces the partitions that it touches.  No table is made from its own earlier
+    rows, so a delivery that stopped half-way is repeated under its name and then complete.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, build: Callable[[DataFrame], dict[str, DataFrame]]):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        try:
-            self.log = spark.read.schema(LOG).parquet(f"{self.folder}/log").collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            self.log = []
-
-    def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame | None:
-        """The current rows of a table or of some of its parts; None before its first step."""
-        lines = [line for line in self.log if line.name == name]
-        if not lines:
-            return None
-        since = {line.part: line.step for line in sorted(lines, key=lambda line: line.step) if line.replaces}
-        live = [f"{line.run}/{line.part}" for line in lines
-                if line.step >= since.get(line.part, 0) and (parts is None or line.part in parts)]
-        columns = StructType.fromJson(json.loads(lines[0].columns)).add("run", "string").add("part", "integer")
-        # both are folder names, so Spark reads no other folders
-        return (self.spark.read.schema(columns).parquet(f"{self.folder}/{name}")
-                .where(F.concat_ws("/", "run", "part").isin(live)).drop("run"))
-
-    def commit(self, **changes: Change) -> None:
-        """Write the changes, by table name, as one step."""
-        step, run, lines = max((line.step for line in self.log), default=0) + 1, f"run-{uuid.uuid4().hex}", []
-        for name, change in changes.items():
-            (change.rows.hint("rebalance", F.col("part")).write.partitionBy("part")
-             .parquet(f"{self.folder}/{name}/run={run}"))
-            columns = change.rows.drop("part").schema.json()
-            lines += [(step, name, run, part, change.replaces, columns) for part in sorted(change.parts)]
-        if lines:
-            added = self.spark.createDataFrame(lines, LOG).coalesce(1)
-            added.write.mode("append").parquet(f"{self.folder}/log")
-            self.log += added.collect()
+        self.build = build
+
+    def add(self, rows: DataFrame, delivery: str | int | None = None) -> set[int]:
+        """Add rows with a column ``part`` and return the parts they touch.
+
+        A delivery of a name that was there before replaces its rows of these parts.
+        """
+        rows = stage_table(rows.withColumn("delivery", F.lit(str(uuid.uuid4() if delivery is None else delivery))), "delivery")
+        parts, path = parts_of(rows), f"{self.folder}/delivered"
+        if parts:
+            replace_partitions(rows, path, "part", "delivery")
+            rows = self.spark.read.schema(rows.schema).option("basePath", path).parquet(
+                *[f"{path}/part={part}" for part in sorted(parts)])
+        # one more row per part, so that a part whose rows are all gone is replaced too
+        marks = self.spark.createDataFrame([(part, False) for part in parts or {NO_PART}], "part INT, filled BOOLEAN")
+        for name, table in self.build(rows).items():
+            replace_partitions(table.withColumn("filled", F.lit(True)).unionByName(marks, allowMissingColumns=True),
+                               f"{self.folder}/{name}", "part")
+        return parts
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table with their ``part``; valid until the next delivery."""
+        return self.spark.read.parquet(f"{self.folder}/{name}").where("filled").drop("filled")
+
+
+def replace_partitions(rows: DataFrame, path: str, *by: str) -> None:
+    """Write ``rows`` in place of the partitions they belong to; all others stay as they are."""
+    (rows.hint("rebalance", *map(F.col, by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(path))
 
 
 def parts_of(rows: DataFrame) -> set[int]:

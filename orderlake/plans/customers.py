@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.history import as_of, current_rows, latest_versions, scd2_intervals
 from orderlake.operators.sequence import largest_group
-from orderlake.operators.snapshots import Change, StoredTables, key_bucket, parts_of, stage_table
+from orderlake.operators.snapshots import DeliveredTables, key_bucket
 from orderlake.plans.analytics import person_orders
 from orderlake.plans.layers import table_name, write_table
 from orderlake.sources.raw import RawTables
@@ -134,60 +134,52 @@ def merge_change_batch(state: DataFrame | None, batch_versions: DataFrame) -> Da
 class AddressSnapshot:
     """The latest version of every person's address, stored in buckets of persons.
 
-    Deletes stay as markers.  Merging a batch writes only the buckets of its persons.
+    Deletes stay as markers.  A batch replaces only the buckets of its persons.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
-        self.stored = StoredTables(spark, folder)
         self.bucket = key_bucket(KEY, buckets)
+        self.tables = DeliveredTables(spark, folder, lambda versions: {
+            "latest": merge_change_batch(None, versions).select("*", self.bucket)})
 
-    def merge(self, batch: DataFrame) -> None:
-        batch = stage_table(batch.select(*VERSION_COLUMNS, self.bucket), "address-changes")
-        buckets = parts_of(batch)
-        latest = merge_change_batch(self.stored.read("latest", buckets), batch)
-        self.stored.commit(latest=Change(latest.select("*", self.bucket), buckets or [0], replaces=True))
+    def merge(self, batch: DataFrame, name: str | int | None = None) -> None:
+        self.tables.add(batch.select(*VERSION_COLUMNS, self.bucket), name)
 
     def current(self) -> DataFrame:
-        return current_rows(self.stored.read("latest"), ADDRESS, KEY)
+        return current_rows(self.tables.read("latest"), ADDRESS, KEY)
 
 
 def apply_change_batches(spark: SparkSession, folder: str, batches: list[DataFrame]) -> DataFrame:
     """Apply version batches one after another, persisting the snapshot after each; returns
     the final live snapshot."""
     snapshot = AddressSnapshot(spark, folder)
-    for batch in batches:
-        snapshot.merge(batch)
+    for number, batch in enumerate(batches):
+        snapshot.merge(batch, number)
     return snapshot.current()
 
 
 class StoredHistory:
     """The type 2 address history and the versions it comes from, stored in buckets of persons.
 
-    Only persons touched by a batch are rebuilt, from all of their versions, so a late change
-    is placed by its time (intervals split or closed).  The others' history is carried over.
+    Only the buckets touched by a batch are rebuilt, from all of their versions, so a late
+    change is placed by its time (intervals split or closed).
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
-        self.stored = StoredTables(spark, folder)
         self.bucket = key_bucket(KEY, buckets)
+        self.tables = DeliveredTables(spark, folder, lambda versions: {
+            "history": address_history(versions.select(*VERSION_COLUMNS).distinct()).select("*", self.bucket)})
 
-    def update(self, batch: DataFrame) -> None:
-        batch = stage_table(batch.select(*VERSION_COLUMNS, self.bucket).distinct(), "address-versions")
-        buckets, persons = parts_of(batch), batch.select(KEY).distinct()
-        seen = self.stored.read("versions", buckets)
-        versions = batch if seen is None else seen.join(persons, KEY, "left_semi").unionByName(batch)
-        history = address_history(versions).select("*", self.bucket)
-        if seen is not None:
-            history = self.stored.read("history", buckets).join(persons, KEY, "left_anti").unionByName(history)
-        self.stored.commit(versions=Change(batch, buckets or [0]), history=Change(history, buckets or [0], replaces=True))
+    def update(self, batch: DataFrame, name: str | int | None = None) -> None:
+        self.tables.add(batch.select(*VERSION_COLUMNS, self.bucket), name)
 
     def read(self) -> DataFrame:
-        return self.stored.read("history").drop("part")
+        return self.tables.read("history").drop("part")
 
 
 def maintain_history(spark: SparkSession, folder: str, batches: list[DataFrame]) -> DataFrame:
     """Apply version batches in order to a stored history; returns the final history."""
     history = StoredHistory(spark, folder)
-    for batch in batches:
-        history.update(batch)
+    for number, batch in enumerate(batches):
+        history.update(batch, number)
     return history.read()

@@ -1,108 +1,89 @@
 """Incremental maintenance of the daily sales mart and of silver orders.
 
-Both keep their inputs so far and their outputs in a shared folder (see
-:class:`~orderlake.operators.snapshots.StoredTables`) and recompute only
-what a delivery touches: the purchase dates of new order lines, or the order ids of new
-order rows.  Untouched dates and orders keep their rows, a repeated delivery changes
-nothing, and after the last delivery the outputs equal a full rebuild.
+Both keep all rows delivered so far in a shared folder (see
+:class:`~orderlake.operators.snapshots.DeliveredTables`) and make only those partitions of
+their tables anew that a delivery touches: months of sales, or buckets of order ids.  All
+others keep their files, a repeated delivery changes nothing, and after the last
+delivery the tables equal a full rebuild.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import month_number, utc_date
-from orderlake.operators.snapshots import Change, StoredTables, parts_of, stage_table
+from orderlake.operators.snapshots import DeliveredTables, key_bucket, replace_partitions
 from orderlake.plans.facts import order_facts
 from orderlake.plans.gold import sales_daily
-from orderlake.plans.layers import table_name, write_table
-from orderlake.plans.silver import ORDER_COLUMNS, collapse_orders, materialized, validate_orders
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, columns: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
+from orderlake.plans.layers import table_location, table_name, write_table
+from orderlake.plans.silver import ORDER_COLUMNS, build_orders, materialized
 
-def new_rows(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Distinct rows of ``batch`` not already in ``seen`` (NULL equal to NULL)."""
-    fresh = batch.distinct()
-    if seen is None:
-        return fresh
-    return fresh.join(seen, _null_safe_on(fresh, seen, batch.columns), "left_anti")
+#: The property of the gold table that names the folder it is kept current from.
+SOURCE = "orderlake.delivered"
 
 
 class SalesDailyRefresh:
     """The gold table of daily sales kept current as order lines are delivered.
 
-    ``orders`` is the (static) orders source.  Lines are stored by the month of their order, so
-    a delivery reads and adds to its own months only, and computes only its own days anew.
+    ``orders`` is the (static) orders source.  Lines, mart and gold table are partitioned by
+    month, and a delivery replaces only the months of its own lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
-        self.orders = orders
-        self.stored = StoredTables(spark, folder)
-        date = utc_date("purchase")
-        self.days = order_facts(orders).select("order_id", _day(date).alias("day"), month_number(date).alias("part"))
-
-    def apply(self, delivery: DataFrame) -> DataFrame:
-        """Add a delivery of lines and return the gold table."""
-        lines = stage_table(delivery.join(self.days, "order_id").select(*delivery.columns, "day", "part"),
-                            "delivered-lines")
-        fresh = stage_table(new_rows(lines, self.stored.read("lines", parts_of(lines))), "new-lines")
-        days = [row.day for row in fresh.select("day").distinct().collect()]
-        mart = self.stored.read("mart")
-        if days or mart is None:
-            months = parts_of(fresh)
-            before = self.stored.read("lines", months)
-            affected = fresh if before is None else before.where(F.col("day").isin(days)).unionByName(fresh)
-            rows = sales_daily(self.orders, affected).withColumn("part", F.lit(0))  # one row a day
-            if mart is not None:
-                rows = mart.where(~_day("sales_date").isin(days)).unionByName(rows)
-            self.stored.commit(lines=Change(fresh, months), mart=Change(rows, [0], replaces=True))
-        return write_table(self.stored.read("mart").drop("part"), table_name("gold", "sales_daily"))
-
-
-def _day(date: Column | str) -> Column:
-    return F.coalesce(F.unix_date(date), F.lit(-1))
+        self.spark = spark
+        self.months = order_facts(orders).select("order_id", month_number(utc_date("purchase")).alias("part"))
+        self.tables = DeliveredTables(spark, folder, lambda lines: {
+            "mart": sales_daily(orders, lines.drop("part", "delivery")).withColumn("part", month_number("sales_date"))})
+
+    def apply(self, delivery: DataFrame, name: str | int | None = None) -> DataFrame:
+        """Add a delivery of lines and return the daily sales from the gold table."""
+        months = self.tables.add(delivery.join(self.months, "order_id").select(*delivery.columns, "part"), name)
+        mart, gold = self.tables.read("mart"), table_name("gold", "sales_daily")
+        if self._is_source_of(gold):
+            replace_partitions(mart.where(F.col("part").isin(months)).withColumnRenamed("part", "month_number"),
+                               table_location(self.spark, gold), "month_number")
+            self.spark.catalog.recoverPartitions(gold)
+            self.spark.catalog.refreshTable(gold)
+        else:  # made by another job, or not there yet
+            write_table(mart.withColumnRenamed("part", "month_number"), gold, partition_by=["month_number"])
+            self.spark.sql(f"ALTER TABLE {gold} SET TBLPROPERTIES ('{SOURCE}' = '{self.tables.folder}')")
+        return self.spark.table(gold).drop("month_number")
+
+    def _is_source_of(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(table) and not self.spark.sql(f"SHOW TBLPROPERTIES {table}").where(
+            (F.col("key") == SOURCE) & (F.col("value") == self.tables.folder)).isEmpty()
+
+
+#: Parts of the stored orders.  With more of them, a small delivery touches a smaller share.
+BUCKETS = 32
 
 
 class SilverOrdersUpsert:
     """Silver orders and their quarantine kept current as raw order rows arrive.
 
-    For every non-NULL order id in a delivery the survivor is chosen again among all
-    rows ever seen for it, so a new row can replace a survivor or move an order between
-    silver and quarantine; rows with a NULL order id are quarantined as they arrive.
-    Both tables are stored by month of purchase, and only the months in which these orders
-    have rows are written again.
+    For every order id in a delivery the survivor is chosen again among all rows ever
+    delivered for it, so a new row can replace a survivor or move an order between silver and
+    quarantine; rows with a NULL order id are quarantined as they arrive.  Raw rows and both
+    tables are stored in buckets of order ids, and a delivery reads and writes only its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
-        self.customers = customers
-        self.stored = StoredTables(spark, folder)
-
-    def apply(self, delivery: DataFrame) -> DataFrame:
-        """Add a delivery of raw orders and return the silver orders."""
-        month = month_number(utc_date("order_purchase_timestamp")).alias("part")
-        new = stage_table(delivery.select(*ORDER_COLUMNS, month), "delivered-orders")
-        ids = new.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-        seen = self.stored.read("rows")
-        affected = stage_table(new if seen is None else seen.join(ids, "order_id", "left_semi").unionByName(new),
-                               "affected-orders")
-        months = parts_of(affected)
-        build = validate_orders(collapse_orders(affected), self.customers, materialized)
-
-        def updated(name: str, rows: DataFrame) -> Change:
-            rows, old = rows.select("*", month), self.stored.read(name, months)
-            if old is not None:
-                rows = old.join(ids, "order_id", "left_anti").unionByName(rows)
-            return Change(rows, months or [0], replaces=True)
-
-        self.stored.commit(rows=Change(new, parts_of(new) or [0]), silver=updated("silver", build.kept),
-                           quarantine=updated("quarantine", build.quarantined))
-        return self.stored.read("silver").drop("part")
+    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, buckets: int = BUCKETS):
+        self.bucket = key_bucket("order_id", buckets)
+
+        def build(rows: DataFrame) -> dict[str, DataFrame]:
+            orders = build_orders(rows, customers, materialized)
+            return {"silver": orders.kept.select("*", self.bucket), "quarantine": orders.quarantined.select("*", self.bucket)}
+
+        self.tables = DeliveredTables(spark, folder, build)
+
+    def apply(self, delivery: DataFrame, name: str | int | None = None) -> DataFrame:
+        """Add a delivery of raw orders and return the silver orders.
+
+        Name deliveries that may have to be repeated, as repeated rows count in the quarantine.
+        """
+        self.tables.add(delivery.select(*ORDER_COLUMNS, self.bucket), name)
+        return self.tables.read("silver").drop("part")
 
     def quarantined(self) -> DataFrame:
-        return self.stored.read("quarantine").drop("part")
+        return self.tables.read("quarantine").drop("part")

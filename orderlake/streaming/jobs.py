@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import month_number, utc_date
 from orderlake.functions.text import lower_trim
-from orderlake.operators.snapshots import Change, StoredTables, parts_of, stage_table
+from orderlake.operators.snapshots import DeliveredTables, stage_table
 from orderlake.plans import customers as cust
 from orderlake.plans.facts import KNOWN_STATUSES
 from orderlake.plans.incremental import SalesDailyRefresh
@@ -61,22 +61,24 @@ def run_append(stream: DataFrame, folder: str) -> DataFrame:
 
 
 def run_upsert(windows: DataFrame, folder: str) -> DataFrame:
-    """Run an update-mode stream of windows, replacing each batch's windows in a stored table.
+    """Run an update-mode stream of windows into a table that has each window's latest values.
 
-    The table is stored by month, so a batch writes the months that it still changes."""
-    stored, keys = StoredTables(windows.sparkSession, f"{folder}/windows"), ["window_start", "window_end"]
+    The table is stored by month, so a batch replaces the months that it still changes."""
+    keys = ["window_start", "window_end"]
+
+    def latest(rows: DataFrame) -> dict[str, DataFrame]:
+        values = [name for name in rows.columns if name not in (*keys, "part", "delivery")]
+        last = rows.groupBy(*keys, "part").agg(F.max_by(F.struct(*values), F.col("delivery").cast("bigint")).alias("last"))
+        return {"windows": last.select(*keys, "last.*", "part")}
+
+    tables = DeliveredTables(windows.sparkSession, f"{folder}/windows", latest)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = stage_table(batch.withColumn("part", month_number(utc_date("window_start"))), "windows")
-        months = parts_of(rows)
-        old = stored.read("windows", months)
-        if old is not None:
-            rows = old.join(rows, keys, "left_anti").unionByName(rows)
-        stored.commit(windows=Change(rows, months or [0], replaces=True))
+        tables.add(batch.withColumn("part", month_number(utc_date("window_start"))), batch_id)
 
     (windows.writeStream.outputMode("update").foreachBatch(upsert)
      .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return stored.read("windows").drop("part")
+    return tables.read("windows").drop("part")
 
 
 def _flat_window(df: DataFrame) -> DataFrame:
@@ -160,7 +162,7 @@ def stream_customer_upserts(spark: SparkSession, source_dir: str, folder: str |
     snapshot = cust.AddressSnapshot(spark, f"{folder}/state")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        snapshot.merge(cust.feed_versions(batch))
+        snapshot.merge(cust.feed_versions(batch), batch_id)
 
     (source_stream(spark, source_dir, "customer_updates").writeStream.foreachBatch(merge)
      .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination())
@@ -174,11 +176,11 @@ def stream_sales_daily_refresh(spark: SparkSession, source_dir: str, folder: str
     refresh = SalesDailyRefresh(spark, f"{folder}/state", orders)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh.apply(batch)
+        refresh.apply(batch, batch_id)
 
     (source_stream(spark, source_dir, "order_items").writeStream.foreachBatch(apply)
      .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return spark.table(table_name("gold", "sales_daily"))
+    return spark.table(table_name("gold", "sales_daily")).drop("month_number")
 
 
 def review_score_sliding(stream: DataFrame) -> DataFrame:

@@ -41,25 +41,47 @@ def test_silver_upsert_equals_full_build(spark, scratch_dir):
     assert upsert.quarantined().count() == full.quarantined.count()
 
 
-def test_a_delivery_writes_only_the_parts_it_touches(spark, scratch_dir):
-    from orderlake.operators.snapshots import Change, StoredTables
+def test_a_delivery_replaces_only_the_partitions_it_touches(spark, scratch_dir):
+    from orderlake.operators.snapshots import DeliveredTables
 
     def rows(*pairs):
         return spark.createDataFrame(pairs, "part INT, v INT")
 
-    stored = StoredTables(spark, scratch_dir)
-    assert stored.read("t") is None
-    stored.commit(t=Change(rows((1, 10), (2, 20), (3, 30)), [1, 2, 3]))
-    stored.commit(t=Change(rows((2, 21)), [2]), other=Change(rows(), [0]))
-    stored.commit(t=Change(rows((1, 11)), [1, 3], replaces=True))
-    for table in (stored, StoredTables(spark, scratch_dir)):
-        assert sorted((r.part, r.v) for r in table.read("t").collect()) == [(1, 11), (2, 20), (2, 21)]
-        assert [r.v for r in table.read("t", [1]).collect()] == [11]
-        assert table.read("other").columns == ["v", "part"] and table.read("other").isEmpty()
-    runs = sorted(os.listdir(os.path.join(scratch_dir, "t")))
-    written = sorted(sorted(part for part in os.listdir(os.path.join(scratch_dir, "t", run)) if part.startswith("part="))
-                     for run in runs if run.startswith("run="))
-    assert written == [["part=1"], ["part=1", "part=2", "part=3"], ["part=2"]]
+    def files():
+        return {part: sorted(os.listdir(f"{scratch_dir}/small/{part}"))
+                for part in os.listdir(f"{scratch_dir}/small") if part.startswith("part=")}
+
+    def stored(table):
+        return sorted((r.part, r.v) for r in table.read("small").collect())
+
+    # a part with a negative value has no small values at all
+    def build(known):
+        bad = known.where("v < 0").select("part").distinct()
+        return {"small": known.join(bad, "part", "left_anti").where("v < 100").select("part", "v")}
+
+    tables = DeliveredTables(spark, scratch_dir, build)
+    assert tables.add(rows((1, 10), (2, 20), (3, 30), (3, 300)), "a") == {1, 2, 3}
+    before = files()
+    assert tables.add(rows((2, 21)), "b") == tables.add(rows((2, 21)), "b") == {2}
+    assert {part for part, names in files().items() if names != before[part]} == {"part=2"}
+    assert stored(tables) == stored(DeliveredTables(spark, scratch_dir, build)) == [(1, 10), (2, 20), (2, 21), (3, 30)]
+    tables.add(rows((3, -1)))
+    assert stored(tables) == [(1, 10), (2, 20), (2, 21)]
+    assert tables.add(rows()) == set() and stored(tables) == [(1, 10), (2, 20), (2, 21)]
+
+
+def test_the_gold_table_is_replaced_month_by_month(spark, scratch_dir):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    refresh = SalesDailyRefresh(spark, scratch_dir, raw.orders)
+    refresh.apply(raw.items)
+
+    def files():
+        return {row[0] for row in spark.table("ecommerce_gold.sales_daily").select("_metadata.file_path").distinct().collect()}
+
+    before, line = files(), raw.items.join(raw.orders.where("order_purchase_timestamp IS NOT NULL"), "order_id", "left_semi").limit(1)
+    mart = refresh.apply(line.withColumn("order_item_id", F.lit(99)))
+    assert len(before - files()) == len(files() - before) == 1
+    assert mart.agg(F.sum("items")).first()[0] == sales_daily(raw.orders, raw.items).agg(F.sum("items")).first()[0] + 1
 
 
 def test_empty_deliveries_give_empty_tables(spark, scratch_dir):

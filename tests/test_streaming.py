@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans.gold import sales_daily
-from orderlake.plans.incremental import SalesDailyRefresh
+from orderlake.plans.incremental import SalesDailyRefresh, SilverOrdersUpsert
+from orderlake.plans.silver import build_orders
 from orderlake.sources.raw import RawTables
 from orderlake.sources.schemas import ORDERS
 from orderlake.streaming import ingest, jobs
@@ -84,7 +85,7 @@ def test_sales_daily_refresh_resumes_and_writes_the_gold_table(spark, scratch_di
     items, result = run_in_steps(spark, scratch_dir, jobs.stream_sales_daily_refresh, "order_items", ["shop_orders"])
     expected = sales_daily(RawTables(spark, data_dir("sf0.001")).orders, items)
     assert same(result, expected)
-    assert same(spark.table("ecommerce_gold.sales_daily"), expected)
+    assert same(spark.table("ecommerce_gold.sales_daily").select(expected.columns), expected)
 
 
 def test_dedup_alerts_and_counts_resume(spark, scratch_dir):
@@ -108,27 +109,27 @@ def test_dedup_alerts_and_counts_resume(spark, scratch_dir):
         F.count("*"), F.count_if(F.col("order_id").isNull())).first()
 
 
-def test_a_stop_before_the_commit_of_the_mart_loses_nothing(spark, scratch_dir):
+def test_a_delivery_that_stopped_is_repeated(spark, scratch_dir):
     raw = RawTables(spark, data_dir("odd"))
     half = F.pmod(F.xxhash64("order_id"), F.lit(2)) == 0
-    refresh = SalesDailyRefresh(spark, scratch_dir, raw.orders)
-    refresh.apply(raw.items.where(half))
-
-    class Stops:
-        """Takes the place of the session that writes the log, after all rows are written."""
-
-        def __getattr__(self, name):
-            if name == "createDataFrame":
-                raise InterruptedError
-            return getattr(spark, name)
-
-    refresh.stored.spark = Stops()
-    with pytest.raises(InterruptedError):
-        refresh.apply(raw.items.where(~half))
-    assert same(SalesDailyRefresh(spark, scratch_dir, raw.orders).apply(raw.items.where(half)),
-                sales_daily(raw.orders, raw.items.where(half)))
-    again = SalesDailyRefresh(spark, scratch_dir, raw.orders)
-    assert same(again.apply(raw.items.where(~half)), sales_daily(raw.orders, raw.items))
+    refresh = SalesDailyRefresh(spark, f"{scratch_dir}/mart", raw.orders)
+    silver = SilverOrdersUpsert(spark, f"{scratch_dir}/silver", raw.customers)
+    refresh.apply(raw.items.where(half), 1)
+    silver.apply(raw.orders.where(half), 1)
+
+    def stops(rows):
+        raise InterruptedError
+
+    for job, rows in ((refresh, raw.items), (silver, raw.orders)):
+        build, job.tables.build = job.tables.build, stops
+        with pytest.raises(InterruptedError):
+            job.apply(rows.where(~half | half.isNull()), 2)
+        job.tables.build = build
+    again = SalesDailyRefresh(spark, f"{scratch_dir}/mart", raw.orders)
+    assert same(again.apply(raw.items.where(~half), 2), sales_daily(raw.orders, raw.items))
+    full = build_orders(raw.orders, raw.customers)
+    assert same(silver.apply(raw.orders.where(~half | half.isNull()), 2), full.kept)
+    assert silver.quarantined().count() == full.quarantined.count()
 
 
 def test_stream_sales_daily_refresh_equals_batch_mart(spark):
