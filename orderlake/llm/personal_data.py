@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import pandas as pd
 import xxhash
@@ -102,9 +102,20 @@ def _touches(stretches: list[tuple[int, int]], match: re.Match) -> bool:
     return before >= 0 and match.start() < stretches[before][1]
 
 
-def _find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def spans_of(text: str, terms: Collection[str] = ()) -> list[tuple[int, int, int]]:
+    """The identifiers of a text, then every place of ``terms`` outside of them."""
+    found = identifiers(text)
+    if len(terms):
+        known, covered = set(terms), _merged(found)
+        found += [(KINDS.index("term"), *match.span()) for match in TERM.finditer(text)
+                  if match[0].lower() in known and not _touches(covered, match)]
+    return found
+
+
+def _contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The words around every identifier, with a hash of all words that stand there."""
     for frame in frames:
-        spans, contexts = [], []
+        contexts = []
         for text in frame["text"]:
             text = text or ""
             found = identifiers(text)
@@ -112,37 +123,29 @@ def _find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for kind, start, end in found:
                 entity = f"{KINDS[kind]}:{text[start:end].lower()}"
                 words = [match for match in _nearby(text, start, end) if not _touches(covered, match)]
-                seen = xxhash.xxh64_intdigest(" ".join(match[0].lower() for match in words).encode()) >> 1
-                around += [{"entity": entity, "term": match[0].lower(), "start": match.start(), "end": match.end(),
-                            "context": seen} for match in words if not match[0].isdigit()]
-            spans.append([{"kind": kind, "start": start, "end": end} for kind, start, end in found])
+                seen = xxhash.xxh64_intdigest(" ".join(match[0].lower() for match in words).encode("utf-8", "surrogatepass")) >> 1
+                around += [{"entity": entity, "term": match[0].lower(), "context": seen} for match in words if not match[0].isdigit()]
             contexts.append(around)
-        yield pd.DataFrame({"row": frame["row"], "id": frame["id"], "spans": spans, "around": contexts})
+        yield pd.DataFrame({"row": frame["row"], "around": contexts})
 
 
-def find_personal_data(docs: DataFrame, min_bits: float = 6.0, min_share: float = 0.5, min_contexts: int = 3,
-                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, spans): the personal data of every document, one row per input row.
+def revealing_terms(docs: DataFrame, min_bits: float = 6.0, min_share: float = 0.5, min_contexts: int = 3,
+                    text_column: str = "text") -> DataFrame:
+    """(term): the lower-case words that reveal an identifier even where it is removed.
 
-    ``spans`` is an array of (kind, start, end) in code points, end exclusive, ordered by kind
-    (see ``KINDS``) and start.  Identifiers are found by pattern.  Spans of kind ``term`` are
-    words near an identifier that reveal it even where it is removed, such as a rare name that
-    is always next to the same address.  How much a word reveals is estimated from all
-    documents: the pointwise mutual information of the word and the identifier, in bits, from
-    the share of the word's documents in which it stands near the identifier, against the
-    identifier's share of all documents.  A word is reported next to an identifier if it
-    reveals ``min_bits``, if the identifier is near it in ``min_share`` of its documents, and
-    if they meet in ``min_contexts`` different contexts, so copies of one text are no evidence.
-
-    NULL and empty texts have no spans.  Word counts are combined per task before they are
-    shuffled, and only words near identifiers take part in the join.
+    Such a word is a rare name that is always next to the same address.  How much a word reveals
+    is estimated from all documents: the pointwise mutual information of the word and the
+    identifier, in bits, from the share of the word's documents in which it stands near the
+    identifier, against the identifier's share of all documents.  A word counts if it reveals
+    ``min_bits``, if the identifier is near it in ``min_share`` of its documents, and if they
+    meet in ``min_contexts`` different contexts, so copies of one text are no evidence.
+
+    Word counts are combined per task before they are shuffled, and only words near identifiers
+    take part in the join.
     """
     found = stage_table(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
-                    F.col(text_column).alias("text"))
-        .mapInPandas(_find, "row BIGINT, id BIGINT, spans ARRAY<STRUCT<kind INT, start INT, end INT>>, "
-                            "around ARRAY<STRUCT<entity STRING, term STRING, start INT, end INT, context BIGINT>>"),
-        "identifiers")
+        docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
+        .mapInPandas(_contexts, "row BIGINT, around ARRAY<STRUCT<entity STRING, term STRING, context BIGINT>>"), "identifiers")
     near = found.select("row", F.explode("around").alias("one")).select("row", "one.*")
     pairs = near.groupBy("entity", "term").agg(
         F.approx_count_distinct("row", 0.02).alias("together"),
@@ -152,19 +155,47 @@ def find_personal_data(docs: DataFrame, min_bits: float = 6.0, min_share: float
     known = docs.select(F.explode(F.array_distinct(folded_words(F.col(text_column)))).alias("term")).groupBy(
         "term").agg(F.count("*").alias("spread"))
     share = F.least(F.lit(1.0), F.col("together") / F.col("spread"))
-    revealing = stage_table(
+    return stage_table(
         pairs.join(known, "term").join(entities, "entity")
         .where((share >= min_share) & (F.log2(share * total / F.col("documents")) >= min_bits))
-        .select("entity", "term"), "revealing-terms")
-    terms = near.join(revealing, ["entity", "term"]).groupBy("row").agg(
-        F.collect_set(F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end")).alias("terms"))
-    return found.join(terms, "row", "left").select(
-        F.col("id").alias(id_column),
-        F.concat("spans", F.coalesce(F.sort_array("terms"), F.array().cast(found.schema["spans"].dataType))).alias("spans"))
+        .select("term").distinct(), "revealing-terms")
+
+
+def _with_terms(docs: DataFrame, terms: DataFrame, text_column: str) -> DataFrame:
+    """(doc, terms): every row as a struct, with those of ``terms`` that its text holds, or NULL.
 
+    Only the distinct words of the texts meet the terms.  Texts are joined by their hash with what they
+    hold; they are shuffled only if that is too much for Spark to broadcast.
+    """
+    text = F.col(text_column)
+    holding = stage_table(
+        docs.select(F.md5(text).alias("text_hash"), F.explode(F.array_distinct(folded_words(text))).alias("term"))
+        .join(terms, "term").groupBy("text_hash").agg(F.collect_set("term").alias("terms")), "texts-with-terms")
+    return docs.select(F.struct("*").alias("doc"), F.md5(text).alias("text_hash")).join(
+        holding, "text_hash", "left").select("doc", "terms")
 
-def redact(text: str | None, spans: list) -> str | None:
-    """The text with every span replaced by its kind in angle brackets.
+
+def find_personal_data(docs: DataFrame, min_bits: float = 6.0, min_share: float = 0.5, min_contexts: int = 3,
+                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, spans): the personal data of every document, one row per input row.
+
+    ``spans`` is an array of (kind, start, end) in code points, end exclusive, ordered by kind
+    (see ``KINDS``) and start.  Identifiers are found by pattern.  Spans of kind ``term`` are all
+    places of words that reveal an identifier (see :func:`revealing_terms`), also far from it and
+    in documents without it.  NULL and empty texts have no spans.
+    """
+    @F.pandas_udf("array<struct<kind int, start int, end int>>")
+    def spans(texts: pd.Series, terms: pd.Series) -> pd.Series:
+        return pd.Series([[{"kind": kind, "start": start, "end": end} for kind, start, end in spans_of(
+            text or "", () if own is None else own)] for text, own in zip(texts, terms)], dtype="object")
+
+    known = revealing_terms(docs, min_bits, min_share, min_contexts, text_column)
+    return _with_terms(docs, known, text_column).select(
+        F.col("doc")[id_column].alias(id_column), spans(F.col("doc")[text_column], "terms").alias("spans"))
+
+
+def redact(text: str | None, spans: Iterable[tuple[int, int, int]], generalise: bool = True) -> str | None:
+    """The text with every span replaced by its kind in angle brackets, or removed.
 
     Overlapping spans are replaced as one, under the kind of the first.
     """
@@ -173,6 +204,22 @@ def redact(text: str | None, spans: list) -> str | None:
     parts, end = [], 0
     for kind, start, stop in sorted(((kind, start, stop) for kind, start, stop in spans), key=lambda s: (s[1], -s[2])):
         if start >= end:
-            parts += [text[end:start], f"<{KINDS[kind]}>"]
+            parts += [text[end:start], f"<{KINDS[kind]}>" if generalise else ""]
         end = max(end, stop)
     return "".join(parts) + text[end:]
+
+
+def without_personal_data(docs: DataFrame, generalise: bool = True, min_bits: float = 6.0, min_share: float = 0.5,
+                          min_contexts: int = 3, text_column: str = "text") -> DataFrame:
+    """The documents with all that :func:`find_personal_data` finds generalised to its kind, or removed.
+
+    All rows and columns stay, and only the texts change.  NULL stays NULL.
+    """
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series, terms: pd.Series) -> pd.Series:
+        return pd.Series([redact(text, spans_of(text or "", () if own is None else own), generalise)
+                          for text, own in zip(texts, terms)], dtype="object")
+
+    known = revealing_terms(docs, min_bits, min_share, min_contexts, text_column)
+    return _with_terms(docs, known, text_column).select(*[
+        (clean(F.col("doc")[name], "terms") if name == text_column else F.col("doc")[name]).alias(name) for name in docs.columns])

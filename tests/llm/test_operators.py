@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -54,13 +55,28 @@ def test_identifiers_match_the_plain_patterns(spark, docs):
         key: brute.identifiers(text) for key, text in enumerate(TEXTS)}
 
 
-def test_a_word_that_reveals_an_address_is_reported(spark):
+def test_words_that_reveal_an_address_are_found_everywhere(spark):
     rows = [(k, f"{prose(k, 9)} Zebulon writes from zeb@example.org {prose(k + 50, 9)}") for k in range(6)]
     rows += [(k, prose(k, 60)) for k in range(6, 700)]
-    spans = by_id(personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")), "doc_id", "spans")
-    terms = {rows[key][1][a:b] for key, (own,) in spans.items() for kind, a, b in own if kind == 4}
-    assert terms == {"Zebulon", "writes", "from"}
-    assert personal_data.redact(rows[0][1], spans[0][0]).count("<term> <term> <term> <email>") == 1
+    far = f"zebulon@example.org {prose(900, 80)} ZEBULON, again Zebulon!"
+    rows += [(700, f"{rows[0][1]} {prose(901, 40)} {far}"), (701, far), (702, far), (703, None), (None, "")]
+    docs = spark.createDataFrame([(*row, "x", "y") for row in rows], "doc_id BIGINT, text STRING, terms STRING, doc STRING")
+    spans = by_id(personal_data.find_personal_data(docs), "doc_id", "spans")
+
+    # brute force: every place of the three words outside of addresses
+    def places(text):
+        free = re.sub(r"\S+@\S+", lambda match: "_" * len(match[0]), text or "")
+        return [match.span() for match in re.finditer(r"\b(zebulon|writes|from)\b", free, re.I)]
+
+    assert {key: [(a, b) for kind, a, b in own if kind == 4] for key, (own,) in spans.items()} == {
+        key: places(text) for key, text in rows}
+    clean = personal_data.without_personal_data(docs)
+    assert clean.columns == docs.columns and clean.count() == len(rows)
+    texts = by_id(clean, "doc_id", "text")
+    assert texts[701] == texts[702] == (f"<email> {prose(900, 80)} <term>, again <term>!",) and texts[703] == (None,)
+    assert texts[0][0].count("<term> <term> <term> <email>") == 1 and texts[9] == (rows[9][1],)
+    removed = by_id(personal_data.without_personal_data(docs, generalise=False), "doc_id", "text")
+    assert removed[701] == (f" {prose(900, 80)} , again !",)
 
 
 def test_quality_measures_and_cascade(spark, docs):
