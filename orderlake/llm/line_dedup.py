@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.snapshots import stage_table
 
-#: Bits of a task's filter (16 MB); beyond about one key per ten bits more lines are suspected in
-#: vain, which costs time but changes no result.
+#: Bits of a task's filter of hashes seen once (16 MB); beyond about one key per ten bits more lines
+#: are suspected in vain, which costs time but changes no result.
 FILTER_BITS = 1 << 27
 PROBES = 4
+#: The filter of hashes seen twice has 2^16 segments, chosen by a hash's first 16 bits, of 4096 bits
+#: each, of which the other 48 bits set four.  That makes 32 MB for any number of lines.
+SEGMENTS = 1 << 16
+SEGMENT_WORDS = 64
 UNNAMED = (1 << 63) - 1
 
 
@@ -67,21 +73,36 @@ def _merged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"low": hashes, "again": counts > 1})
 
 
-def _seen_again(bits: int):
-    """Every hash seen more than once, reported each time it is seen again, and a few others."""
+def _seen_twice(bits: int):
+    """The segments of a filter that holds every hash seen more than once, and a few others."""
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = BloomFilter(bits)
+        once, twice = BloomFilter(bits), np.zeros((SEGMENTS, SEGMENT_WORDS), np.uint64)
         for frame in frames:
             hashes, first, counts = np.unique(frame["low"].to_numpy(np.int64).view(np.uint64),
                                               return_inverse=True, return_counts=True)
-            again = (counts > 1) | seen.holds(hashes)
+            again = (counts > 1) | once.holds(hashes)
             again[first[frame["again"].to_numpy(bool)]] = True
-            seen.add(hashes)
-            yield pd.DataFrame({"low": hashes[again].view(np.int64)})
+            once.add(hashes)
+            repeated = hashes[again]
+            for shift in range(0, 48, 12):
+                place = repeated >> np.uint64(shift) & np.uint64(4095)
+                np.bitwise_or.at(twice, (repeated >> np.uint64(48), place >> np.uint64(6)), np.uint64(1) << (place & np.uint64(63)))
+        used = np.flatnonzero(twice.any(axis=1))
+        yield pd.DataFrame({"segment": used.astype(np.int32), "words": list(twice[used].view(np.int64))})
 
     return of
 
 
+def _segment(low: Column) -> Column:
+    return F.shiftrightunsigned(low, 48).cast("int")
+
+
+def _may_be_in(words: Column, low: Column) -> Column:
+    """Whether all four bits of a hash are set in its segment."""
+    places = [F.shiftrightunsigned(low, shift).bitwiseAND(F.lit(4095)).cast("int") for shift in range(0, 48, 12)]
+    return reduce(and_, [F.getbit(F.get(words, F.shiftright(place, 6)), place.bitwiseAND(F.lit(63))) == 1 for place in places])
+
+
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         min_length: int = 10, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Per document: id, text without repeated lines, n_lines before and n_dropped.
@@ -92,18 +113,22 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     Rows with the same id count as one document, whose texts each lose their own lines; rows
     without an id count as one document behind all others.
 
-    Only hashes travel.  Each task first passes its share of them through a Bloom filter of a
-    fixed size.  Lines whose hash was never seen again are settled.  The suspected ones are shuffled and compared by 128-bit hash, and the
-    smallest document id is chosen by a pre-aggregated minimum, so a line that a third of all
-    documents share is never gathered in one place.
+    Two Bloom filters find the lines to compare.  Tasks that each see a share of all 64-bit hashes,
+    which are combined before they travel, note in one filter what they saw once and in the
+    other what they saw again.  The second one has a fixed size and is sent to all lines.  Only
+    lines that it may hold are shuffled and compared by 128-bit hash, so whatever it holds in
+    vain adds work and changes no result.  The smallest document id is chosen by a
+    pre-aggregated minimum, so a line that a third of all documents share is never gathered in one place.
     """
     named = docs.select(F.col(id_column).alias("id"), F.coalesce(id_column, F.lit(UNNAMED)).cast("bigint").alias("doc"),
                         F.xxhash64(text_column).alias("row"), F.col(text_column).alias("text"))
     lines = stage_table(named.select("doc", "row", "text").mapInPandas(
         _keys(min_length), "doc BIGINT, row BIGINT, line INT, high BIGINT, low BIGINT"), "line-keys")
-    suspected = (lines.select("low").mapInPandas(_merged, "low BIGINT, again BOOLEAN").repartition("low")
-                 .mapInPandas(_seen_again(filter_bits), "low BIGINT").distinct())
-    found = lines.join(suspected, "low", "left_semi")
+    twice = (lines.select("low").mapInPandas(_merged, "low BIGINT, again BOOLEAN").repartition(_segment(F.col("low")))
+             .mapInPandas(_seen_twice(filter_bits), "segment INT, words ARRAY<BIGINT>"))
+    # at most SEGMENTS rows of 64 words
+    found = (lines.withColumn("segment", _segment(F.col("low"))).join(F.broadcast(twice), "segment")
+             .where(_may_be_in(F.col("words"), F.col("low"))).drop("segment", "words"))
     firsts = (found.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
               .where("first < last").select("high", "low", "first"))
     dropped = (found.join(firsts, ["high", "low"]).where("doc != first")

@@ -129,10 +129,18 @@ def test_repeated_lines(spark, docs):
         brute.without_repeated_lines(dict(enumerate(TEXTS))))
 
 
-def test_a_full_filter_loses_no_repeated_line():
-    hashes = np.random.default_rng(5).integers(-1 << 63, (1 << 63) - 1, 4000)
-    frames = [pd.DataFrame({"low": part, "again": False}) for part in np.split(np.tile(hashes, 2), 40)]
-    assert set(pd.concat(line_dedup._seen_again(1 << 10)(iter(frames)))["low"]) == set(hashes)
+def test_filters_lose_no_repeated_line_and_pass_few_others(spark):
+    hashes = np.random.default_rng(5).integers(-1 << 63, (1 << 63) - 1, 8000)
+    repeated, single = np.split(hashes, 2)
+    frames = [pd.DataFrame({"low": part, "again": False}) for part in np.split(np.concatenate([repeated, single, repeated]), 40)]
+    rows = spark.createDataFrame(pd.DataFrame({"low": hashes})).withColumn("segment", line_dedup._segment(F.col("low")))
+    for bits in (1 << 10, 1 << 20):
+        (segments,) = line_dedup._seen_twice(bits)(iter(frames))
+        twice = spark.createDataFrame([(int(k), words.tolist()) for k, words in segments.itertuples(index=False)],
+                                      "segment INT, words ARRAY<BIGINT>")
+        passed = {row.low for row in rows.join(twice, "segment").where(line_dedup._may_be_in(F.col("words"), F.col("low"))).collect()}
+        assert passed >= set(repeated.tolist())
+    assert len(passed) < 4100
 
 
 def test_token_files_round_trip(spark, docs, scratch_dir, monkeypatch):
