@@ -12,7 +12,7 @@ from __future__ import annotations
 import csv
 import re
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,8 +70,20 @@ def split_fields(record: Column) -> Column:
     return F.transform(F.split(record, _FIELD_SPLIT, -1), _unquote)
 
 
+def source_name(path: str, file: str = "_metadata.file_path") -> Column:
+    """The name of the file that a row read by ``path`` (a glob) came from; ``file`` holds its path.
+
+    Spark writes a table as a folder of parts.  Such a folder named like a CSV file counts as
+    one file, and its parts bear its name.
+    """
+    parent, name = (F.element_at(F.split(file, "/"), place) for place in (-2, -1))
+    searched = quote(path.rsplit("/", 2)[-2]) if "/" in path else ""
+    return F.when(parent.endswith(".csv") & (parent != searched), parent).otherwise(name)
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Non-empty files matching ``path`` (a glob): path, file_name and length.
+    """Non-empty files matching ``path`` (a glob): path, file_name and length.  A file in parts
+    has a row for each.
 
     The ``binaryFile`` source is asked for path and length only, so no content is read;
     names starting with '_' or '.' are hidden by Spark's listing."""
@@ -80,7 +92,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     except AnalysisException as error:
         raise _not_found(path, error) from error
     return (listing.where(F.col("length") > 0)
-            .select("path", F.col("_metadata.file_name").alias("file_name"), "length"))
+            .select("path", source_name(path).alias("file_name"), "length"))
 
 
 def first_record(spark: SparkSession, path: str) -> list[str]:
@@ -103,8 +115,9 @@ def file_headers(spark: SparkSession, path: str) -> DataFrame:
     """Per non-empty file: the fields of its first record, a leading byte-order mark removed.
 
     Each file takes a small job that reads its start only; eight files are read at a time.
+    The parts of one file all begin with its header, so the first is read.
     """
-    files = list_files(spark, path).select("path", "file_name").collect()
+    files = list_files(spark, path).groupBy("file_name").agg(F.min("path").alias("path")).collect()
     with ThreadPoolExecutor(8) as pool:
         headers = pool.map(lambda file: first_record(spark, _literal(file.path)), files)
         rows = [(file.file_name, header) for file, header in zip(files, headers)]
@@ -143,7 +156,7 @@ def load_checked(spark: SparkSession, folder: str, expected: list[str] | None =
     if not ok:
         return spark.createDataFrame([], schema.add("_source_file", "string")), report
     paths = [f"{folder.rstrip('/')}/{name}" for name in ok]
-    return with_source_file(read_csv(spark, paths, schema)), report
+    return read_csv(spark, paths, schema).withColumn("_source_file", source_name(glob)), report
 
 
 def judged_records(spark: SparkSession, path: str, schema: StructType = ORDERS) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from orderlake.plans.bronze import load_decodable_orders, load_orders_csv
 from orderlake.sources import csv as csvsrc
-from orderlake.sources.profile import profile_csv
+from orderlake.sources.profile import profile_csv, record_counts
 from orderlake.sources.schemas import ORDERS
 
 from tests.conftest import data_dir
@@ -163,3 +163,29 @@ def test_headers_are_what_the_multi_line_reader_sees(spark, scratch_dir):
     found = {unquote(row.file_name): row.header for row in csvsrc.file_headers(spark, os.path.join(scratch_dir, "*.csv")).collect()}
     assert found == {"blank first.csv": ["a", "b"], "line[1].csv": ["first\nname", 'say "hi", all', "", "x"],
                      "mark.csv": ["p", "q"], "only_blank.csv": [], "long.csv": ["a\n" * 500, "b"]}
+
+
+def test_records_are_counted_in_all_blocks_of_a_file_at_once(spark, scratch_dir):
+    # made-up records with line breaks, blank lines and stray marks inside and outside of quotes
+    records = ['1,"a\n\n""b"",\n",c', '2,5" pipe,x', '', '3,"x","y\nz"', ' ', '4,"a" b,"\n"', '5,,', '6,"ab"c,"d,\ne"'] * 40
+    write(scratch_dir, "plain.csv", "\n".join(["k,v,w", *records]))
+    write(scratch_dir, "marked.csv", "\ufeff" + "\n".join(['"k\nl",v', *records, ""]).replace("\n", "\r\n"))
+    write(scratch_dir, "open.csv", 'k,v\n1,2\n3,"never closed\n4,5\n')
+    expected = {name: spark.read.option("multiLine", True).option("escape", '"').schema("k STRING").csv(
+        os.path.join(scratch_dir, name)).count() - 1 for name in ("plain.csv", "marked.csv", "open.csv")}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    try:
+        assert {row.file_name: row.row_count for row in record_counts(spark, scratch_dir).collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_file_in_parts_is_profiled_and_checked_as_one(spark, scratch_dir):
+    rows = spark.range(100).selectExpr("CAST(id AS STRING) AS order_id", "'a,b' AS customer_id").repartition(3)
+    csvsrc.write_csv(rows, os.path.join(scratch_dir, "orders.csv"))
+    assert [tuple(row) for row in profile_csv(spark, scratch_dir).collect()] == [
+        ("orders.csv", 100, 2, ["order_id", "customer_id"])]
+    loaded, report = csvsrc.load_checked(spark, scratch_dir, rows.columns, rows.schema)
+    assert [(row.file_name, row.status) for row in report.collect()] == [("orders.csv", "ok")]
+    assert loaded.groupBy("_source_file").count().collect() == [("orders.csv", 100)]
