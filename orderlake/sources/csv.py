@@ -194,12 +194,11 @@ def decoded(records: DataFrame, schema: StructType = ORDERS) -> DataFrame:
     return good.select(F.from_csv("record", F.lit(ddl), {"timeZone": "UTC"}).alias("row")).select("row.*")
 
 
-def write_csv(df: DataFrame, folder: str, single_file: bool = False, by: str | None = None) -> None:
+def write_csv(df: DataFrame, folder: str, by: str | None = None) -> None:
     """Export ``df`` as CSV with a header: UTC 'yyyy-MM-dd HH:mm:ss' timestamps, empty
     fields for NULL, fields quoted when needed with inner quotes doubled.  With ``by``, each
     value of that column has a folder of its own, and the column is left out."""
-    out = df.coalesce(1) if single_file else df
-    (out.write.partitionBy(*[by] if by else []).mode("overwrite").option("header", "true").option("timeZone", "UTC")
+    (df.write.partitionBy(*[by] if by else []).mode("overwrite").option("header", "true").option("timeZone", "UTC")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", '""').csv(folder))
