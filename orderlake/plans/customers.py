@@ -168,7 +168,8 @@ class StoredHistory:
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         self.bucket = key_bucket(KEY, buckets)
         self.tables = DeliveredTables(spark, folder, lambda versions: {
-            "history": address_history(versions.select(*VERSION_COLUMNS).distinct()).select("*", self.bucket)})
+            # repeated versions change nothing: of those with equal time one counts
+            "history": address_history(versions.select(*VERSION_COLUMNS)).select("*", self.bucket)})
 
     def update(self, batch: DataFrame, name: str | int | None = None) -> None:
         self.tables.add(batch.select(*VERSION_COLUMNS, self.bucket), name)

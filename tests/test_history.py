@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from orderlake.operators.history import as_of, current_rows, latest_versions, scd2_intervals
+from orderlake.operators.sequence import largest_group
 from orderlake.plans import customers as cust
 
 VERSIONS = ("customer_unique_id string, version_time timestamp, kind int, sequence bigint, op string, "
@@ -104,3 +105,15 @@ def test_changes_between_exports(spark):
         ("b", "update", 2, "x", "SP", 2, None, "SP"), ("c", "delete", 3, "y", "RJ", None, None, None),
         ("d", "insert", None, None, None, None, None, None)]
     assert cust.export_changes(later, later).count() == 0
+
+
+def test_repeated_versions_change_no_history_and_are_counted_as_they_are(spark, scratch_dir, monkeypatch):
+    rows = versions(spark, [("p1", t(day), 1, day, "U", zip_code, "a", "SP") for day, zip_code in ((1, 1), (2, 1), (3, 2))])
+    counted = []
+    monkeypatch.setattr("orderlake.operators.history.largest_group",
+                        lambda found, key: counted.append(found) or largest_group(found, key))
+    stored = cust.StoredHistory(spark, scratch_dir)
+    stored.update(rows.union(rows))
+    assert sorted(row[:-3] for row in stored.read().collect()) == [("p1", 1, "a", "SP"), ("p1", 2, "a", "SP")]
+    # dropping them before would shuffle all versions once more
+    assert "Aggregate" not in counted[0]._jdf.queryExecution().optimizedPlan().toString()
