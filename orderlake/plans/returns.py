@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import instant, utc_month
@@ -11,15 +11,26 @@ from orderlake.plans.layers import table_name, write_table
 from orderlake.sources.raw import read_source
 
 
+def _first_of_each(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """One row per ``keys``, the first by ``order``; rows are partitioned and sorted by the first key."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.repartition(keys[0]).withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
 def returns_by_brand(lines: DataFrame, orders: DataFrame, parts: DataFrame) -> DataFrame:
     """Per order month and brand: lines, returned lines and their sales value.
 
-    The join with orders comes first, so exact repeats are dropped on its partitioning.
+    Exact repeats of a line count once, also where its order is repeated.  They are found by
+    sorting, which spills to disk where memory is short, and the join with orders uses the same
+    partitions and order.
     """
-    dated = orders.where(F.col("o_orderdate").isNotNull()).select(
+    columns = ["l_orderkey", *(column for column in lines.columns if column != "l_orderkey")]
+    distinct = _first_of_each(lines.where(F.col("l_orderkey").isNotNull()), columns, "l_orderkey")
+    dated = orders.where(F.col("o_orderkey").isNotNull() & F.col("o_orderdate").isNotNull()).select(
         F.col("o_orderkey").alias("l_orderkey"), utc_month(instant(orders, "o_orderdate")).alias("month"))
+    dated = _first_of_each(dated, ["l_orderkey"], "month")
     brands = parts.select(F.col("p_partkey").alias("l_partkey"), F.col("p_brand").alias("brand"))
-    sold = lines.join(dated, "l_orderkey").dropDuplicates(lines.columns).join(brands, "l_partkey", "left")
+    sold = distinct.join(dated, "l_orderkey").join(brands, "l_partkey", "left")
     returned = F.coalesce(F.col("l_returnflag") == "R", F.lit(False))
     amount = F.coalesce(F.col("l_extendedprice") * (1 - F.col("l_discount")), F.lit(0.0))
     totals = sold.groupBy("month", F.coalesce("brand", F.lit(UNKNOWN)).alias("brand")).agg(
