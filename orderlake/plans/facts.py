@@ -35,7 +35,7 @@ def order_facts(orders: DataFrame) -> DataFrame:
 
     purchase (earliest purchase time), customer_id (smallest non-NULL), approved and
     carrier (earliest non-NULL), delivered_at (latest non-NULL delivery), estimate
-    (latest estimated date).  Unused columns are pruned by Catalyst.
+    (latest estimated date), status_rank (highest).  Unused columns are pruned by Catalyst.
     """
     return (orders.where(F.col("order_id").isNotNull())
             .groupBy("order_id")
@@ -44,7 +44,8 @@ def order_facts(orders: DataFrame) -> DataFrame:
                  F.min("order_approved_at").alias("approved"),
                  F.min("order_delivered_carrier_date").alias("carrier"),
                  F.max("order_delivered_customer_date").alias("delivered_at"),
-                 F.max("order_estimated_delivery_date").alias("estimate")))
+                 F.max("order_estimated_delivery_date").alias("estimate"),
+                 F.max(status_rank(standard_status())).alias("status_rank")))
 
 
 def order_ids(orders: DataFrame) -> DataFrame:
@@ -61,6 +62,15 @@ def distinct_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.join(order_ids(orders), "order_id", "left_semi").distinct()
 
 
+def distinct_within(rows: DataFrame, key: str) -> DataFrame:
+    """Distinct rows with a non-NULL ``key``, clustered by it.
+
+    Equal rows have equal keys, so one shuffle by the key serves both the distinct and the
+    grouping or join by key that follows.
+    """
+    return rows.where(F.col(key).isNotNull()).repartition(key).distinct()
+
+
 def lines_with(items: DataFrame, facts: DataFrame) -> DataFrame:
     """Distinct order lines of known orders with the order's facts attached.
 
@@ -85,6 +95,9 @@ def customer_attributes(customers: DataFrame, city: bool = False) -> DataFrame:
     return customers.groupBy("customer_id").agg(*aggs)
 
 
+def with_customer(facts: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
+    """Order facts with the :func:`customer_attributes` of their customer."""
+    return facts.join(customer_attributes(customers), "customer_id", how)
 
 
 def category_names(products: DataFrame, translation: DataFrame) -> DataFrame:

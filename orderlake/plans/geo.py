@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.text import upper_trim, with_standard_name
 from orderlake.operators.dedup import asc, desc, keep_one
-from orderlake.plans.facts import distinct_lines, order_facts
+from orderlake.plans.facts import distinct_lines, order_facts, with_customer
 from orderlake.plans.layers import stage_table, table_name, write_table
 from orderlake.plans.silver import build_customers
 from orderlake.sources.raw import RawTables
@@ -74,9 +74,7 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
 
 def order_customer_zip(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per order: the smallest non-NULL zip of its smallest non-NULL customer_id."""
-    zips = customers.groupBy("customer_id").agg(F.min("customer_zip_code_prefix").alias("customer_zip"))
-    return order_facts(orders).select("order_id", "customer_id").join(zips, "customer_id", "inner") \
-        .select("order_id", "customer_zip")
+    return with_customer(order_facts(orders), customers, "inner").select("order_id", "customer_zip")
 
 
 def seller_distances(orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame,

@@ -23,16 +23,15 @@ from orderlake.functions.calendar import days_between, iso_weekday, utc_date, ut
 from orderlake.functions.money import money
 from orderlake.operators.snapshots import stage_table
 from orderlake.plans.facts import (
-    customer_attributes,
     distinct_lines,
+    distinct_within,
     lines_with,
     order_facts,
     seller_states,
-    standard_status,
-    status_rank,
     with_category,
+    with_customer,
 )
-from orderlake.plans.geo import haversine_km, order_customer_zip, zip_centroids
+from orderlake.plans.geo import haversine_km, zip_centroids
 from orderlake.session import job_folder
 from orderlake.sources.raw import RawTables
 
@@ -51,14 +50,18 @@ def _filled(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def line_features(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per order: lines, distinct sellers and products, price, freight, weight, volume."""
+    """Per order: lines, distinct sellers and products, price, freight, weight, volume.
+
+    The lines of an order meet once.  Its few sellers and products are counted as sets there, as
+    counting distinct values of two columns would copy every line and shuffle it twice more.
+    """
     dims = products.select("product_id", "product_weight_g",
                            (F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm"))
                            .cast("double").alias("volume"), "product_photos_qty")
     lines = distinct_lines(items, orders).join(dims, "product_id", "left")
     return lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("seller_id").alias("sellers"),
-        F.count_distinct("product_id").alias("products"),
+        F.count(F.lit(1)).alias("lines"), F.size(F.collect_set("seller_id")).cast("long").alias("sellers"),
+        F.size(F.collect_set("product_id")).cast("long").alias("products"),
         F.sum(money("price")).cast("double").alias("price"),
         F.sum(money("freight_value")).cast("double").alias("freight"),
         F.sum("product_weight_g").cast("double").alias("weight"),
@@ -69,23 +72,18 @@ def line_features(orders: DataFrame, items: DataFrame, products: DataFrame) -> D
 def purchase_features(orders, customers, items, products, sellers, geolocation) -> DataFrame:
     """Per order, facts known when it is placed: time, estimate, buyer and seller
     places, distance, lines, prices and product sizes."""
-    facts = order_facts(orders)
-    people = customer_attributes(customers).select("customer_id", "customer_state")
-    sell = seller_states(sellers).select(F.col("seller_id").alias("main_seller"), "seller_state")
+    facts = with_customer(order_facts(orders), customers)
     centroids = zip_centroids(geolocation).select("zip_code_prefix", "lat", "lng")
-    cz = order_customer_zip(orders, customers).join(
-        centroids.select(F.col("zip_code_prefix").alias("customer_zip"), F.col("lat").alias("c_lat"),
-                         F.col("lng").alias("c_lng")), "customer_zip", "left")
-    seller_zip = sellers.groupBy(F.col("seller_id").alias("main_seller")).agg(
-        F.min("seller_zip_code_prefix").alias("seller_zip"))
+    cz = centroids.select(F.col("zip_code_prefix").alias("customer_zip"), F.col("lat").alias("c_lat"),
+                          F.col("lng").alias("c_lng"))
+    seller_zip = sellers.groupBy("seller_id").agg(F.min("seller_zip_code_prefix").alias("seller_zip"))
     sz = seller_zip.join(centroids.select(F.col("zip_code_prefix").alias("seller_zip"), F.col("lat").alias("s_lat"),
                                           F.col("lng").alias("s_lng")), "seller_zip", "left")
-    base = (facts.join(people, "customer_id", "left")
-            .join(line_features(orders, items, products), "order_id", "left")
-            .join(sell, "main_seller", "left").join(sz.select("main_seller", "s_lat", "s_lng"), "main_seller", "left")
-            .join(cz.select("order_id", "c_lat", "c_lng"), "order_id", "left"))
+    sell = seller_states(sellers).join(sz, "seller_id", "left").withColumnRenamed("seller_id", "main_seller")
+    base = (facts.join(cz, "customer_zip", "left")
+            .join(line_features(orders, items, products).join(sell, "main_seller", "left"), "order_id", "left"))
     return base.select(
-        "order_id", "purchase", "delivered_at", "estimate", "approved", "carrier",
+        "order_id", "purchase", "delivered_at", "estimate", "approved", "carrier", "status_rank",
         F.coalesce("customer_state", F.lit("unknown")).alias("customer_state"),
         F.coalesce("seller_state", F.lit("unknown")).alias("seller_state"),
         days_between("estimate", "purchase").alias("estimated_days"),
@@ -114,8 +112,9 @@ def model_folder(spark: SparkSession, name: str) -> str:
 
 def delivery_examples(orders, customers, items, products, sellers, geolocation) -> DataFrame:
     feats = purchase_features(orders, customers, items, products, sellers, geolocation)
-    ex = feats.where(F.col("delivered_at").isNotNull()).withColumn("label", days_between("delivered_at", "purchase"))
-    return _filled(ex, PURCHASE_NUMERIC)
+    return feats.where(F.col("delivered_at").isNotNull()).select(
+        "order_id", "purchase", "customer_state", "seller_state", *PURCHASE_NUMERIC,
+        days_between("delivered_at", "purchase").alias("label"))
 
 
 def train_delivery_model(train: DataFrame, seed: int = 7) -> PipelineModel:
@@ -127,8 +126,8 @@ def train_delivery_model(train: DataFrame, seed: int = 7) -> PipelineModel:
 def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on orders bought before 2018-04-01, save the model, score the rest."""
     raw = RawTables(spark, source_dir)
-    ex = stage_table(delivery_examples(raw.orders, raw.customers, raw.items, raw.products, raw.sellers,
-                                       raw.geolocation), "delivery-examples")
+    ex = _filled(stage_table(delivery_examples(raw.orders, raw.customers, raw.items, raw.products, raw.sellers,
+                                               raw.geolocation), "delivery-examples"), PURCHASE_NUMERIC)
     split = F.lit(DELIVERY_SPLIT).cast("timestamp")
     model = train_delivery_model(ex.where(F.col("purchase") < split))
     path = model_folder(spark, "delivery_days")
@@ -145,22 +144,21 @@ REVIEW_NUMERIC = [*PURCHASE_NUMERIC, "delivery_days", "delay_days", "late", "del
 
 def review_examples(reviews, orders, items, payments, products, sellers, customers, geolocation) -> DataFrame:
     feats = purchase_features(orders, customers, items, products, sellers, geolocation)
-    status = (orders.where(F.col("order_id").isNotNull())
-              .groupBy("order_id").agg(F.max(status_rank(standard_status())).alias("status_rank")))
-    pays = (payments.distinct().groupBy("order_id")
+    pays = (distinct_within(payments, "order_id").groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_installments").alias("installments"),
                  F.sum((F.lower(F.trim("payment_type")) == "voucher").cast("int")).alias("vouchers"),
                  F.sum(money("payment_value")).cast("double").alias("paid")))
-    facts = (feats.join(status, "order_id", "left").join(pays, "order_id", "left")
+    facts = (feats.join(pays, "order_id", "left")
              .withColumn("delivered", F.col("delivered_at").isNotNull().cast("double"))
              .withColumn("delivery_days", days_between("delivered_at", "purchase"))
              .withColumn("delay_days", days_between("delivered_at", "estimate"))
              .withColumn("late", (utc_date("delivered_at") > utc_date("estimate")).cast("double"))
              .withColumn("carrier_days", days_between("carrier", "purchase"))
              .withColumn("approval_hours", days_between("approved", "purchase") * 24))
-    rows = reviews.select("review_id", "order_id", "review_score", "review_creation_date").distinct()
-    ex = rows.join(facts, "order_id", "inner").withColumn("label", (F.col("review_score") <= 2).cast("double"))
-    return _filled(ex, REVIEW_NUMERIC)
+    rows = distinct_within(reviews.select("review_id", "order_id", "review_score", "review_creation_date"), "order_id")
+    return rows.join(facts, "order_id", "inner").select(
+        "review_id", "order_id", "review_creation_date", "customer_state", "seller_state", *REVIEW_NUMERIC,
+        (F.col("review_score") <= 2).cast("double").alias("label"))
 
 
 def train_review_model(train: DataFrame, seed: int = 11) -> PipelineModel:
@@ -172,8 +170,8 @@ def train_review_model(train: DataFrame, seed: int = 11) -> PipelineModel:
 def low_review_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on reviews created before 2018-05-01, save the model, score the rest."""
     raw = RawTables(spark, source_dir)
-    ex = stage_table(review_examples(raw.reviews, raw.orders, raw.items, raw.payments, raw.products, raw.sellers,
-                                     raw.customers, raw.geolocation), "review-examples")
+    ex = _filled(stage_table(review_examples(raw.reviews, raw.orders, raw.items, raw.payments, raw.products, raw.sellers,
+                                             raw.customers, raw.geolocation), "review-examples"), REVIEW_NUMERIC)
     split = F.lit(REVIEW_SPLIT).cast("timestamp")
     model = train_review_model(ex.where(F.col("review_creation_date") < split))
     path = model_folder(spark, "low_review_risk")

@@ -60,3 +60,31 @@ def test_demand_forecast_beats_the_mean_and_knows_nothing_of_its_weeks(spark, sc
     assert len(past) == 91 * len(mean) and len(forecast) == 13 * len(mean) and min(forecast.values()) >= 0
     error = sum(abs(value - actual.get(key, 0)) for key, value in forecast.items())
     assert error <= 0.6 * sum(abs(mean[key[0]] - actual.get(key, 0)) for key in forecast)
+
+
+def test_line_features_count_each_seller_and_product_once(spark):
+    orders = spark.createDataFrame([("o1",), ("o2",), ("o3",)], "order_id STRING")
+    items = spark.createDataFrame(
+        [("o1", 1, "p1", "s2", 10.0, 1.0), ("o1", 2, "p1", "s1", 10.0, 1.0), ("o1", 2, "p1", "s1", 10.0, 1.0),
+         ("o1", 3, None, "s2", 5.5, 0.0), ("o2", 1, None, None, 1.0, 2.0), ("lost", 1, "p1", "s1", 9.0, 9.0)],
+        "order_id STRING, order_item_id INT, product_id STRING, seller_id STRING, price DOUBLE, freight_value DOUBLE")
+    products = spark.createDataFrame(
+        [("p1", 100, 2, 3, 4, 5)], "product_id STRING, product_weight_g INT, product_length_cm INT, "
+                                   "product_height_cm INT, product_width_cm INT, product_photos_qty INT")
+    features = models.line_features(orders, items, products)
+    assert {tuple(row) for row in features.collect()} == {
+        ("o1", 3, 2, 1, 25.5, 2.0, 200.0, 48.0, 5.0, "s1"), ("o2", 1, 0, 0, 1.0, 2.0, None, None, None, None)}
+    assert "Expand" not in plan_of(features), "lines are copied for each distinct count"
+
+
+def test_review_examples_read_each_table_as_often_as_needed(spark):
+    """Orders give their facts and the ids of known orders; customers give state and place at once."""
+    raw = RawTables(spark, data_dir("sf0.001"))
+    plan = plan_of(models.review_examples(raw.reviews, raw.orders, raw.items, raw.payments, raw.products, raw.sellers,
+                                          raw.customers, raw.geolocation))
+    read = [line for line in plan.splitlines() if "Relation [" in line]
+    assert [sum(column in line for line in read) for column in ("order_status#", "customer_unique_id#")] == [2, 1]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
